@@ -122,6 +122,21 @@ class TableStore:
         row = self.spark.createDataFrame([(version, stamp, note)], _LOG_SCHEMA)
         row.coalesce(1).write.mode("append").json(self._log_path(name))
 
+    def new_folder(self, name: str) -> str:
+        """A fresh, uncommitted version folder of ``name`` for writers other than Parquet."""
+        self._pending = getattr(self, "_pending", {})
+        version = _new_version()
+        self._pending[name] = version
+        return f"{self.root}/{name}/v={version}"
+
+    def commit_folder(self, name: str, folder: str) -> None:
+        version = folder.rsplit("/v=", 1)[1]
+        self._commit(name, version, "")
+
+    def current_folder(self, name: str) -> str | None:
+        version = self.current_version(name)
+        return None if version is None else f"{self.root}/{name}/v={version}"
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an append-only table (a log or a quarantine)."""
         df.write.mode("append").parquet(f"{self.root}/{name}/rows")
