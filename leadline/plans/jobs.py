@@ -291,8 +291,9 @@ def export_monthly_csv(spark: SparkSession, data_dir: str, out_root: str | None
             F.count(F.lit(1)).cast("bigint").alias("rows"))
         expected = df.groupBy(F.col(key).cast("string").alias("series")).agg(
             F.count(F.lit(1)).cast("bigint").alias("expected"))
-        mismatched = written.join(expected, "series", "full").where(
-            ~F.col("rows").eqNullSafe(F.col("expected"))).count()
+        w, e = written.alias("w"), expected.alias("e")
+        mismatched = w.join(e, F.col("w.series").eqNullSafe(F.col("e.series")), "full").where(
+            ~F.col("w.rows").eqNullSafe(F.col("e.expected"))).count()
         if mismatched:
             raise RuntimeError(f"CSV export of {dataset}: {mismatched} series differ after read-back")
         results.append(written.select(F.lit(dataset).alias("dataset"), "series", "rows"))

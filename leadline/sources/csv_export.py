@@ -3,7 +3,9 @@
 Spark's CSV writer rejects the ``utf-8-sig`` encoding, but naming the first
 column with a leading U+FEFF makes the header line start with exactly the
 bytes of a byte-order mark.  Each part file of the folder carries the header,
-as Spark's CSV reader expects with ``header=true``.
+as Spark's CSV reader expects with ``header=true``.  NULL is written as an
+empty cell and an empty string as ``""``, and outer blanks are kept, so a
+read-back gives the same values.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ def write_csv_with_bom(df: DataFrame, path: str) -> None:
     (
         out.write.option("header", True)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("encoding", "UTF-8")
         .csv(path)
