@@ -288,17 +288,66 @@ def best_lead(scan: DataFrame) -> DataFrame:
     )
 
 
+def lead_scan_by_regime(rows_with_regime: DataFrame, lags: Sequence[int] = SCAN_LAGS,
+                        overall: str = OVERALL) -> DataFrame:
+    """n and Spearman rho per pair, regime (plus the whole sample) and lag.
+
+    Lags are taken over the whole series first, so a regime's first months
+    still see x from before the regime began.
+    """
+    long = with_overall_group(_scan_long(rows_with_regime, ["pair_id", "regime"], lags), overall=overall)
+    return rank_stats(long, ["pair_id", "regime", "lag"])
+
+
 def best_lead_by_regime(rows_with_regime: DataFrame, lags: Sequence[int] = SCAN_LAGS,
                         overall: str = OVERALL) -> DataFrame:
     """Per pair and regime (plus the whole sample), the lag with the strongest rank correlation."""
-    long = with_overall_group(_scan_long(rows_with_regime, ["pair_id", "regime"], lags), overall=overall)
-    stats = rank_stats(long, ["pair_id", "regime", "lag"])
+    stats = lead_scan_by_regime(rows_with_regime, lags, overall)
     return stats.groupBy("pair_id", "regime").agg(_strongest()).select(
         "pair_id", "regime", F.col("b.lag").cast("int").alias("best_lag"),
         F.col("b.rho").alias("rho"), F.col("b.n").cast("bigint").alias("n"),
     )
 
 
+def lead_stability(scan: DataFrame, overall: str = OVERALL) -> DataFrame:
+    """How each pair's lead in a regime differs from its lead over the whole sample.
+
+    ``scan`` has (pair_id, regime, lag, n, rho) as from :func:`lead_scan_by_regime`.
+    One row per pair and regime other than ``overall``: the whole-sample best lag
+    and rho, the regime's own best lag, rho and n, ``lag_shift`` = regime best
+    lag - whole-sample best lag, the regime's rho at the whole-sample best lag,
+    and ``rho_gap`` = that rho - the whole-sample rho (how much the whole-sample
+    relation weakens or strengthens inside the regime at the same lead).
+
+    One aggregate per (pair, regime) keeps the best lag and the rho of every
+    scanned lag (a map as long as the fixed lag list).  The whole-sample values
+    reach the regime rows through a window over pair_id on that small result,
+    not a self-join, so the scan itself is computed once.
+    """
+    per = scan.groupBy("pair_id", "regime").agg(
+        _strongest(),
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("rho").isNotNull(), F.struct(F.col("lag").cast("int"), "rho")))
+        ).alias("rhos"),
+    )
+    by_pair = Window.partitionBy("pair_id")
+    is_overall = F.col("regime") == overall
+    with_overall = per.select(
+        "*",
+        F.max(F.when(is_overall, F.col("b.lag"))).over(by_pair).cast("int").alias("overall_lag"),
+        F.max(F.when(is_overall, F.col("b.rho"))).over(by_pair).alias("overall_rho"),
+    )
+    at_overall = F.when(F.col("overall_lag").isNotNull(), F.element_at("rhos", F.col("overall_lag")))
+    return with_overall.where(~is_overall).select(
+        "pair_id", "regime", "overall_lag", "overall_rho",
+        F.col("b.lag").cast("int").alias("best_lag"), F.col("b.rho").alias("rho"),
+        F.col("b.n").cast("bigint").alias("n"),
+        (F.col("b.lag") - F.col("overall_lag")).cast("int").alias("lag_shift"),
+        at_overall.alias("rho_at_overall_lag"),
+        (at_overall - F.col("overall_rho")).alias("rho_gap"),
+    )
+
+
 def rolling_spearman(panel: DataFrame, lag: int = 12, window: int = 60) -> DataFrame:
     """Spearman rho of y with x lagged ``lag`` rows over trailing ``window``-row windows.
 

@@ -216,6 +216,14 @@ def best_lead_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.best_lead_by_regime(rows)
 
 
+def lead_stability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair and regime: best lead and rho against the whole sample's, with the rho gap."""
+    t = Tables(spark, data_dir)
+    rs = _shock_set(t)
+    rows = pair_rows(spark, data_dir).withColumn("regime", rs.column("period"))
+    return correlation.lead_stability(correlation.lead_scan_by_regime(rows))
+
+
 def rolling_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.rolling_spearman(analysis_panel(spark, data_dir))
 

@@ -96,6 +96,49 @@ def test_lead_lag_scan_and_best_lead(spark, data_dir):
             assert abs(abs(r["rho"]) - abs(r["rho_e"])) < 1e-9
 
 
+def _best(g: pd.DataFrame):
+    g = g[g["rho"].notna()]
+    if g.empty:
+        return None
+    return g.assign(a=g["rho"].abs()).sort_values(["a", "lag"], ascending=[False, True]).iloc[0]
+
+
+def test_lead_stability_report(spark, data_dir):
+    rows = pair_rows(data_dir)
+    scan = []
+    for pid, g in rows.groupby("pair_id"):
+        x, y, reg = g["x"].to_numpy(dtype=float), g["y"].to_numpy(dtype=float), g["regime"].to_numpy()
+        for k in range(25):
+            xk = np.concatenate([np.full(min(k, len(x)), np.nan), x[: max(len(x) - k, 0)]])
+            ok = ~np.isnan(xk) & ~np.isnan(y)
+            for label in ["all", *sorted(set(reg))]:
+                sel = ok & ((reg == label) if label != "all" else True)
+                scan.append((pid, label, k, int(sel.sum()), avg_rank_corr(xk[sel], y[sel])))
+    scan = pd.DataFrame(scan, columns=["pair_id", "regime", "lag", "n", "rho"])
+    got = queries.lead_stability_report(spark, data_dir).toPandas()
+    expected_keys = {(p, r) for p, r in zip(scan["pair_id"], scan["regime"]) if r != "all"}
+    assert set(zip(got["pair_id"], got["regime"])) == expected_keys
+    for _, row in got.iterrows():
+        s = scan[scan["pair_id"] == row["pair_id"]]
+        whole, own = _best(s[s["regime"] == "all"]), _best(s[s["regime"] == row["regime"]])
+        if own is None:
+            assert pd.isna(row["best_lag"])
+        else:
+            assert abs(abs(row["rho"]) - abs(own["rho"])) < 1e-9
+        if whole is None:
+            assert pd.isna(row["overall_lag"]) and pd.isna(row["rho_gap"])
+            continue
+        assert abs(abs(row["overall_rho"]) - abs(whole["rho"])) < 1e-9
+        at = s[(s["regime"] == row["regime"]) & (s["lag"] == row["overall_lag"])]["rho"].iloc[0]
+        if at is None or (isinstance(at, float) and math.isnan(at)):
+            assert pd.isna(row["rho_at_overall_lag"])
+        else:
+            assert math.isclose(row["rho_at_overall_lag"], at, rel_tol=1e-7, abs_tol=1e-9)
+            assert math.isclose(row["rho_gap"], at - row["overall_rho"], rel_tol=1e-7, abs_tol=1e-9)
+        if own is not None:
+            assert row["lag_shift"] == row["best_lag"] - row["overall_lag"]
+
+
 def test_rolling_spearman(spark, data_dir):
     rows = pair_rows(data_dir)
     expect = []
