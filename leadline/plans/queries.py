@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.operators import cleaning, correlation, distributions, panel, quality, regimes, reports
+from leadline.operators import cleaning, correlation, distributions, panel, quality, regimes, reports, shift_test
 from leadline.sources import deliveries as dlv
 from leadline.sources import landed
 from leadline.sources.tables import Tables
@@ -166,6 +166,11 @@ def spearman_test_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.spearman_test_auto(analysis_panel(spark, data_dir))
 
 
+def circular_shift_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-sample rank tests at lags 3/6/12 with p-values that allow for autocorrelation."""
+    return shift_test.circular_shift_spearman(analysis_panel(spark, data_dir))
+
+
 def _by_regime(spark: SparkSession, data_dir: str, regime_set: str, calendar_lags: bool) -> DataFrame:
     t = Tables(spark, data_dir)
     rs = regimes.load_regime_set(t.regime_calendar, regime_set)

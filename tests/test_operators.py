@@ -268,3 +268,19 @@ def test_daily_latest_and_monthly_mean(spark):
     months = {r["period"]: r["value"] for r in deliveries.ingest_rate_deliveries(od).collect()}
     assert months == {"2030M01": 1.5, "2030M02": None}
     assert deliveries.obs_date_quarantine(od).count() == 1
+
+
+def test_circular_shift_known_answers(spark):
+    from leadline.operators.shift_test import circular_shift_spearman
+
+    months = [f"{2000 + i // 12}M{i % 12 + 1:02d}" for i in range(60)]
+    ramp = [(1, p, float(i), float(i), float(i), float(i)) for i, p in enumerate(months)]
+    short = [(2, p, float(i), float(i), float(i), float(-i)) for i, p in enumerate(months[:20])]
+    panel = spark.createDataFrame(ramp + short, "pair_id long, period string, x_lag3 double, x_lag6 double, x_lag12 double, y double")
+    got = {(r["pair_id"], r["lag"]): r for r in circular_shift_spearman(panel).collect()}
+    assert len(got) == 6
+    r = got[(1, 12)]
+    assert r["n"] == 60 and r["rho"] == 1.0 and r["shifts"] == 37
+    assert r["p_shift"] == 1 / 38 and r["p_t"] == 0.0
+    s = got[(2, 3)]
+    assert s["n"] == 20 and s["rho"] == -1.0 and s["shifts"] == 0 and s["p_shift"] is None
