@@ -36,19 +36,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadline.functions.stats import t_test_p
-from leadline.operators.correlation import average_rank, stack_lags
+from leadline.operators.correlation import average_rank, stack_lags, with_overall_group
 from leadline.operators.panel import DEFAULT_LAGS, lag_name
 
-SHIFT_COUNTS = T.StructType(
-    [
-        T.StructField("pair_id", T.LongType()),
-        T.StructField("lag", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("rho", T.DoubleType()),
-        T.StructField("shifts", T.LongType()),
-        T.StructField("exceeding", T.LongType()),
-    ]
-)
+_COUNT_FIELDS = [
+    T.StructField("n", T.LongType()),
+    T.StructField("rho", T.DoubleType()),
+    T.StructField("shifts", T.LongType()),
+    T.StructField("exceeding", T.LongType()),
+]
+
+
+def _counts_schema(keys: Sequence[T.StructField]) -> T.StructType:
+    return T.StructType([*keys, *_COUNT_FIELDS])
+
 
 # The per-group function travels with each task by value, so Python workers
 # need only NumPy and pandas, not this package on their import path.
@@ -78,45 +79,45 @@ def shift_counts(rx: np.ndarray, ry: np.ndarray, min_shift: int) -> tuple[float
     return rho, shifts, exceeding
 
 
-def _group_counts(min_shift: int):
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def _group_counts(min_shift: int, keys: Sequence[str]):
+    def per_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")
         rho, shifts, exceeding = shift_counts(
             pdf["rx"].to_numpy(dtype=float), pdf["ry"].to_numpy(dtype=float), min_shift
         )
-        return pd.DataFrame(
-            {
-                "pair_id": [int(pdf["pair_id"].iloc[0])],
-                "lag": [int(pdf["lag"].iloc[0])],
-                "n": [len(pdf)],
-                "rho": [rho],
-                "shifts": [shifts],
-                "exceeding": [exceeding],
-            }
-        ).astype({"rho": "float64", "exceeding": "Int64"})
+        out = {k: [v] for k, v in zip(keys, key)}
+        out.update({"n": [len(pdf)], "rho": [rho], "shifts": [shifts], "exceeding": [exceeding]})
+        return pd.DataFrame(out).astype({"rho": "float64", "exceeding": "Int64"})
 
     return per_group
 
 
 def circular_shift_spearman(panel: DataFrame, lags: Sequence[int] = DEFAULT_LAGS,
-                            min_shift: int = 12) -> DataFrame:
-    """Spearman rho per pair and lag with its circular-shift and t-based p-values.
-
-    One row per pair and lag with at least one complete row: n, rho, the
-    number of admissible shifts, p_shift (NULL without shifts or rho) and p_t,
-    the two-sided Student-t p-value of the same rho for comparison.
+                            min_shift: int = 12, by_regime: bool = False) -> DataFrame:
+    """Spearman rho per pair (and regime) and lag with circular-shift and t-based p-values.
+
+    One row per pair, lag and, with ``by_regime``, regime (plus the whole
+    sample as 'all') with at least one complete row: n, rho, the number of
+    admissible shifts, p_shift (NULL without shifts or rho) and p_t, the
+    two-sided Student-t p-value of the same rho for comparison.  Within a
+    regime the rotation runs over that regime's months in time order; the lags
+    come from the whole series, as in the other regime tests.
     """
-    keys = ["pair_id", "lag"]
-    long = stack_lags(panel, ["pair_id", "period"], lags, lag_name).where(F.col("complete"))
-    ranked = long.select(
-        F.col("pair_id").cast("bigint").alias("pair_id"), F.col("lag").cast("int").alias("lag"), "period",
-        average_rank("xv", keys).alias("rx"), average_rank("yv", keys).alias("ry"),
+    groups = ["regime"] if by_regime else []
+    keys = ["pair_id", *groups, "lag"]
+    long = stack_lags(panel, ["pair_id", *groups, "period"], lags, lag_name)
+    if by_regime:
+        long = with_overall_group(long)
+    ranked = long.where(F.col("complete")).select(
+        F.col("pair_id").cast("bigint").alias("pair_id"), *groups, F.col("lag").cast("int").alias("lag"),
+        "period", average_rank("xv", keys).alias("rx"), average_rank("yv", keys).alias("ry"),
     )
-    counts = ranked.groupBy(*keys).applyInPandas(_group_counts(min_shift), SHIFT_COUNTS)
+    key_fields = [ranked.schema[k] for k in keys]
+    counts = ranked.groupBy(*keys).applyInPandas(_group_counts(min_shift, keys), _counts_schema(key_fields))
     p_shift = F.when(
         F.col("exceeding").isNotNull() & (F.col("shifts") > 0),
         (F.col("exceeding") + 1) / (F.col("shifts") + 1),
     )
     return counts.select(
-        "pair_id", "lag", "n", "rho", "shifts", p_shift.alias("p_shift"), t_test_p("rho", "n").alias("p_t"),
+        *keys, "n", "rho", "shifts", p_shift.alias("p_shift"), t_test_p("rho", "n").alias("p_t"),
     )

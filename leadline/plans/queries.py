@@ -171,6 +171,11 @@ def circular_shift_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     return shift_test.circular_shift_spearman(analysis_panel(spark, data_dir))
 
 
+def circular_shift_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shift test per pair, regime (and whole sample) and lag 3/6/12."""
+    return shift_test.circular_shift_spearman(analysis_panel(spark, data_dir), by_regime=True)
+
+
 def _by_regime(spark: SparkSession, data_dir: str, regime_set: str, calendar_lags: bool) -> DataFrame:
     t = Tables(spark, data_dir)
     rs = regimes.load_regime_set(t.regime_calendar, regime_set)

@@ -139,28 +139,36 @@ def test_lead_stability_report(spark, data_dir):
             assert row["lag_shift"] == row["best_lag"] - row["overall_lag"]
 
 
-def test_circular_shift_spearman(spark, data_dir):
-    rows = pair_rows(data_dir)
+def brute_shift_tests(rows: pd.DataFrame, by_regime: bool) -> pd.DataFrame:
     expect = []
     for pid, g in rows.groupby("pair_id"):
-        y = g["y"].to_numpy(dtype=float)
-        for k in (3, 6, 12):
-            x = g[f"x_lag{k}"].to_numpy(dtype=float)
-            ok = ~np.isnan(x) & ~np.isnan(y)
-            n = int(ok.sum())
-            if n == 0:
-                continue
-            rx = pd.Series(x[ok]).rank(method="average").to_numpy()
-            ry = pd.Series(y[ok]).rank(method="average").to_numpy()
-            rho = pearson(rx, ry)
-            shifts = max(n - 2 * 12 + 1, 0)
-            p_shift = None
-            if rho is not None and shifts > 0:
-                rotated = [abs(pearson(rx, np.roll(ry, -s))) for s in range(12, n - 12 + 1)]
-                hits = sum(r >= abs(rho) * (1 - 1e-10) - 1e-12 for r in rotated)
-                p_shift = (1 + hits) / (1 + shifts)
-            expect.append((pid, k, n, rho, shifts, p_shift))
-    exp = pd.DataFrame(expect, columns=["pair_id", "lag", "n", "rho", "shifts", "p_shift"])
+        labels = ["all", *sorted(set(g["regime"]))] if by_regime else [None]
+        for label in labels:
+            sub = g if label in (None, "all") else g[g["regime"] == label]
+            y = sub["y"].to_numpy(dtype=float)
+            for k in (3, 6, 12):
+                x = sub[f"x_lag{k}"].to_numpy(dtype=float)
+                ok = ~np.isnan(x) & ~np.isnan(y)
+                n = int(ok.sum())
+                if n == 0:
+                    continue
+                rx = pd.Series(x[ok]).rank(method="average").to_numpy()
+                ry = pd.Series(y[ok]).rank(method="average").to_numpy()
+                rho = pearson(rx, ry)
+                shifts = max(n - 2 * 12 + 1, 0)
+                p_shift = None
+                if rho is not None and shifts > 0:
+                    rotated = [abs(pearson(rx, np.roll(ry, -s))) for s in range(12, n - 12 + 1)]
+                    hits = sum(r >= abs(rho) * (1 - 1e-10) - 1e-12 for r in rotated)
+                    p_shift = (1 + hits) / (1 + shifts)
+                key = (pid, label, k) if by_regime else (pid, k)
+                expect.append((*key, n, rho, shifts, p_shift))
+    keys = ["pair_id", "regime", "lag"] if by_regime else ["pair_id", "lag"]
+    return pd.DataFrame(expect, columns=[*keys, "n", "rho", "shifts", "p_shift"])
+
+
+def test_circular_shift_spearman(spark, data_dir):
+    exp = brute_shift_tests(pair_rows(data_dir), by_regime=False)
     got = queries.circular_shift_spearman(spark, data_dir).toPandas()
     assert_same_rows(got[list(exp.columns)], exp, rel=1e-7, abs_=1e-9)
     t_based = queries.spearman_test(spark, data_dir).toPandas()
@@ -170,6 +178,12 @@ def test_circular_shift_spearman(spark, data_dir):
         assert (pd.isna(r["p_t"]) and pd.isna(r["p"])) or math.isclose(r["p_t"], r["p"], rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_circular_shift_by_regime(spark, data_dir):
+    exp = brute_shift_tests(pair_rows(data_dir), by_regime=True)
+    got = queries.circular_shift_by_regime(spark, data_dir).toPandas()
+    assert_same_rows(got[list(exp.columns)], exp, rel=1e-7, abs_=1e-9)
+
+
 def test_rolling_spearman(spark, data_dir):
     rows = pair_rows(data_dir)
     expect = []
