@@ -81,8 +81,9 @@ def build_analysis_panel(spark: SparkSession, data_dir: str, store: TableStore |
         "analysis_panel", pnl.repartitionByRange("pair_id", "date"), sort_by=["pair_id", "date"]
     )
     stored = store.read("analysis_panel")
-    log.info("analysis panel preview:\n%s",
-             stored.orderBy("pair_id", "date")._jdf.showString(preview_rows, 20, False))
+    preview = stored.orderBy("pair_id", "date").limit(preview_rows).collect()
+    log.info("analysis panel preview (%d rows):\n%s", len(preview),
+             "\n".join(" | ".join(str(v) for v in row) for row in preview))
     return stored
 
 

@@ -137,9 +137,12 @@ class TableStore:
         version = self.current_version(name)
         return None if version is None else f"{self.root}/{name}/v={version}"
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append rows to an append-only table (a log or a quarantine)."""
-        df.write.mode("append").parquet(f"{self.root}/{name}/rows")
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}/rows")
 
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
         try:

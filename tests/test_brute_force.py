@@ -462,3 +462,24 @@ def test_stream_cube_equals_batch(spark, data_dir):
     streamed = upserts.stream_cube_latest_values(spark, data_dir).toPandas()
     batch = queries.current_cube_values(spark, data_dir).toPandas()
     assert_same_rows(streamed, batch)
+
+
+def _land_in_files(spark, data_dir: str, table: str, files: int, folder: str) -> str:
+    """Copy one table into ``files`` Parquet files so that a stream reads it in several batches."""
+    df = spark.read.parquet(table_path(data_dir, table))
+    df.repartition(files).write.parquet(folder)
+    return folder
+
+
+def test_stream_cube_over_several_batches(spark, data_dir, tmp_path):
+    landing = _land_in_files(spark, data_dir, "landed_responses", 4, str(tmp_path / "landing"))
+    streamed = upserts.stream_cube_latest_values(spark, data_dir, landing_path=landing).toPandas()
+    batch = queries.current_cube_values(spark, data_dir).toPandas()
+    assert_same_rows(streamed, batch)
+
+
+def test_stream_obs_means_over_several_batches(spark, data_dir, tmp_path):
+    landing = _land_in_files(spark, data_dir, "obs_deliveries", 4, str(tmp_path / "landing"))
+    streamed = upserts.stream_obs_monthly_means(spark, data_dir, landing_path=landing).toPandas()
+    batch = jobs.ingest_rate_deliveries(spark, data_dir).toPandas()
+    assert_same_rows(streamed[list(batch.columns)], batch, rel=1e-9, abs_=1e-12)
