@@ -92,10 +92,8 @@ def analysis_panel(
         lagged = add_calendar_lags(rows, "x", ["pair_id"], lags=lags, prefix="x_lag")
     else:
         lagged = add_row_lags(rows, "x", ["pair_id"], lags=lags, prefix="x_lag")
-    return lagged.select(
-        "pair_id", "period", "date", "x", "y",
-        *[lag_name(k) for k in lags],
-        regimes.column("period").alias("regime"),
+    return regimes.label(lagged).select(
+        "pair_id", "period", "date", "x", "y", *[lag_name(k) for k in lags], "regime",
     )
 
 

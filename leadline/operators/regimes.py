@@ -12,7 +12,7 @@ A larger calendar is expanded to a (period -> label) map and joined instead.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +24,36 @@ MAX_INLINE_RANGES = 2000
 
 @dataclass(frozen=True)
 class RegimeSet:
-    """An ordered regime set: ranges in priority order and the default label."""
+    """An ordered regime set: ranges in priority order and the default label.
+
+    A set within ``MAX_INLINE_RANGES`` carries its ranges and labels rows with
+    one CASE WHEN.  A larger one carries ``month_map`` (period -> label, from
+    :func:`regime_period_map`) instead, and :meth:`label` joins it.
+    """
 
     name: str
     ranges: tuple[tuple[str, str, str], ...]  # (start_period, end_period, label)
     default_label: str
+    range_labels: tuple[str, ...] = ()
+    month_map: DataFrame | None = field(default=None, compare=False, hash=False)
+
+    @property
+    def inline(self) -> bool:
+        return self.month_map is None
 
     @property
     def labels(self) -> list[str]:
         """Default label first, then range labels by first priority, without repeats."""
         out = [self.default_label]
-        for _, _, label in self.ranges:
+        for label in self.range_labels or [r[2] for r in self.ranges]:
             if label not in out:
                 out.append(label)
         return out
 
     def column(self, period: Column | str = "period") -> Column:
+        """The label as one expression; only for inline sets."""
+        if not self.inline:
+            raise ValueError(f"regime set {self.name!r} is too large to inline; use label()")
         p = F.col(period) if isinstance(period, str) else period
         expr = None
         for start, end, label in self.ranges:
@@ -49,18 +63,35 @@ class RegimeSet:
             return F.lit(self.default_label)
         return expr.otherwise(F.lit(self.default_label))
 
+    def label(self, df: DataFrame, period: str = "period", out: str = "regime") -> DataFrame:
+        """``df`` with column ``out``: the regime of each row's period."""
+        if self.inline:
+            return df.withColumn(out, self.column(period))
+        mapping = self.month_map.select(F.col("period").alias("_rp"), F.col("regime").alias("_rl"))
+        return (
+            df.join(mapping, df[period] == mapping["_rp"], "left")
+            .withColumn(out, F.coalesce(F.col("_rl"), F.lit(self.default_label)))
+            .drop("_rp", "_rl")
+        )
+
 
 def load_regime_set(calendar: DataFrame, name: str) -> RegimeSet:
-    """Read one regime set from the calendar, after checking that it is small."""
+    """Read one regime set from the calendar, inlining it only after checking that it is small.
+
+    Above ``MAX_INLINE_RANGES`` ranges nothing but the set's distinct labels
+    (a handful of names) and its default reach the driver; the months are
+    labelled through the joined month map.
+    """
     rows_df = calendar.where(F.col("regime_set") == name)
     n = rows_df.count()
+    if n == 0:
+        raise ValueError(f"regime set {name!r} is not in the calendar")
     if n > MAX_INLINE_RANGES:
-        raise ValueError(
-            f"regime set {name!r} has {n} ranges; use label_regimes_by_join for large calendars"
-        )
+        firsts = rows_df.groupBy("label").agg(F.min("priority").alias("first")).orderBy("first", "label")
+        labels = tuple(r["label"] for r in firsts.collect())
+        default = rows_df.orderBy("priority", "start_period", "end_period", "label").first()["default_label"]
+        return RegimeSet(name, (), default, labels, regime_period_map(calendar, name))
     rows = rows_df.select("priority", "start_period", "end_period", "label", "default_label").collect()
-    if not rows:
-        raise ValueError(f"regime set {name!r} is not in the calendar")
     rows.sort(key=lambda r: (r["priority"], r["start_period"], r["end_period"], r["label"]))
     default = rows[0]["default_label"]
     ranges = tuple((r["start_period"], r["end_period"], r["label"]) for r in rows)
@@ -73,7 +104,7 @@ def regime_sets(calendar: DataFrame) -> list[str]:
 
 
 def label_regimes(df: DataFrame, regimes: RegimeSet, period: str = "period", out: str = "regime") -> DataFrame:
-    return df.withColumn(out, regimes.column(period))
+    return regimes.label(df, period, out)
 
 
 def regime_period_map(calendar: DataFrame, name: str) -> DataFrame:
@@ -99,14 +130,9 @@ def label_regimes_by_join(
     df: DataFrame, calendar: DataFrame, name: str, default_label: str,
     period: str = "period", out: str = "regime",
 ) -> DataFrame:
-    mapping = regime_period_map(calendar, name).select(
-        F.col("period").alias("_rp"), F.col("regime").alias("_rl")
-    )
-    return (
-        df.join(mapping, df[period] == mapping["_rp"], "left")
-        .withColumn(out, F.coalesce(F.col("_rl"), F.lit(default_label)))
-        .drop("_rp", "_rl")
-    )
+    """Label rows through the joined month map, whatever the calendar's size."""
+    joined = RegimeSet(name, (), default_label, (), regime_period_map(calendar, name))
+    return joined.label(df, period, out)
 
 
 def regime_labels(clean: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -118,7 +144,21 @@ def regime_labels(clean: DataFrame, calendar: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("regime_set"),
             F.lit(None).cast("string").alias("regime"),
         )
-    labelled = F.array(
-        *[F.struct(F.lit(s.name).alias("regime_set"), s.column("period").alias("regime")) for s in sets]
-    )
-    return clean.select("series_id", "period", F.inline(labelled))
+    inline = [s for s in sets if s.inline]
+    parts = []
+    if inline:
+        labelled = F.array(
+            *[F.struct(F.lit(s.name).alias("regime_set"), s.column("period").alias("regime")) for s in inline]
+        )
+        parts.append(clean.select("series_id", "period", F.inline(labelled)))
+    for s in sets:
+        if not s.inline:
+            parts.append(
+                s.label(clean.select("series_id", "period")).select(
+                    "series_id", "period", F.lit(s.name).alias("regime_set"), "regime"
+                )
+            )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -222,7 +222,7 @@ def best_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_lead_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rs = _shock_set(t)
-    rows = pair_rows(spark, data_dir).withColumn("regime", rs.column("period"))
+    rows = rs.label(pair_rows(spark, data_dir))
     return correlation.best_lead_by_regime(rows)
 
 
@@ -230,7 +230,7 @@ def lead_stability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair and regime: best lead and rho against the whole sample's, with the rho gap."""
     t = Tables(spark, data_dir)
     rs = _shock_set(t)
-    rows = pair_rows(spark, data_dir).withColumn("regime", rs.column("period"))
+    rows = rs.label(pair_rows(spark, data_dir))
     return correlation.lead_stability(correlation.lead_scan_by_regime(rows))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from leadline.functions import periods, stats
 from leadline.operators import cleaning, correlation, distributions, panel, quality, regimes
 from leadline.sources import deliveries, landed
-from leadline.sources.tables import SCHEMAS
+from leadline.sources.tables import SCHEMAS, Tables
 
 PANEL_SCHEMA = T.StructType(
     [
@@ -284,3 +284,21 @@ def test_circular_shift_known_answers(spark):
     assert r["p_shift"] == 1 / 38 and r["p_t"] == 0.0
     s = got[(2, 3)]
     assert s["n"] == 20 and s["rho"] == -1.0 and s["shifts"] == 0 and s["p_shift"] is None
+
+
+def test_large_regime_sets_label_through_the_month_map(spark, sf0001, monkeypatch):
+    from leadline.plans import queries
+
+    inline_tests = queries.spearman_by_regime_lag(spark, sf0001).toPandas()
+    inline_labels = queries.regime_labels(spark, sf0001).toPandas()
+    monkeypatch.setattr(regimes, "MAX_INLINE_RANGES", 0)
+    shock = regimes.load_regime_set(Tables(spark, sf0001).regime_calendar, "shocks")
+    assert not shock.inline
+    joined_tests = queries.spearman_by_regime_lag(spark, sf0001).toPandas()
+    joined_labels = queries.regime_labels(spark, sf0001).toPandas()
+    key = ["pair_id", "regime", "lag"]
+    a, b = inline_tests.sort_values(key).reset_index(drop=True), joined_tests.sort_values(key).reset_index(drop=True)
+    assert a[key + ["n"]].equals(b[key + ["n"]])
+    assert ((a["rho"] - b["rho"]).abs().fillna(0) < 1e-12).all()
+    lk = ["series_id", "period", "regime_set"]
+    assert inline_labels.sort_values(lk).reset_index(drop=True).equals(joined_labels.sort_values(lk).reset_index(drop=True))
