@@ -10,17 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_PERIOD_PATTERN = r"^[0-9]{4}M(0[1-9]|1[0-2])$"
-STRICT_ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Patterns end in \z, the absolute end of the text: Java's $ would also match
+# before a final line break, letting "1996M01\n" pass as a valid code.
+STRICT_PERIOD_PATTERN = r"^[0-9]{4}M(0[1-9]|1[0-2])\z"
+STRICT_ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_blanks(text: Column | str) -> Column:
+    """Remove outer white space (spaces, tabs, line breaks), not only spaces as ``trim`` does."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+\z", "")
+
+
 def normalise_period(raw: Column | str) -> Column:
-    """Trim outer blanks and upper-case; NULL when the result is not ``YYYYMmm``."""
-    cleaned = F.upper(F.trim(_col(raw)))
+    """Trim outer white space and upper-case; NULL when the result is not ``YYYYMmm``."""
+    cleaned = F.upper(strip_blanks(raw))
     return F.when(cleaned.rlike(STRICT_PERIOD_PATTERN), cleaned)
 
 
@@ -35,8 +42,8 @@ def lenient_period(raw: Column | str) -> Column:
     Returns the zero-padded code, or NULL when the text does not read or the
     month is outside 1-12.
     """
-    t = F.trim(_col(raw))
-    pattern = r"^([0-9]{4})(?:[Mm]([0-9]{1,2})|-([0-9]{2}))$"
+    t = strip_blanks(raw)
+    pattern = r"^([0-9]{4})(?:[Mm]([0-9]{1,2})|-([0-9]{2}))\z"
     year = F.regexp_extract(t, pattern, 1)
     month_text = F.concat(
         F.regexp_extract(t, pattern, 2), F.regexp_extract(t, pattern, 3)

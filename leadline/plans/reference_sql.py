@@ -12,11 +12,12 @@ from __future__ import annotations
 # largest non-null value among disagreeing rows of that load.
 _CLEAN = """
 typed AS (
-  SELECT series_id, upper(trim(period)) AS period, value, loaded_at,
-         make_date(CAST(substr(upper(trim(period)), 1, 4) AS INT),
-                   CAST(substr(upper(trim(period)), 6, 2) AS INT), 1) AS date
-  FROM monthly_values
-  WHERE regexp_full_match(upper(trim(period)), '[0-9]{4}M(0[1-9]|1[0-2])')
+  SELECT series_id, p AS period, value, loaded_at,
+         make_date(CAST(substr(p, 1, 4) AS INT), CAST(substr(p, 6, 2) AS INT), 1) AS date
+  FROM (SELECT series_id, value, loaded_at,
+               upper(regexp_replace(period, '^\\s+|\\s+$', '', 'g')) AS p
+        FROM monthly_values)
+  WHERE regexp_full_match(p, '[0-9]{4}M(0[1-9]|1[0-2])')
 ),
 clean AS (
   SELECT series_id, period, any_value(date) AS date, max(value) AS value

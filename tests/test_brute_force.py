@@ -319,6 +319,34 @@ def brute_cube_cells(data_dir: str) -> pd.DataFrame:
                                       "value", "is_marker", "is_junk"])
 
 
+def brute_quarantine(data_dir: str) -> pd.DataFrame:
+    out = []
+    for r in _responses(data_dir).itertuples():
+        cube = r.body_format in ("cube_keyed", "cube_single")
+        if not cube and r.body_format != "obs_list":
+            continue
+        doc = _parse(r.body) if r.body is not None else None
+        shaped = isinstance(doc, dict) and isinstance(doc.get("data"), list) if cube else isinstance(doc, list)
+        if r.http_status != 200:
+            out.append((r.response_id, "http_status", None, None, None))
+        elif r.body is None:
+            out.append((r.response_id, "no_body", None, None, None))
+        elif not shaped:
+            out.append((r.response_id, "bad_json", None, None, None))
+    cells = brute_cube_cells(data_dir)
+    keyed = cells["response_id"].map(_responses(data_dir).set_index("response_id")["body_format"]) == "cube_keyed"
+    marker = (cells["raw_value"] == "..") | (~keyed & (cells["raw_value"] == ""))
+    number = cells["raw_value"].map(_is_number)
+    for c in cells[~marker & ~number].itertuples():
+        out.append((c.response_id, "junk_value", c.series_code, c.period, c.raw_value))
+    return pd.DataFrame(out, columns=["response_id", "reason", "series_code", "period", "raw_value"])
+
+
+def test_cube_quarantine(spark, data_dir):
+    got = queries.cube_quarantine(spark, data_dir).toPandas()
+    assert_same_rows(got, brute_quarantine(data_dir))
+
+
 def test_cube_cells(spark, data_dir):
     exp = brute_cube_cells(data_dir)
     got = queries.cube_cells(spark, data_dir).toPandas()

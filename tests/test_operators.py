@@ -194,6 +194,23 @@ def test_period_codes(spark):
     assert got[-1]["d"] == dt.date(2030, 2, 1)
 
 
+def test_codes_with_line_breaks_and_tabs(spark):
+    df = spark.createDataFrame(
+        [("1996M01\n",), ("\t1996m02 ",), ("1996M3\r\n",), ("2001-02-03\n",), ("2001-02-03",), ("1.5\n",), ("1.5",)],
+        "p string",
+    )
+    got = df.select(
+        periods.is_strict_period("p").alias("s"), periods.normalise_period("p").alias("n"),
+        periods.lenient_period("p").alias("l"), periods.strict_iso_date("p").alias("d"),
+        F.col("p").rlike(landed.NUMBER_PATTERN).alias("num"),
+    ).collect()
+    assert [r["s"] for r in got] == [False] * 7
+    assert [r["n"] for r in got] == ["1996M01", "1996M02", None, None, None, None, None]
+    assert [r["l"] for r in got][:3] == ["1996M01", "1996M02", "1996M03"]
+    assert [r["d"] for r in got][3:5] == [None, dt.date(2001, 2, 3)]
+    assert [r["num"] for r in got][5:] == [False, True]
+
+
 def test_report_text_and_stars(spark):
     df = spark.createDataFrame([(0.0009,), (0.00096,), (0.001,), (0.01,), (0.05,), (None,)], "p double")
     got = [r[0] for r in df.select(stats.p_text("p")).collect()]
