@@ -126,7 +126,12 @@ def table_row_counts(tables: list[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def catalog_code_check(codes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Series codes in landed bodies that the catalog does not list (exact match)."""
-    counted = codes.groupBy("series_code").agg(F.count(F.lit(1)).cast("bigint").alias("cells"))
+    """Series codes in landed bodies that the catalog does not list (exact match).
+
+    A cell without a code (a single-key cube response that names no
+    ``contents_code``) has no code to look up and is left out, as NULL ids are
+    in the orphan report; ``cube_cells`` still shows such cells.
+    """
+    counted = codes.where(F.col("series_code").isNotNull()).groupBy("series_code").agg(F.count(F.lit(1)).cast("bigint").alias("cells"))
     return counted.join(catalog.select("series_code").distinct(), "series_code", "left_anti")
 

@@ -369,6 +369,19 @@ def test_observation_list_cells(spark, data_dir):
     assert_same_rows(got, exp)
 
 
+def test_catalog_code_check(spark, data_dir):
+    codes = list(brute_cube_cells(data_dir)["series_code"])
+    for r in _responses(data_dir).itertuples():
+        doc = _parse(r.body) if r.body_format == "obs_list" and r.http_status == 200 else None
+        if isinstance(doc, list):
+            codes += [r.contents_code] * len(doc)
+    known = set(pd.read_parquet(table_path(data_dir, "series_catalog"))["series_code"])
+    unknown = pd.Series([c for c in codes if c is not None and c not in known], dtype=object)
+    exp = unknown.value_counts().rename_axis("series_code").reset_index(name="cells")
+    got = queries.catalog_code_check(spark, data_dir).toPandas()
+    assert_same_rows(got, exp)
+
+
 def test_cube_revisions(spark, data_dir):
     cells = brute_cube_cells(data_dir)
     cells = cells[~cells["is_junk"]].sort_values(["series_code", "period", "fetched_at", "response_id"])
