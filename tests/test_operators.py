@@ -195,6 +195,7 @@ def test_period_codes(spark):
 
 
 def test_codes_with_line_breaks_and_tabs(spark):
+    # Made-up codes for the test, padded with tabs and line breaks on purpose.
     df = spark.createDataFrame(
         [("1996M01\n",), ("\t1996m02 ",), ("1996M3\r\n",), ("2001-02-03\n",), ("2001-02-03",), ("1.5\n",), ("1.5",)],
         "p string",
@@ -249,6 +250,8 @@ def test_reference_value_tolerance(spark):
 
 def test_cube_parsing_bom_junk_and_latest(spark):
     t1, t2 = dt.datetime(2030, 1, 1), dt.datetime(2030, 2, 1)
+    # Made-up responses for the test: 'newer' starts with a byte-order mark and
+    # response 3 is deliberately truncated JSON.
     body = '{"data":[{"key":["A","2030M01"],"values":["1.5"]},{"key":["A","2030M02"],"values":[".."]},' \
            '{"key":["A","2030M03"],"values":["n/a"]}]}'
     newer = '﻿{"data":[{"key":["A","2030M01"],"values":["2.5"]}]}'
