@@ -25,6 +25,7 @@ from leadline.functions.stats import (
     t_test_p,
 )
 from leadline.operators.panel import DEFAULT_LAGS, add_row_lags, lag_name
+from leadline.operators.partitioning import spread_by_key
 
 OVERALL = "all"
 
@@ -75,8 +76,11 @@ def rank_stats(
     """Aggregate long rows per key: n, and Pearson r and/or Spearman rho.
 
     Ranks are computed among the complete rows of each key only (the
-    ``complete`` flag is part of the window partition).
+    ``complete`` flag is part of the window partition).  ``long`` is spread
+    on ``keys`` first; both rank windows and the aggregate reuse that
+    partitioning.
     """
+    long = spread_by_key(long, keys)
     part = [*keys, "complete"]
     cols = [F.col(c) for c in long.columns]
     extra = []

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.functions.stats import NORMAL_Q3, normal_quantile
+from leadline.operators.partitioning import spread_by_key
 
 
 def series_profile(clean: DataFrame, key: str = "series_id") -> DataFrame:
@@ -143,36 +144,43 @@ def loess_fit(points: DataFrame, keys: Sequence[str], span: float = 0.75, grid:
     closed form and its value at x0 returned.  NULL when h = 0, floor(span*n)
     = 0 or the system is singular.
 
-    Work per key is n * grid rows, spread over (key, point) groups.
+    The q = floor(span*n) nearest points of x0 on a line are a run of q
+    consecutive sorted x values, so h is the smallest, over all runs, of the
+    larger distance from x0 to the run's two ends.  Each key's x values are
+    sorted once into an array (one key is one pair and sample, bounded by its
+    months) and h is read from it per grid point without sorting distances.
+    The weighted sums then come from the grid joined with the points inside
+    the window, as one hash aggregate.  The points are spread on the keys
+    first, so the aggregates and the join all run on that one partitioning.
     """
-    pts = points.select(*keys, "x", "y")
+    pts = spread_by_key(points.select(*keys, "x", "y"), keys)
     ext = pts.groupBy(*keys).agg(
-        F.min("x").alias("xmin"), F.max("x").alias("xmax"), F.count(F.lit(1)).alias("n")
+        F.min("x").alias("xmin"), F.max("x").alias("xmax"), F.count(F.lit(1)).alias("n"),
+        F.array_sort(F.collect_list("x")).alias("xs"),
     )
+    q = F.floor(F.col("n") * span).cast("int")
+    x0 = F.col("xmin") + (F.col("xmax") - F.col("xmin")) * (F.col("point") - 1) / (grid - 1)
     grid_pts = ext.select(
-        *keys, "n",
+        *keys, "n", "xs", q.alias("q"), "xmin", "xmax",
         F.explode(F.sequence(F.lit(1), F.lit(grid))).alias("point"),
-        "xmin", "xmax",
-    ).select(
-        *keys, "n", "point",
-        (F.col("xmin") + (F.col("xmax") - F.col("xmin")) * (F.col("point") - 1) / (grid - 1)).alias("x0"),
-    )
-    q = F.floor(F.col("n") * span).cast("bigint")
-    fan = grid_pts.join(pts, list(keys)).select(
-        *keys, "point", "x0", "x", "y", q.alias("q"), F.abs(F.col("x") - F.col("x0")).alias("d"),
+    ).select(*keys, "n", "xs", "q", "point", x0.alias("x0"))
+    xs, qc, x0c = F.col("xs"), F.col("q"), F.col("x0")
+    run_radius = F.aggregate(
+        F.sequence(F.lit(1), F.col("n").cast("int") - qc + 1),
+        F.lit(float("inf")),
+        lambda acc, i: F.least(
+            acc, F.greatest(x0c - F.element_at(xs, i), F.element_at(xs, i + qc - 1) - x0c)
+        ),
+    )
+    with_h = grid_pts.select(
+        *keys, "n", "point", "x0", F.when(qc >= 1, run_radius).alias("h")
     )
     gkeys = [*keys, "point"]
-    w = Window.partitionBy(*gkeys).orderBy("d")
-    ranked = fan.withColumn("rn", F.row_number().over(w))
-    with_h = ranked.withColumn(
-        "h", F.max(F.when(F.col("rn") == F.col("q"), F.col("d"))).over(Window.partitionBy(*gkeys))
-    )
     u = (F.col("x") - F.col("x0")) / F.col("h")
     au = F.abs(u)
-    wt = F.when(au < 1, F.pow(1 - F.pow(au, 3), 3)).otherwise(F.lit(0.0))
-    weighted = with_h.where(F.col("h") > 0).select(*gkeys, "x0", "y", u.alias("u"), wt.alias("w"))
+    inside = with_h.where(F.col("h") > 0).join(pts, list(keys)).where(au < 1)
+    weighted = inside.select(*gkeys, "y", u.alias("u"), F.pow(1 - F.pow(au, 3), 3).alias("w"))
     sums = weighted.groupBy(*gkeys).agg(
-        F.first("x0").alias("x0"),
         *[F.sum(F.col("w") * F.pow(F.col("u"), k)).alias(f"s{k}") for k in range(5)],
         *[F.sum(F.col("w") * F.col("y") * F.pow(F.col("u"), k)).alias(f"t{k}") for k in range(3)],
     )
@@ -184,7 +192,7 @@ def loess_fit(points: DataFrame, keys: Sequence[str], span: float = 0.75, grid:
     fitted = sums.select(
         *gkeys, F.when(~singular & (s0 > 0), num / det).alias("fitted")
     )
-    return grid_pts.where(F.col("n") >= 1).join(fitted, gkeys, "left").select(
+    return with_h.where(F.col("n") >= 1).join(fitted, gkeys, "left").select(
         *keys, F.col("point").cast("int").alias("point"), "x0", "fitted"
     )
 

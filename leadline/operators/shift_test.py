@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from leadline.functions.stats import t_test_p
 from leadline.operators.correlation import average_rank, stack_lags, with_overall_group
 from leadline.operators.panel import DEFAULT_LAGS, lag_name
+from leadline.operators.partitioning import spread_by_key
 
 _COUNT_FIELDS = [
     T.StructField("n", T.LongType()),
@@ -108,6 +109,7 @@ def circular_shift_spearman(panel: DataFrame, lags: Sequence[int] = DEFAULT_LAGS
     long = stack_lags(panel, ["pair_id", *groups, "period"], lags, lag_name)
     if by_regime:
         long = with_overall_group(long)
+    long = spread_by_key(long, keys)
     ranked = long.where(F.col("complete")).select(
         F.col("pair_id").cast("bigint").alias("pair_id"), *groups, F.col("lag").cast("int").alias("lag"),
         "period", average_rank("xv", keys).alias("rx"), average_rank("yv", keys).alias("ry"),
