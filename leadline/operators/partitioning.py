@@ -22,7 +22,10 @@ from pyspark.sql import DataFrame
 def fan_out_partitions(df: DataFrame) -> int:
     """The session's shuffle partition count, at least the default parallelism."""
     spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    except ValueError:
+        configured = 1
     try:
         slots = spark.sparkContext.defaultParallelism
     except Exception:

@@ -232,6 +232,34 @@ def test_loess_trend(spark, data_dir):
     assert_same_rows(got, exp, rel=1e-6, abs_=1e-6)
 
 
+def test_loess_fit_on_odd_keys(spark):
+    """Made-up keys: one point, all x equal, heavy ties, a far outlier, a plain line."""
+    from leadline.operators import distributions
+
+    rng = np.random.default_rng(7)
+    keys = {
+        1: [(5.0, 1.0)],
+        2: [(2.0, 1.0), (2.0, 3.0), (2.0, 5.0)],
+        3: [(float(v), float(i)) for i, v in enumerate([1, 1, 1, 2, 2, 3, 3, 3, 3, 8, 8, 9])],
+        4: [(float(x), float(rng.normal())) for x in [*range(20), 500]],
+        5: [(float(x), 2.0 * x + 1.0) for x in range(7)],
+    }
+    rows = [(k, x, y) for k, pts in keys.items() for x, y in pts]
+    got = distributions.loess_fit(
+        spark.createDataFrame(rows, "k long, x double, y double"), ["k"]
+    ).toPandas()
+    expect = []
+    for k, pts in keys.items():
+        x = np.array([p[0] for p in pts])
+        y = np.array([p[1] for p in pts])
+        lo, hi = x.min(), x.max()
+        for p in range(1, 81):
+            x0 = lo + (hi - lo) * (p - 1) / 79
+            expect.append((k, p, x0, loess_point(x, y, x0)))
+    exp = pd.DataFrame(expect, columns=["k", "point", "x0", "fitted"])
+    assert_same_rows(got, exp, rel=1e-6, abs_=1e-6)
+
+
 def test_histogram_bins(spark, data_dir):
     clean = duck(data_dir, CLEAN_MONTHLY_VALUES)
     expect = []

@@ -160,6 +160,28 @@ def test_loess_reproduces_a_quadratic(spark):
         assert r["fitted"] == pytest.approx(r["x0"] ** 2, rel=1e-6, abs=1e-6)
 
 
+def test_spread_keeps_one_exchange_for_rank_tests(spark):
+    from leadline.operators.partitioning import fan_out_partitions, spread_by_key
+
+    # Made-up long rows: two keys, ten complete rows each.
+    long = spark.createDataFrame(
+        [(k, float(i), float((i * 7) % 10), True) for k in (1, 2) for i in range(10)],
+        "pair_id long, xv double, yv double, complete boolean",
+    )
+    assert spread_by_key(long, ["pair_id"]).rdd.getNumPartitions() == fan_out_partitions(long)
+    stats = correlation.rank_stats(long, ["pair_id"])
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    got = {r["pair_id"]: (r["n"], r["rho"]) for r in stats.collect()}
+    xs = list(range(10))
+    ys = [(i * 7) % 10 for i in xs]
+    mx, my = sum(xs) / 10, sum(ys) / 10
+    r = sum((a - mx) * (b - my) for a, b in zip(xs, ys)) / math.sqrt(
+        sum((a - mx) ** 2 for a in xs) * sum((b - my) ** 2 for b in ys)
+    )
+    assert got[1][0] == 10 and got[1][1] == pytest.approx(r)
+
+
 def test_regime_ranges_are_inclusive_with_default(spark):
     cal = spark.createDataFrame(
         [("s", 1, "2030M03", "2030M05", "shock", "calm")], SCHEMAS["regime_calendar"]
