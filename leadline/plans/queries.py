@@ -10,10 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.operators import cleaning, correlation, distributions, panel, quality, regimes, reports, shift_test
+from leadline.operators import (
+    cleaning,
+    correlation,
+    distributions,
+    multiple_testing,
+    panel,
+    quality,
+    regimes,
+    reports,
+    shift_test,
+)
 from leadline.sources import deliveries as dlv
 from leadline.sources import landed
 from leadline.sources.tables import Tables
+from leadline.store import checkpoint_root
 
 SHOCKS = "shocks"
 CYCLES = "cycles"
@@ -189,6 +200,20 @@ def spearman_by_regime_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_regime(spark, data_dir, SHOCKS, calendar_lags=False)
 
 
+def spearman_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main result with Benjamini-Hochberg adjusted p-values.
+
+    One family per regime and lag: all pairs tested in that regime at that lag.
+    The adjustment reads the tests several times (values, bucket edges, bucket
+    counts and minima, the final join), so the tests are checkpointed once to
+    the session's shared checkpoint folder and the rank windows run only once.
+    """
+    checkpoint_root(spark)
+    tests = spearman_by_regime_lag(spark, data_dir).checkpoint()
+    adjusted = multiple_testing.bh_adjust(tests, ["regime", "lag"])
+    return adjusted.select("pair_id", "regime", "lag", "n", "rho", "p", "p_bh")
+
+
 def spearman_by_regime_calendar_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_regime(spark, data_dir, SHOCKS, calendar_lags=True)
 

@@ -260,6 +260,59 @@ def test_loess_fit_on_odd_keys(spark):
     assert_same_rows(got, exp, rel=1e-6, abs_=1e-6)
 
 
+def bh_numpy(p: np.ndarray) -> np.ndarray:
+    """R's p.adjust(p, "BH") on the non-missing values of p."""
+    m = len(p)
+    order = np.argsort(-p, kind="stable")
+    ranks = m - np.arange(m)
+    adj = np.minimum.accumulate(np.minimum(1.0, m * p[order] / ranks))
+    out = np.empty(m)
+    out[order] = adj
+    return out
+
+
+def bh_expected(df: pd.DataFrame, family: list[str]) -> pd.Series:
+    out = pd.Series(np.nan, index=df.index)
+    for _, g in df[df["p"].notna()].groupby(family):
+        out.loc[g.index] = bh_numpy(g["p"].to_numpy(dtype=float))
+    return out
+
+
+@pytest.mark.parametrize("buckets", [2, 3, 16])
+def test_bh_adjust_on_odd_rows(spark, buckets):
+    """Made-up p-values: ties across buckets, NULLs, 0 and 1, a one-test family, an all-NULL family."""
+    from leadline.operators import multiple_testing
+
+    rng = np.random.default_rng(11)
+    rows = []
+    tid = 0
+    for fam in ("a", "b", "c", "d"):
+        if fam == "a":
+            ps = [0.01, 0.01, 0.01, 0.04, 0.04, 0.2, None, 0.0, 1.0, 0.5, 0.03, 0.03]
+        elif fam == "b":
+            ps = [float(v) for v in rng.uniform(0, 0.2, 60).round(3)]
+        elif fam == "c":
+            ps = [0.3]
+        else:
+            ps = [None, None]
+        for v in ps:
+            tid += 1
+            rows.append((tid, fam, v))
+    df = spark.createDataFrame(rows, "test_id long, fam string, p double")
+    got = multiple_testing.bh_adjust(df, ["fam"], buckets=buckets).select("test_id", "fam", "p", "p_bh").toPandas()
+    pdf = pd.DataFrame(rows, columns=["test_id", "fam", "p"])
+    pdf["p_bh"] = bh_expected(pdf, ["fam"])
+    assert_same_rows(got, pdf, rel=1e-12, abs_=1e-12)
+
+
+def test_spearman_fdr(spark, data_dir):
+    got = queries.spearman_fdr(spark, data_dir).toPandas()
+    tests = queries.spearman_by_regime_lag(spark, data_dir).toPandas()
+    tests["p_bh"] = bh_expected(tests, ["regime", "lag"])
+    assert len(got) == len(tests)
+    assert_same_rows(got, tests[list(got.columns)], rel=1e-9, abs_=1e-12)
+
+
 def test_histogram_bins(spark, data_dir):
     clean = duck(data_dir, CLEAN_MONTHLY_VALUES)
     expect = []
