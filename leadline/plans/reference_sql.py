@@ -276,6 +276,16 @@ def _by_regime_sql(regime_set: str) -> str:
 SPEARMAN_BY_REGIME_LAG = _by_regime_sql("shocks")
 SPEARMAN_BY_CYCLE_LAG = _by_regime_sql("cycles")
 
+BH_ADJUSTED_REGIME_TESTS = f"""WITH tests AS ({SPEARMAN_BY_REGIME_LAG}),
+vals AS (SELECT regime, lag, p, count(*) AS c FROM tests WHERE p IS NOT NULL GROUP BY regime, lag, p),
+ranked AS (SELECT regime, lag, p, sum(c) OVER (PARTITION BY regime, lag ORDER BY p) AS r,
+                  sum(c) OVER (PARTITION BY regime, lag) AS m FROM vals),
+adjusted AS (SELECT regime, lag, p,
+                    least(1.0, min(m * p / r) OVER (PARTITION BY regime, lag ORDER BY p DESC)) AS p_bh
+             FROM ranked)
+SELECT t.pair_id, t.regime, t.lag, t.n, t.rho, t.p, a.p_bh
+FROM tests t LEFT JOIN adjusted a ON a.regime = t.regime AND a.lag = t.lag AND a.p = t.p"""
+
 OBS_DATE_QUARANTINE = """
 SELECT delivery_id, series_id, obs_date, value, fetched_at FROM obs_deliveries
 WHERE NOT (regexp_full_match(obs_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -362,6 +372,7 @@ REFERENCE_SQL: dict[str, str] = {
     "regime_sizes": REGIME_SIZES,
     "spearman_test": SPEARMAN_TEST,
     "spearman_by_regime_lag": SPEARMAN_BY_REGIME_LAG,
+    "spearman_fdr": BH_ADJUSTED_REGIME_TESTS,
     "regime_tests_by_cycle": SPEARMAN_BY_CYCLE_LAG,
     "obs_date_quarantine": OBS_DATE_QUARANTINE,
     "latest_observations": LATEST_OBSERVATIONS,
