@@ -149,9 +149,11 @@ def loess_fit(points: DataFrame, keys: Sequence[str], span: float = 0.75, grid:
     larger distance from x0 to the run's two ends.  Each key's x values are
     sorted once into an array (one key is one pair and sample, bounded by its
     months) and h is read from it per grid point without sorting distances.
-    The weighted sums then come from the grid joined with the points inside
-    the window, as one hash aggregate.  The points are spread on the keys
-    first, so the aggregates and the join all run on that one partitioning.
+    The weighted sums then come from the grid left-joined with the points
+    inside its window (a grid point without any keeps one row of NULLs and
+    gets a NULL fit), as one hash aggregate.  The points are spread on the
+    keys first, so the aggregates and the join all run on that one
+    partitioning, and no join back to the grid is needed.
     """
     pts = spread_by_key(points.select(*keys, "x", "y"), keys)
     ext = pts.groupBy(*keys).agg(
@@ -175,11 +177,15 @@ def loess_fit(points: DataFrame, keys: Sequence[str], span: float = 0.75, grid:
     with_h = grid_pts.select(
         *keys, "n", "point", "x0", F.when(qc >= 1, run_radius).alias("h")
     )
-    gkeys = [*keys, "point"]
-    u = (F.col("x") - F.col("x0")) / F.col("h")
+    g, p = with_h.alias("g"), pts.alias("p")
+    u = (F.col("p.x") - F.col("g.x0")) / F.col("g.h")
     au = F.abs(u)
-    inside = with_h.where(F.col("h") > 0).join(pts, list(keys)).where(au < 1)
-    weighted = inside.select(*gkeys, "y", u.alias("u"), F.pow(1 - F.pow(au, 3), 3).alias("w"))
+    in_window = [F.col(f"g.{k}") == F.col(f"p.{k}") for k in keys] + [F.col("g.h") > 0, au < 1]
+    gkeys = [*keys, "point", "x0"]
+    weighted = g.join(p, in_window, "left").select(
+        *[F.col(f"g.{k}").alias(k) for k in keys], "g.point", "g.x0", "p.y",
+        u.alias("u"), F.pow(1 - F.pow(au, 3), 3).alias("w"),
+    )
     sums = weighted.groupBy(*gkeys).agg(
         *[F.sum(F.col("w") * F.pow(F.col("u"), k)).alias(f"s{k}") for k in range(5)],
         *[F.sum(F.col("w") * F.col("y") * F.pow(F.col("u"), k)).alias(f"t{k}") for k in range(3)],
@@ -189,11 +195,9 @@ def loess_fit(points: DataFrame, keys: Sequence[str], span: float = 0.75, grid:
     det = s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2)
     num = t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - s3 * t2) + s2 * (t1 * s3 - s2 * t2)
     singular = F.abs(det) <= F.lit(1e-10) * F.pow(s0, 3)
-    fitted = sums.select(
-        *gkeys, F.when(~singular & (s0 > 0), num / det).alias("fitted")
-    )
-    return with_h.where(F.col("n") >= 1).join(fitted, gkeys, "left").select(
-        *keys, F.col("point").cast("int").alias("point"), "x0", "fitted"
+    return sums.select(
+        *keys, F.col("point").cast("int").alias("point"), "x0",
+        F.when(~singular & (s0 > 0), num / det).alias("fitted"),
     )
 
 
