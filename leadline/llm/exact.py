@@ -21,7 +21,7 @@ from leadline.llm.texts import lower_ascii
 
 def _slot(key: Column, depth: int) -> Column:
     """The first ``depth`` bits of a 64-bit key."""
-    return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned(F.shiftrightunsigned(key, 63 - depth), 1)
 
 
 def directory(entries: DataFrame, bucket_entries: int) -> tuple[int, DataFrame]:
@@ -49,7 +49,7 @@ def directory(entries: DataFrame, bucket_entries: int) -> tuple[int, DataFrame]:
         "slot", F.concat_ws("-", "bucket.local_depth", "bucket.prefix").alias("bucket"), "bucket.local_depth")
 
 
-def build_index(docs: DataFrame, bucket_entries: int = 1_000_000) -> DataFrame:
+def build_index(docs: DataFrame, bucket_entries: int = 200_000) -> DataFrame:
     """Index of the distinct texts of ``docs``, written by bucket to the shared folder and read back.
 
     One row per text: bucket, key, chain (its place among entries of that key),
@@ -70,7 +70,7 @@ def build_index(docs: DataFrame, bucket_entries: int = 1_000_000) -> DataFrame:
     return docs.sparkSession.read.schema(owned.schema).parquet(path)
 
 
-def exact_duplicates(docs: DataFrame, bucket_entries: int = 1_000_000) -> DataFrame:
+def exact_duplicates(docs: DataFrame, bucket_entries: int = 200_000) -> DataFrame:
     """For every document, which of the documents with its text stays.
 
     ``docs`` needs doc_id and text; other columns are ignored.  Texts are equal

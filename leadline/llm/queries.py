@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.llm import exact, quality, simhash
+from leadline.llm import exact, id_files, mixing, packing, quality, simhash, warc
+from leadline.llm.shared import stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +31,42 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_documents(_table(spark, data_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "distance")
+
+
+def token_id_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids to byte-plane files, read them back and sum each document up."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = id_files.write_corpus(_table(spark, data_dir, "documents"), path, end_id=1)
+    return id_files.read_corpus(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack every document into training sequences of 2,048 tokens; one row per piece."""
+    return pack(_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of each piece of ``docs`` in its training sequence, with a checksum of its ids."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack_documents(docs, path, end_id=0, length=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC files, then read all records back through their index."""
+    index = warc.write_archives(_table(spark, data_dir, "pages"))
+    return warc.read_records(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+#: Target shares of the tokens of toxic, poor and good documents.
+DOMAIN_SHARES = [0.01, 0.04, 0.95]
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to take each document so that toxic, poor and good texts reach their target shares."""
+    labels = mixing.label_domains(_table(spark, data_dir, "labels"))
+    rows = stored(mixing.domain_posteriors(_table(spark, data_dir, "documents"), labels, len(DOMAIN_SHARES)),
+                  "posteriors")
+    return mixing.document_rates(rows, DOMAIN_SHARES).drop("text_hash")
