@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.llm import exact, id_files, mixing, packing, quality, simhash, warc
+from leadline.llm import exact, id_files, licenses, lines, mixing, packing, passages, quality, simhash, warc
 from leadline.llm.shared import stored
 
 
@@ -70,3 +70,19 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stored(mixing.domain_posteriors(_table(spark, data_dir, "documents"), labels, len(DOMAIN_SHARES)),
                   "posteriors")
     return mixing.document_rates(rows, DOMAIN_SHARES).drop("text_hash")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 or more words that stands in more than one document."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"), length=50).drop("text_hash")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with its class of lines at most two edits apart, and whether it is the class's first."""
+    return lines.line_classes(_table(spark, data_dir, "documents"), edits=2)
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases of every document, with the labels that the signature rules add."""
+    found = licenses.scan_licenses(_table(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
