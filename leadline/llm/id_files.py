@@ -27,7 +27,7 @@ from leadline.llm.tokens import WordEncoder
 MAGIC = b"IDPLANE1"
 #: Ids in a block, and documents tokenised at a time.
 BLOCK = 1 << 18
-BATCH = 4000
+BATCH = 8000
 
 
 class IdWriter:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from leadline.llm.tokens import WordEncoder
 
 #: Documents tokenised and sent on at a time.
-BATCH = 4000
+BATCH = 8000
 
 
 class BestFit:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
@@ -11,7 +12,9 @@ import pyarrow.compute as pc
 #: Where a space does not part words for a tokenizer that joins it to the next word.
 _ODD_SPACE = re.compile(r"\s | \s| $")
 #: Words encoded at a time; their encodings hold far more than the ids.
-_AT_ONCE = 20_000
+_AT_ONCE = 1_000
+#: Stands between words that are encoded together.
+_BAR = "|"
 
 
 class WordEncoder:
@@ -25,17 +28,31 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        # Spark runs a task per core; threads of the library's own would only get in their way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.joins_space = self._encode([" a"])[0] != self._encode(["a"])[0]
+        self.joins_space = self._encode(" a")[0] != self._encode("a")[0]
+        self.bar = self._encode("a " + _BAR)[-1]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        found = []
-        for i in range(0, len(texts), _AT_ONCE):
-            part = self.tokenizer.encode_batch_fast(texts[i:i + _AT_ONCE], add_special_tokens=False)
-            found += [np.array(x.ids, np.uint32) for x in part]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _words(self, words: list[str], lead: str) -> list[np.ndarray]:
+        """The ids of each of ``words`` after ``lead``, encoded many at a time."""
+        plain = [i for i, w in enumerate(words) if w and _BAR not in w]
+        found: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(words)
+        for at in range(0, len(plain), _AT_ONCE):
+            some = plain[at:at + _AT_ONCE]
+            ids = self._encode(lead + f" {_BAR} ".join([words[i] for i in some]))
+            ends = np.append(np.flatnonzero(ids == self.bar), len(ids)).tolist()
+            start = 0
+            for i, end in zip(some, ends, strict=True):
+                found[i], start = ids[start:end], end + 1
+        for i in set(range(len(words))).difference(plain):
+            found[i] = self._encode(lead + words[i])
         return found
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
@@ -49,18 +66,17 @@ class WordEncoder:
         ends = pieces.offsets.to_numpy()
         coded = pieces.flatten().dictionary_encode()
         words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        ids = self._words(words, " " if self.joins_space else "")
         if self.joins_space:
-            first = np.zeros(len(codes), bool)
-            first[ends[:-1]] = True
+            first = ends[:-1]
             opening, at = np.unique(codes[first], return_inverse=True)
             codes = codes.copy()
             codes[first] = len(words) + at
-            words = [" " + w for w in words] + [words[i] for i in opening]
-        ids = self._encode(words)
+            ids += [self._encode(words[i]) for i in opening]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         table = np.concatenate([*ids, np.zeros(0, np.uint32)])
         starts = np.cumsum(lengths) - lengths
-        return [self._encode([whole[i]])[0] if i in whole else _gather(table, starts, lengths, codes[a:b])
+        return [self._encode(whole[i]) if i in whole else _gather(table, starts, lengths, codes[a:b])
                 for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True))]
 
 
