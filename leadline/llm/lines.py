@@ -88,7 +88,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a visible character, without outer white space."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn(
-        "line", F.regexp_replace("line", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))
+        "line", F.btrim("line", F.lit(" \t\n\x0b\x0c\r")))
     return lines.where("line != ''").withColumn("line_hash", F.xxhash64("line"))
 
 
