@@ -63,8 +63,9 @@ def document_rates(rows: DataFrame, targets: list[float], most: float | None = N
 
     ``rows`` has tokens and posterior and is read once a step; ``targets`` are
     each domain's share of the tokens taken.  Without ``most`` as many tokens
-    are taken as there are; with it no rate exceeds it, and the total is the
-    largest that leaves every domain enough.  Rates start at one, never fall
+    are taken as there are.  With it no rate exceeds ``most``: the domain with
+    the largest target is taken that often and the others in proportion to it,
+    or whole where they have less than that.  Rates start at one, never fall
     below zero, and move with each step by what the document's domains lack or
     have too much, until no domain is off by more than ``tolerance`` of all
     tokens.  A domain's gap counts against the tokens that can still move, so
@@ -87,8 +88,10 @@ def document_rates(rows: DataFrame, targets: list[float], most: float | None = N
             break
         held, movable = ([(x or 0.0) / total for x in part] for part in (sums[:n], sums[n:]))
         if not goal:
-            reach = 1.0 if most is None else min(most * h * sum(targets) / t for h, t in zip(held, targets, strict=True) if t)
-            goal = [t * min(1.0, reach) / sum(targets) for t in targets]
+            goal = [t / sum(targets) for t in targets]
+            if most is not None:
+                main = max(range(n), key=targets.__getitem__)
+                goal = [min(most * h, most * held[main] * t / targets[main]) for h, t in zip(held, targets, strict=True)]
         gap = [g - h for g, h in zip(goal, held, strict=True)]
         if max(map(abs, gap)) < tolerance or (before and math.dist(gap, before) < tolerance / 100):
             break
