@@ -276,10 +276,11 @@ def lead_lag_scan(rows: DataFrame, lags: Sequence[int] = SCAN_LAGS) -> DataFrame
 
 
 def _strongest() -> Column:
+    """The lag with the largest |rho|; values equal but for rounding errors tie, and the smaller lag wins."""
     return F.max(
         F.when(
             F.col("rho").isNotNull(),
-            F.struct(F.abs("rho").alias("a"), (-F.col("lag")).alias("neg_lag"), "rho", "n", "lag"),
+            F.struct(F.round(F.abs("rho"), 10).alias("a"), (-F.col("lag")).alias("neg_lag"), "rho", "n", "lag"),
         )
     ).alias("b")
 

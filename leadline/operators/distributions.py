@@ -140,9 +140,10 @@ def loess_fit(points: DataFrame, keys: Sequence[str], span: float = 0.75, grid:
 
     ``points`` has keys and columns x, y (complete pairs).  For every key, 80
     points x0 from min(x) to max(x); h is the floor(span*n)-th smallest
-    |x - x0|; the weighted least-squares quadratic in u = (x-x0)/h is solved in
-    closed form and its value at x0 returned.  NULL when h = 0, floor(span*n)
-    = 0 or the system is singular.
+    |x - x0|; the weighted least-squares quadratic, in x scaled to the window's own
+    points for the sake of precision, is solved in closed form and its value at
+    x0 returned.  NULL when h = 0, floor(span*n)
+    = 0 or the window holds fewer than three different x values.
 
     The q = floor(span*n) nearest points of x0 on a line are a run of q
     consecutive sorted x values, so h is the smallest, over all runs, of the
@@ -174,30 +175,40 @@ def loess_fit(points: DataFrame, keys: Sequence[str], span: float = 0.75, grid:
             acc, F.greatest(x0c - F.element_at(xs, i), F.element_at(xs, i + qc - 1) - x0c)
         ),
     )
+    inside = F.array_distinct(F.filter("xs", lambda x: F.abs((x - F.col("x0")) / F.col("h")) < 1))
     with_h = grid_pts.select(
-        *keys, "n", "point", "x0", F.when(qc >= 1, run_radius).alias("h")
+        *keys, "n", "point", "x0", "xs", F.when(qc >= 1, run_radius).alias("h")
+    ).select(*keys, "point", "x0", "h", F.when(F.col("h") > 0, inside).alias("inside")).select(
+        *keys, "point", "x0", "h", (F.size("inside") >= 3).alias("solvable"),
+        ((F.array_min("inside") + F.array_max("inside")) / 2).alias("mid"),
+        ((F.array_max("inside") - F.array_min("inside")) / 2).alias("half"),
     )
     g, p = with_h.alias("g"), pts.alias("p")
     u = (F.col("p.x") - F.col("g.x0")) / F.col("g.h")
     au = F.abs(u)
     in_window = [F.col(f"g.{k}") == F.col(f"p.{k}") for k in keys] + [F.col("g.h") > 0, au < 1]
-    gkeys = [*keys, "point", "x0"]
+    gkeys = [*keys, "point", "x0", "solvable", "mid", "half"]
     weighted = g.join(p, in_window, "left").select(
-        *[F.col(f"g.{k}").alias(k) for k in keys], "g.point", "g.x0", "p.y",
-        u.alias("u"), F.pow(1 - F.pow(au, 3), 3).alias("w"),
+        *[F.col(f"g.{k}").alias(k) for k in keys], "g.point", "g.x0", "g.solvable", "g.mid", "g.half", "p.y",
+        F.try_divide(F.col("p.x") - F.col("g.mid"), F.col("g.half")).alias("v"), F.pow(1 - F.pow(au, 3), 3).alias("w"),
     )
     sums = weighted.groupBy(*gkeys).agg(
-        *[F.sum(F.col("w") * F.pow(F.col("u"), k)).alias(f"s{k}") for k in range(5)],
-        *[F.sum(F.col("w") * F.col("y") * F.pow(F.col("u"), k)).alias(f"t{k}") for k in range(3)],
+        *[F.sum(F.col("w") * F.pow(F.col("v"), k)).alias(f"s{k}") for k in range(5)],
+        *[F.sum(F.col("w") * F.col("y") * F.pow(F.col("v"), k)).alias(f"t{k}") for k in range(3)],
     )
     s0, s1, s2, s3, s4 = (F.col(f"s{k}") for k in range(5))
     t0, t1, t2 = (F.col(f"t{k}") for k in range(3))
-    det = s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2)
-    num = t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - s3 * t2) + s2 * (t1 * s3 - s2 * t2)
-    singular = F.abs(det) <= F.lit(1e-10) * F.pow(s0, 3)
+    rows = [
+        (s2 * s4 - s3 * s3, s2 * s3 - s1 * s4, s1 * s3 - s2 * s2),
+        (s2 * s3 - s1 * s4, s0 * s4 - s2 * s2, s1 * s2 - s0 * s3),
+        (s1 * s3 - s2 * s2, s1 * s2 - s0 * s3, s0 * s2 - s1 * s1),
+    ]
+    det = s0 * rows[0][0] + s1 * rows[0][1] + s2 * rows[0][2]
+    c0, c1, c2 = (a * t0 + b * t1 + c * t2 for a, b, c in rows)
+    at = F.try_divide(F.col("x0") - F.col("mid"), F.col("half"))
     return sums.select(
         *keys, F.col("point").cast("int").alias("point"), "x0",
-        F.when(~singular & (s0 > 0), num / det).alias("fitted"),
+        F.when(F.col("solvable"), F.try_divide(c0 + at * (c1 + at * c2), det)).alias("fitted"),
     )
 
 

@@ -4,98 +4,71 @@ A month gets the label of the matching range with the smallest priority number
 (bounds inclusive, compared as text, which orders zero-padded period codes in
 time), else the set's default label.
 
-The calendar is a rule table, not data that grows with the inputs.  When it is
-small (checked against ``MAX_INLINE_RANGES``) the ranges become one
-``CASE WHEN`` expression evaluated inside whole-stage codegen with no join.
-A larger calendar is expanded to a (period -> label) map and joined instead.
+Spark resolves the ranges to one label per month.  That list, which is as long
+as the calendar's span however many ranges it has, becomes runs of months with
+one label, evaluated as a single ``CASE WHEN`` without a join.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadline.functions.periods import index_to_period, period_index
 
-MAX_INLINE_RANGES = 2000
-
 
 @dataclass(frozen=True)
 class RegimeSet:
-    """An ordered regime set: ranges in priority order and the default label.
-
-    A set within ``MAX_INLINE_RANGES`` carries its ranges and labels rows with
-    one CASE WHEN.  A larger one carries ``month_map`` (period -> label, from
-    :func:`regime_period_map`) instead, and :meth:`label` joins it.
-    """
+    """Month ranges that do not overlap, the default label, and all range labels by first priority."""
 
     name: str
     ranges: tuple[tuple[str, str, str], ...]  # (start_period, end_period, label)
     default_label: str
     range_labels: tuple[str, ...] = ()
-    month_map: DataFrame | None = field(default=None, compare=False, hash=False)
-
-    @property
-    def inline(self) -> bool:
-        return self.month_map is None
 
     @property
     def labels(self) -> list[str]:
         """Default label first, then range labels by first priority, without repeats."""
-        out = [self.default_label]
-        for label in self.range_labels or [r[2] for r in self.ranges]:
-            if label not in out:
-                out.append(label)
-        return out
+        return list(dict.fromkeys([self.default_label, *self.range_labels]))
 
     def column(self, period: Column | str = "period") -> Column:
-        """The label as one expression; only for inline sets."""
-        if not self.inline:
-            raise ValueError(f"regime set {self.name!r} is too large to inline; use label()")
+        """The label of a row's period."""
         p = F.col(period) if isinstance(period, str) else period
-        expr = None
+        expr = F.when(F.lit(False), F.lit(self.default_label))
         for start, end, label in self.ranges:
-            cond = (p >= F.lit(start)) & (p <= F.lit(end))
-            expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-        if expr is None:
-            return F.lit(self.default_label)
+            expr = expr.when((p >= F.lit(start)) & (p <= F.lit(end)), F.lit(label))
         return expr.otherwise(F.lit(self.default_label))
 
     def label(self, df: DataFrame, period: str = "period", out: str = "regime") -> DataFrame:
         """``df`` with column ``out``: the regime of each row's period."""
-        if self.inline:
-            return df.withColumn(out, self.column(period))
-        mapping = self.month_map.select(F.col("period").alias("_rp"), F.col("regime").alias("_rl"))
-        return (
-            df.join(mapping, df[period] == mapping["_rp"], "left")
-            .withColumn(out, F.coalesce(F.col("_rl"), F.lit(self.default_label)))
-            .drop("_rp", "_rl")
-        )
+        return df.withColumn(out, self.column(period))
 
 
 def load_regime_set(calendar: DataFrame, name: str) -> RegimeSet:
-    """Read one regime set from the calendar, inlining it only after checking that it is small.
+    """Read one regime set from the calendar.
 
-    Above ``MAX_INLINE_RANGES`` ranges nothing but the set's distinct labels
-    (a handful of names) and its default reach the driver; the months are
-    labelled through the joined month map.
+    Where ranges of one priority overlap, the one that starts first wins, then
+    the one that ends first, then the first label.
     """
-    rows_df = calendar.where(F.col("regime_set") == name)
-    n = rows_df.count()
-    if n == 0:
+    rows = calendar.where(F.col("regime_set") == name)
+    order = F.struct("priority", "start_period", "end_period", "label")
+    first = rows.agg(F.min_by("default_label", order)).first()[0]
+    if first is None:
         raise ValueError(f"regime set {name!r} is not in the calendar")
-    if n > MAX_INLINE_RANGES:
-        firsts = rows_df.groupBy("label").agg(F.min("priority").alias("first")).orderBy("first", "label")
-        labels = tuple(r["label"] for r in firsts.collect())
-        default = rows_df.orderBy("priority", "start_period", "end_period", "label").first()["default_label"]
-        return RegimeSet(name, (), default, labels, regime_period_map(calendar, name))
-    rows = rows_df.select("priority", "start_period", "end_period", "label", "default_label").collect()
-    rows.sort(key=lambda r: (r["priority"], r["start_period"], r["end_period"], r["label"]))
-    default = rows[0]["default_label"]
-    ranges = tuple((r["start_period"], r["end_period"], r["label"]) for r in rows)
-    return RegimeSet(name, ranges, default)
+    labels = rows.groupBy("label").agg(F.min(order).alias("first")).orderBy("first").collect()
+    months = rows.select(
+        order.alias("order"), F.explode(F.sequence(period_index("start_period"), period_index("end_period"))).alias("idx"),
+    ).groupBy("idx").agg(F.min("order").alias("first")).select(
+        "idx", index_to_period("idx").alias("period"), "first.label").orderBy("idx").collect()
+    runs: list[list] = []
+    for month in months:
+        if runs and runs[-1][2] == month["label"] and runs[-1][3] == month["idx"] - 1:
+            runs[-1][1], runs[-1][3] = month["period"], month["idx"]
+        else:
+            runs.append([month["period"], month["period"], month["label"], month["idx"]])
+    return RegimeSet(name, tuple((a, b, label) for a, b, label, _ in runs), first, tuple(r["label"] for r in labels))
 
 
 def regime_sets(calendar: DataFrame) -> list[str]:
@@ -103,38 +76,6 @@ def regime_sets(calendar: DataFrame) -> list[str]:
     return sorted(names)
 
 
-def label_regimes(df: DataFrame, regimes: RegimeSet, period: str = "period", out: str = "regime") -> DataFrame:
-    return regimes.label(df, period, out)
-
-
-def regime_period_map(calendar: DataFrame, name: str) -> DataFrame:
-    """Expand a regime set to one row per covered month: (period, regime).
-
-    The join-based path for calendars too large to inline; each range becomes
-    its months, and the smallest priority wins per month.
-    """
-    ranges = calendar.where(F.col("regime_set") == name)
-    months = ranges.select(
-        "priority",
-        "label",
-        F.explode(
-            F.sequence(period_index("start_period"), period_index("end_period"))
-        ).alias("idx"),
-    )
-    return months.groupBy("idx").agg(
-        F.min_by("label", F.struct("priority", "label")).alias("regime")
-    ).select(index_to_period("idx").alias("period"), "regime")
-
-
-def label_regimes_by_join(
-    df: DataFrame, calendar: DataFrame, name: str, default_label: str,
-    period: str = "period", out: str = "regime",
-) -> DataFrame:
-    """Label rows through the joined month map, whatever the calendar's size."""
-    joined = RegimeSet(name, (), default_label, (), regime_period_map(calendar, name))
-    return joined.label(df, period, out)
-
-
 def regime_labels(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every series month crossed with each regime set, labelled by that set."""
     sets = [load_regime_set(calendar, name) for name in regime_sets(calendar)]
@@ -144,21 +85,5 @@ def regime_labels(clean: DataFrame, calendar: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("regime_set"),
             F.lit(None).cast("string").alias("regime"),
         )
-    inline = [s for s in sets if s.inline]
-    parts = []
-    if inline:
-        labelled = F.array(
-            *[F.struct(F.lit(s.name).alias("regime_set"), s.column("period").alias("regime")) for s in inline]
-        )
-        parts.append(clean.select("series_id", "period", F.inline(labelled)))
-    for s in sets:
-        if not s.inline:
-            parts.append(
-                s.label(clean.select("series_id", "period")).select(
-                    "series_id", "period", F.lit(s.name).alias("regime_set"), "regime"
-                )
-            )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    labelled = F.array(*[F.struct(F.lit(s.name).alias("regime_set"), s.column("period").alias("regime")) for s in sets])
+    return clean.select("series_id", "period", F.inline(labelled))

@@ -175,12 +175,14 @@ def incremental_panel_refresh(spark: SparkSession, data_dir: str, store: TableSt
         ).unionByName(
             pairs.join(touched.withColumnRenamed("series_id", "y_series_id"), "y_series_id", "left_semi")
         ).distinct()
-        fresh = panel.analysis_panel(clean, affected, rs)
         if st.exists("panel"):
+            new = pairs.join(st.read("panel").select("pair_id").distinct(), "pair_id", "left_anti")
+            affected = affected.unionByName(new).distinct()
+            fresh = panel.analysis_panel(clean, affected, rs)
             kept = st.read("panel").join(affected.select("pair_id"), "pair_id", "left_anti")
             new_panel = kept.unionByName(fresh)
         else:
-            new_panel = fresh
+            new_panel = panel.analysis_panel(clean, affected, rs)
         st.replace("panel", new_panel, sort_by=["pair_id", "period"])
 
     _apply_loads(spark, data_dir, store, steps, on_step=refresh)
@@ -253,7 +255,8 @@ def validate_monthly_data(spark: SparkSession, data_dir: str, store: TableStore
         reference = store.read("reference_results")
     else:
         log.warning("%d coverage checks failed; reference-value checks skipped", failed)
-        reference = quality.reference_value_check(typed, t.expectations).where(F.lit(False))
+        store.replace("reference_results", quality.reference_value_check(typed, t.expectations).where(F.lit(False)))
+        reference = store.read("reference_results")
     summary = quality.validation_summary(coverage, reference)
     store.replace("verdict", summary)
     return store.read("verdict")

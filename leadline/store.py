@@ -17,6 +17,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,8 +87,8 @@ class TableStore:
         """Committed versions of a table (empty if none)."""
         try:
             return self.spark.read.schema(_LOG_SCHEMA).json(self._log_path(name))
-        except Exception:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
+        except AnalysisException as error:
+            return self._none_yet(error, _LOG_SCHEMA)
 
     def current_version(self, name: str) -> str | None:
         row = self.versions(name).agg(F.max("version").alias("v")).first()
@@ -147,8 +148,14 @@ class TableStore:
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/rows")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        except AnalysisException as error:
+            return self._none_yet(error, schema)
+
+    def _none_yet(self, error: AnalysisException, schema: T.StructType) -> DataFrame:
+        """No rows where nothing was ever written; any other failed read is an error."""
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise error
+        return self.spark.createDataFrame([], schema)
 
 
 def run_scoped_store(spark: SparkSession, job: str) -> TableStore:

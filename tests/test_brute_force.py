@@ -82,25 +82,25 @@ def test_lead_lag_scan_and_best_lead(spark, data_dir):
         if g.empty:
             best.append((pid, None, None, None))
             continue
-        top = g.assign(a=g["rho"].abs()).sort_values(["a", "lag"], ascending=[False, True]).iloc[0]
+        top = g.assign(a=g["rho"].abs().round(10)).sort_values(["a", "lag"], ascending=[False, True]).iloc[0]
         best.append((pid, int(top["lag"]), float(top["rho"]), int(top["n"])))
     got_best = queries.best_lead(spark, data_dir).toPandas()
     exp_best = pd.DataFrame(best, columns=["pair_id", "best_lag", "rho", "n"])
-    # ties of |rho| are exact only up to rounding; compare lags where the top two differ clearly
     merged = got_best.merge(exp_best, on="pair_id", suffixes=("", "_e"))
     assert len(merged) == len(exp_best)
     for _, r in merged.iterrows():
         if r["rho_e"] is None or (isinstance(r["rho_e"], float) and math.isnan(r["rho_e"])):
             assert r["best_lag"] is None or math.isnan(r["best_lag"])
         else:
-            assert abs(abs(r["rho"]) - abs(r["rho_e"])) < 1e-9
+            assert r["best_lag"] == r["best_lag_e"]
+            assert abs(r["rho"] - r["rho_e"]) < 1e-9
 
 
 def _best(g: pd.DataFrame):
     g = g[g["rho"].notna()]
     if g.empty:
         return None
-    return g.assign(a=g["rho"].abs()).sort_values(["a", "lag"], ascending=[False, True]).iloc[0]
+    return g.assign(a=g["rho"].abs().round(10)).sort_values(["a", "lag"], ascending=[False, True]).iloc[0]
 
 
 def test_lead_stability_report(spark, data_dir):
@@ -208,12 +208,23 @@ def loess_point(x: np.ndarray, y: np.ndarray, x0: float, span: float = 0.75) ->
         return None
     u = (x - x0) / h
     w = np.where(np.abs(u) < 1, (1 - np.abs(u) ** 3) ** 3, 0.0)
+    if len(np.unique(x[w > 0])) < 3:
+        return None
+    root = np.sqrt(w)
+    a = np.vstack([np.ones_like(u), u, u * u]).T * root[:, None]
+    return float(np.linalg.lstsq(a, root * y, rcond=1e-15)[0][0])
+
+
+def nearly_flat(x: np.ndarray, x0: float, span: float = 0.75) -> bool:
+    """Whether a fit hangs on points with hardly any weight, so that sums of doubles keep few digits."""
+    h = np.sort(np.abs(x - x0))[max(int(math.floor(span * len(x))), 1) - 1]
+    if h <= 0:
+        return False
+    u = (x - x0) / h
+    w = np.where(np.abs(u) < 1, (1 - np.abs(u) ** 3) ** 3, 0.0)
     a = np.vstack([np.ones_like(u), u, u * u]).T
     m = a.T @ (a * w[:, None])
-    if abs(np.linalg.det(m)) <= 1e-10 * m[0, 0] ** 3:
-        return None
-    coef = np.linalg.solve(m, a.T @ (w * y))
-    return float(coef[0])
+    return abs(np.linalg.det(m)) <= 1e-10 * m[0, 0] ** 3
 
 
 def test_loess_trend(spark, data_dir):
@@ -226,10 +237,13 @@ def test_loess_trend(spark, data_dir):
         lo, hi = x.min(), x.max()
         for p in range(1, 81):
             x0 = lo + (hi - lo) * (p - 1) / 79
-            expect.append((pid, name, p, x0, loess_point(x, y, x0)))
-    exp = pd.DataFrame(expect, columns=["pair_id", "panel", "point", "x0", "fitted"])
+            expect.append((pid, name, p, x0, loess_point(x, y, x0), nearly_flat(x, x0)))
+    exp = pd.DataFrame(expect, columns=["pair_id", "panel", "point", "x0", "fitted", "flat"])
     got = queries.loess_trend(spark, data_dir).toPandas()
-    assert_same_rows(got, exp, rel=1e-6, abs_=1e-6)
+    got = got.merge(exp[["pair_id", "panel", "point", "flat"]], on=["pair_id", "panel", "point"])
+    assert len(got) == len(exp)
+    assert_same_rows(got[~got["flat"]], exp[~exp["flat"]], rel=1e-6, abs_=1e-6)
+    assert_same_rows(got[got["flat"]], exp[exp["flat"]], rel=1e-4, abs_=1e-4)
 
 
 def test_loess_fit_on_odd_keys(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from leadline.functions import periods, stats
 from leadline.operators import cleaning, correlation, distributions, panel, quality, regimes
 from leadline.sources import deliveries, landed
 from leadline.sources.tables import SCHEMAS, Tables
+from leadline.store import TableStore
 
 PANEL_SCHEMA = T.StructType(
     [
@@ -328,19 +330,66 @@ def test_circular_shift_known_answers(spark):
     assert s["n"] == 20 and s["rho"] == -1.0 and s["shifts"] == 0 and s["p_shift"] is None
 
 
-def test_large_regime_sets_label_through_the_month_map(spark, sf0001, monkeypatch):
-    from leadline.plans import queries
-
-    inline_tests = queries.spearman_by_regime_lag(spark, sf0001).toPandas()
-    inline_labels = queries.regime_labels(spark, sf0001).toPandas()
-    monkeypatch.setattr(regimes, "MAX_INLINE_RANGES", 0)
-    shock = regimes.load_regime_set(Tables(spark, sf0001).regime_calendar, "shocks")
-    assert not shock.inline
-    joined_tests = queries.spearman_by_regime_lag(spark, sf0001).toPandas()
-    joined_labels = queries.regime_labels(spark, sf0001).toPandas()
-    key = ["pair_id", "regime", "lag"]
-    a, b = inline_tests.sort_values(key).reset_index(drop=True), joined_tests.sort_values(key).reset_index(drop=True)
-    assert a[key + ["n"]].equals(b[key + ["n"]])
-    assert ((a["rho"] - b["rho"]).abs().fillna(0) < 1e-12).all()
-    lk = ["series_id", "period", "regime_set"]
-    assert inline_labels.sort_values(lk).reset_index(drop=True).equals(joined_labels.sort_values(lk).reset_index(drop=True))
+def test_regime_ranges_in_any_number_resolve_by_priority(spark):
+    """2,500 made-up ranges that overlap and share priorities, against a plain search."""
+    rng = random.Random(8)
+    code = lambda m: f"{2000 + m // 12}M{m % 12 + 1:02d}"
+    rows = []
+    for _ in range(2500):
+        start = rng.randrange(200)
+        rows.append(("s", rng.randrange(5, 400), code(start), code(start + rng.randrange(3)), rng.choice("abc"), "calm"))
+    rs = regimes.load_regime_set(spark.createDataFrame(rows, SCHEMAS["regime_calendar"]), "s")
+    months = [code(m) for m in range(215)]
+    got = {r[0]: r[1] for r in spark.createDataFrame([(m,) for m in months], "period string").select(
+        "period", rs.column("period")).collect()}
+    for month in months:
+        hits = sorted(r[1:5] for r in rows if r[2] <= month <= r[3])
+        assert got[month] == (hits[0][3] if hits else "calm")
+
+
+def test_malformed_bodies_and_cells_are_set_aside(spark):
+    """Made-up responses: short cells, text after the end, an object for a list, a cut body."""
+    at = dt.datetime(2030, 1, 1)
+    cube = '{"data":[{"key":["A","2030M01"],"values":["1.5"]}%s]}'
+    bodies = [
+        ("cube_keyed", cube % ""), ("cube_keyed", cube % ',{"key":["A"],"values":["2"]}'),
+        ("cube_keyed", cube % ',{"key":["A","2030M02"],"values":[]}'), ("cube_keyed", cube % "" + "xyz"),
+        ("cube_keyed", (cube % "")[:-2]), ("obs_list", '{"date":"2030-01-01","value":1}'),
+        ("obs_list", '[{"date":"2030-01-01","value":1}]'), ("obs_list", '[{"date":"2030-01-01","value":1}]]'),
+    ]
+    names = [f.name for f in SCHEMAS["landed_responses"]]
+    rows = []
+    for i, (kind, body) in enumerate(bodies):
+        row = dict(response_id=i, source="s", request_path="p", fetched_at=at, http_status=200, body=body,
+                   contents_code="C", body_format=kind)
+        rows.append(tuple(row[n] for n in names))
+    table = spark.createDataFrame(rows, SCHEMAS["landed_responses"])
+    bad = {(r["response_id"], r["reason"]) for r in landed.cube_quarantine(table).collect()}
+    assert bad == {(1, "junk_value"), (2, "junk_value"), (3, "bad_json"), (4, "bad_json"), (5, "bad_json"), (7, "bad_json")}
+    assert [r["value"] for r in landed.ingest_cube(table, "cube_keyed").collect()] == [1.5]
+    assert [r["response_id"] for r in landed.observation_list_cells(table).collect()] == [6]
+
+
+def test_negative_zero_is_no_revision(spark):
+    at = lambda day: dt.datetime(2030, 1, day)
+    cells = spark.createDataFrame(
+        [("A", "2030M01", at(1), 1, 0.0, False), ("A", "2030M01", at(2), 2, -0.0, False),
+         ("B", "2030M01", at(1), 1, 0.0, False), ("B", "2030M01", at(2), 2, None, False)],
+        "series_code string, period string, fetched_at timestamp, response_id long, value double, is_junk boolean")
+    assert [(r["series_code"], r["n_changes"]) for r in landed.cube_revisions(cells).collect()] == [("B", 1)]
+
+
+def test_a_failed_read_is_no_empty_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert store.read_appended("log", SCHEMAS["series_pairs"]).isEmpty() and not store.exists("log")
+    (tmp_path / "store" / "log" / "rows").mkdir(parents=True)
+    (tmp_path / "store" / "log" / "rows" / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    with pytest.raises(Exception):
+        store.read_appended("log", SCHEMAS["series_pairs"]).collect()
+
+
+def test_equal_strengths_take_the_smaller_lag(spark):
+    scan = spark.createDataFrame(
+        [(1, 24, 10, 0.5000000000000001), (1, 1, 10, -0.5), (1, 3, 10, 0.2)], "pair_id long, lag int, n long, rho double")
+    assert correlation.best_lead(scan).first()["best_lag"] == 1
+
