@@ -35,6 +35,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.joins_space = self._encode(" a")[0] != self._encode("a")[0]
+        self.folds_case = self._encode("A")[0] == self._encode("a")[0]
         self.bar = self._encode("a " + _BAR)[-1]
 
     def _encode(self, text: str) -> np.ndarray:
@@ -62,6 +63,10 @@ class WordEncoder:
             return []
         whole = {i: text for i, text in enumerate(texts.to_pylist()) if _ODD_SPACE.search(text)} \
             if self.joins_space else {}
+        if not self.joins_space:  # all white space is alike, so lines part into words that recur
+            texts = pc.replace_substring(texts, "\n", " ")
+        if self.folds_case:
+            texts = pc.ascii_lower(texts)
         pieces = pc.split_pattern(texts, " ")
         ends = pieces.offsets.to_numpy()
         coded = pieces.flatten().dictionary_encode()
