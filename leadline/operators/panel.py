@@ -36,6 +36,27 @@ def add_row_lags(
     return df.select("*", *[F.lag(value, k).over(w).alias(f"{prefix}{k}") for k in lags])
 
 
+def wide_panel(clean: DataFrame, panels: DataFrame, measures: Sequence[str],
+               lags: Sequence[int] = DEFAULT_LAGS) -> DataFrame:
+    """Several series side by side: one row per panel and month of its first measure.
+
+    ``panels`` has a column of series ids for each of ``measures``; the result has
+    the values under those names and the ids with ``_id`` added.  The first measure's months
+    set the rows and its lags count them; they are taken once per series, before
+    series are joined to the panels they appear in.
+    """
+    lead, *others = measures
+    ids = panels.select(*(F.col(m).alias(f"{m}_id") for m in measures)).distinct()
+    lagged = add_row_lags(clean, "value", ["series_id"], lags=lags, prefix=f"{lead}_lag").withColumnsRenamed(
+        {"series_id": f"{lead}_id", "value": lead})
+    rows = ids.join(lagged, f"{lead}_id")
+    for m in others:
+        values = clean.select(F.col("series_id").alias(f"{m}_id"), "period", F.col("value").alias(m))
+        rows = rows.join(values, [f"{m}_id", "period"], "left")
+    return rows.select(*(f"{m}_id" for m in measures), "period", "date", *measures,
+                       *(f"{lead}_lag{k}" for k in lags))
+
+
 def add_calendar_lags(
     df: DataFrame, value: str, keys: Sequence[str], period: str = "period",
     lags: Sequence[int] = DEFAULT_LAGS, prefix: str = "lag",

@@ -87,6 +87,19 @@ def build_analysis_panel(spark: SparkSession, data_dir: str, store: TableStore |
     return stored
 
 
+def build_wide_panel(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the stored wide panel: each indicator with one of its price and one of its rate series."""
+    store = store or dataset_store(spark, data_dir, "wide_panel")
+    t = Tables(spark, data_dir)
+    linked = lambda relation, name: t.series_pairs.where(F.col("relation") == relation).select(
+        F.col("x_series_id").alias("indicator"), F.col("y_series_id").alias(name)).distinct()
+    panels = linked("indicator_to_prices", "prices").join(linked("indicator_to_rate", "rate"), "indicator")
+    wide = panel.wide_panel(cleaning.clean_monthly_values(t.monthly_values), panels, ["indicator", "prices", "rate"])
+    labelled = regimes.load_regime_set(t.regime_calendar, Q.SHOCKS).label(wide).withColumnRenamed("prices_id", "price_id")
+    store.replace("wide_panel", labelled, sort_by=["indicator_id", "price_id", "rate_id", "period"])
+    return store.read("wide_panel")
+
+
 def _merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert typed rows by (series_id, period): the latest load wins, as in cleaning."""
     both = current.select("series_id", "period", "value", "loaded_at").unionByName(

@@ -157,6 +157,23 @@ panel AS (
 
 ANALYSIS_PANEL = f"WITH {_CLEAN}, {_PANEL} SELECT * FROM panel"
 
+WIDE_PANEL = f"""WITH {_CLEAN},
+lagged AS (
+  SELECT *, lag(value, 3) OVER w AS lag3, lag(value, 6) OVER w AS lag6, lag(value, 12) OVER w AS lag12
+  FROM clean WINDOW w AS (PARTITION BY series_id ORDER BY period)
+),
+panels AS (
+  SELECT DISTINCT a.x_series_id AS indicator_id, a.y_series_id AS price_id, b.y_series_id AS rate_id
+  FROM series_pairs a JOIN series_pairs b ON a.x_series_id = b.x_series_id
+  WHERE a.relation = 'indicator_to_prices' AND b.relation = 'indicator_to_rate'
+)
+SELECT n.indicator_id, n.price_id, n.rate_id, i.period, i.date, i.value AS indicator, p.value AS prices,
+       r.value AS rate, i.lag3 AS indicator_lag3, i.lag6 AS indicator_lag6, i.lag12 AS indicator_lag12,
+       {_SHOCK_LABEL.format(set='shocks', period='i.period')} AS regime
+FROM panels n JOIN lagged i ON i.series_id = n.indicator_id
+LEFT JOIN clean p ON p.series_id = n.price_id AND p.period = i.period
+LEFT JOIN clean r ON r.series_id = n.rate_id AND r.period = i.period"""
+
 REGIME_LABELS = f"""WITH {_CLEAN}, sets AS (SELECT DISTINCT regime_set FROM regime_calendar)
 SELECT c.series_id, c.period, s.regime_set,
        coalesce((SELECT r.label FROM regime_calendar r WHERE r.regime_set = s.regime_set
@@ -362,6 +379,7 @@ REFERENCE_SQL: dict[str, str] = {
     "reference_value_check": REFERENCE_VALUE_CHECK,
     "duplicate_period_report": DUPLICATE_PERIOD_REPORT,
     "build_analysis_panel": ANALYSIS_PANEL,
+    "build_wide_panel": WIDE_PANEL,
     "incremental_panel_refresh": ANALYSIS_PANEL,
     "regime_labels": REGIME_LABELS,
     "align_measures_outer": ALIGN_MEASURES_OUTER,
