@@ -69,4 +69,6 @@ def bh_adjust(tests: DataFrame, family: Sequence[str], p: str = "p", out: str =
         *fam, F.col("_p").alias(p),
         F.least(F.lit(1.0), F.col("_own"), F.coalesce("_after", F.lit(float("inf")))).alias(out),
     )
-    return tests.join(adjusted, [*fam, p], "left")
+    known = tests.where(F.col(p).isNotNull()).join(adjusted, [*fam, p], "left")
+    unknown = tests.where(F.col(p).isNull()).withColumn(out, F.lit(None).cast("double"))  # would all meet under one key
+    return known.unionByName(unknown)
