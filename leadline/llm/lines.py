@@ -16,44 +16,64 @@ from leadline.llm.components import components
 from leadline.llm.texts import let
 
 
+#: Bytes of a character in UTF-32, where a substring is found without reading what lies before it.
+WIDE = 4
+
+
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of segment ``i`` (from 0) of a line of ``length`` characters."""
+    """Start (from 0) and size of segment ``i`` (from 0) of a line of ``length`` characters."""
     cut = lambda k: F.floor(length * k / (edits + 1)).cast("int")
-    return cut(i) + 1, cut(i + 1) - cut(i)
+    return cut(i), cut(i + 1) - cut(i)
 
 
-def _key(line: Column, length: Column, i: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length, F.lit(i), F.substring(line, start, size))
+def _key(wide: Column, length: Column, i: int, start: Column, size: Column) -> Column:
+    return F.xxhash64(length, F.lit(i), F.substring(wide, start * WIDE + 1, size * WIDE))
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """Index keys of a line: its segments."""
-    n = F.char_length(line)
-    return F.array(*(_key(line, n, i, *_segment(n, i, edits)) for i in range(edits + 1)))
+def segment_keys(wide: Column, length: Column, edits: int) -> Column:
+    """Index keys of a line of ``length`` characters in UTF-32: its segments."""
+    return F.array(*(_key(wide, length, i, *_segment(length, i, edits)) for i in range(edits + 1)))
 
 
-def probe_keys(line: Column, edits: int) -> Column:
+def probe_keys(wide: Column, length: Column, edits: int) -> Column:
     """Keys of the substrings that may equal a segment of a line at most ``edits`` shorter."""
     keys = []
     for less in range(edits + 1):
-        n = F.char_length(line) - less
+        n = length - less
         for i in range(edits + 1):
             start, size = _segment(n, i, edits)
             low, high = max(-i, less - (edits - i)), min(i, less + (edits - i))
-            keys += [_key(line, n, i, start + shift, size) for shift in range(low, high + 1)]
+            keys += [_key(wide, n, i, start + shift, size) for shift in range(low, high + 1)]
     return F.array(*keys)
 
 
+def _pair(a: Column, b: Column) -> Column:
+    return F.struct(a.alias("a"), b.alias("b"), F.least(F.char_length(a), F.char_length(b)).alias("shorter"))
+
+
+def _without_shared_start(pair: Column) -> Column:
+    """Both strings of a ``_pair`` from the first character in which they differ, found by halving steps."""
+    def cut(s: Column) -> Column:
+        steps = F.filter(F.array(*(F.lit(1 << k) for k in range(30, -1, -1))), lambda step: step <= s["shorter"])
+        same = lambda n, step: (n + step <= s["shorter"]) & (
+            F.substring(s["a"], n + 1, step) == F.substring(s["b"], n + 1, step))
+        shared = F.aggregate(steps, F.lit(0), lambda n, step: F.when(same(n, step), n + step).otherwise(n))
+        rest = lambda side, n: F.substring(s[side], n + 1, F.char_length(s[side]))
+        return let(shared, lambda n: F.struct(rest("a", n).alias("a"), rest("b", n).alias("b")))
+
+    return let(pair, cut)
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether the edit distance of two strings is at most ``edits``, by a banded bit-parallel automaton.
 
-    Mask e has a bit for each diagonal of the band on which the prefixes read so
-    far lie within e edits.  Each character of ``b`` moves all diagonals at once.
+    It reads what is left without the strings' shared start and end.  Mask e has
+    a bit for each diagonal of the band on which the prefixes read so far lie
+    within e edits.  Each character of ``b`` moves all diagonals at once, until
+    none is left.
     """
     width = 2 * edits + 1
     band = (1 << width) - 1
-    left, right = F.split(a, ""), F.split(b, "")
-    both = F.struct(left.alias("a"), right.alias("b"))
     shift = lambda x, by: (F.shiftleft(x, by) if by > 0 else F.shiftright(x, -by)).bitwiseAND(F.lit(band))
 
     def run(s: Column) -> Column:
@@ -74,15 +94,20 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
                     made.append(now)
                 return F.array(*made)
 
-            return let(equal, moved)
+            return F.when(F.get(masks, F.lit(edits)) == 0, masks).otherwise(let(equal, moved))
 
         masks = F.aggregate(F.sequence(F.lit(0), F.size(s["b"]) - 1), start, step)
         end = F.size(s["a"]) - F.size(s["b"]) + edits
         return let(masks, lambda m: F.bit_get(F.get(m, F.lit(edits)), end)) == 1
 
+    def compared(s: Column) -> Column:
+        either_empty = (F.char_length(s["a"]) == 0) | (F.char_length(s["b"]) == 0)
+        return either_empty | let(F.struct(F.split(s["a"], "").alias("a"), F.split(s["b"], "").alias("b")), run)
+
     near = F.abs(F.char_length(a) - F.char_length(b)) <= edits
-    short = (F.char_length(a) == 0) | (F.char_length(b) == 0)
-    return near & (short | let(both, run))
+    middle = let(_without_shared_start(_pair(a, b)),
+                 lambda s: _without_shared_start(_pair(F.reverse(s["a"]), F.reverse(s["b"]))))
+    return near & let(middle, compared)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -96,8 +121,11 @@ def near_lines(docs: DataFrame, edits: int, least_length: int) -> DataFrame:
     """Links a, b between the hashes of different lines within ``edits`` edits of each other."""
     lines = _lines(docs).where(F.char_length("line") >= least_length).groupBy("line_hash").agg(
         F.max("line").alias("line"))
-    index = lines.select(F.col("line_hash").alias("a"), F.explode(segment_keys(F.col("line"), edits)).alias("key"))
-    probes = lines.select(F.col("line_hash").alias("b"), F.explode(probe_keys(F.col("line"), edits)).alias("key"))
+    wide = lines.select("line_hash", F.encode("line", "UTF-32").alias("wide")).withColumn(
+        "length", (F.octet_length("wide") / WIDE).cast("int"))
+    line = F.col("wide"), F.col("length")
+    index = wide.select(F.col("line_hash").alias("a"), F.explode(segment_keys(*line, edits)).alias("key"))
+    probes = wide.select(F.col("line_hash").alias("b"), F.explode(probe_keys(*line, edits)).alias("key"))
     met = index.join(probes, "key").where("a != b").select("a", "b").distinct()
     one, other = (lines.select(F.col("line_hash").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
     return met.join(one, "a").join(other, "b").where(
