@@ -71,16 +71,18 @@ def with_overall_group(df: DataFrame, regime: str = "regime", overall: str = OVE
 
 def rank_stats(
     long: DataFrame, keys: Sequence[str], pearson: bool = False, spearman: bool = True,
-    ties: bool = False, s_stat: bool = False, extra_aggs: Sequence[Column] = (),
+    ties: bool = False, s_stat: bool = False, extra_aggs: Sequence[Column] = (), spread: bool = True,
 ) -> DataFrame:
     """Aggregate long rows per key: n, and Pearson r and/or Spearman rho.
 
     Ranks are computed among the complete rows of each key only (the
     ``complete`` flag is part of the window partition).  ``long`` is spread
     on ``keys`` first; both rank windows and the aggregate reuse that
-    partitioning.
+    partitioning.  Callers that copy rows many times spread them by some of the
+    keys before copying, so that no copies are shuffled, and pass ``spread=False``.
     """
-    long = spread_by_key(long, keys)
+    if spread:
+        long = spread_by_key(long, keys)
     part = [*keys, "complete"]
     cols = [F.col(c) for c in long.columns]
     extra = []
@@ -223,9 +225,9 @@ def spearman_by_regime(
     every lag; groups without rows have n = 0.
     """
     long = with_overall_group(
-        stack_lags(panel, ["pair_id", "regime"], lags, lag_name), overall=overall
+        stack_lags(spread_by_key(panel, ["pair_id"]), ["pair_id", "regime"], lags, lag_name), overall=overall
     )
-    stats = rank_stats(long, ["pair_id", "regime", "lag"])
+    stats = rank_stats(long, ["pair_id", "regime", "lag"], spread=False)
     grid = pairs.select(
         "pair_id",
         F.explode(F.array(*[F.lit(x) for x in [overall, *labels]])).alias("regime"),
@@ -262,6 +264,7 @@ SCAN_LAGS = tuple(range(0, 25))
 
 
 def _scan_long(rows: DataFrame, keys: Sequence[str], lags: Sequence[int]) -> DataFrame:
+    rows = spread_by_key(rows, ["pair_id"])
     lagged = add_row_lags(rows, "x", ["pair_id"], lags=[k for k in lags if k > 0], prefix="xl")
     return stack_lags(lagged, keys, lags, lambda k: "x" if k == 0 else f"xl{k}")
 
@@ -269,7 +272,7 @@ def _scan_long(rows: DataFrame, keys: Sequence[str], lags: Sequence[int]) -> Dat
 def lead_lag_scan(rows: DataFrame, lags: Sequence[int] = SCAN_LAGS) -> DataFrame:
     """Pearson r and Spearman rho of y with x lagged k rows, for every k."""
     long = _scan_long(rows, ["pair_id"], lags)
-    stats = rank_stats(long, ["pair_id", "lag"], pearson=True)
+    stats = rank_stats(long, ["pair_id", "lag"], pearson=True, spread=False)
     return stats.select(
         "pair_id", F.col("lag").cast("int").alias("lag"), F.col("n").cast("bigint").alias("n"), "r", "rho"
     )
@@ -301,7 +304,7 @@ def lead_scan_by_regime(rows_with_regime: DataFrame, lags: Sequence[int] = SCAN_
     still see x from before the regime began.
     """
     long = with_overall_group(_scan_long(rows_with_regime, ["pair_id", "regime"], lags), overall=overall)
-    return rank_stats(long, ["pair_id", "regime", "lag"])
+    return rank_stats(long, ["pair_id", "regime", "lag"], spread=False)
 
 
 def best_lead_by_regime(rows_with_regime: DataFrame, lags: Sequence[int] = SCAN_LAGS,
@@ -362,7 +365,7 @@ def rolling_spearman(panel: DataFrame, lag: int = 12, window: int = 60) -> DataF
     the window it ends, which still needs its period.
     """
     w = Window.partitionBy("pair_id").orderBy("period")
-    pos = panel.select(
+    pos = spread_by_key(panel, ["pair_id"]).select(
         "pair_id", "period", F.col(lag_name(lag)).alias("xv"), F.col("y").alias("yv"),
         F.row_number().over(w).alias("pos"),
         F.count(F.lit(1)).over(Window.partitionBy("pair_id")).alias("cnt"),
@@ -382,6 +385,6 @@ def rolling_spearman(panel: DataFrame, lag: int = 12, window: int = 60) -> DataF
         complete.alias("complete"),
     )
     stats = rank_stats(
-        long, ["pair_id", "end_pos"], extra_aggs=[F.max("end_period").alias("period")]
+        long, ["pair_id", "end_pos"], extra_aggs=[F.max("end_period").alias("period")], spread=False
     )
     return stats.select("pair_id", "period", F.col("n").cast("bigint").alias("n"), "rho")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from leadline.plans import queries as Q
 from leadline.sources import deliveries as dlv
 from leadline.sources import landed
 from leadline.sources.csv_export import read_csv_with_bom, write_csv_with_bom
+from leadline.sources.monthly_csv import read_monthly_csv
 from leadline.sources.tables import Tables
 from leadline.store import TableStore, run_scoped_store, store_root
 
@@ -72,6 +73,18 @@ def load_typed_tables(spark: SparkSession, data_dir: str, store: TableStore | No
     return typed
 
 
+def load_monthly_csv(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Reload the typed monthly table from a folder of CSV files; set aside what does not read."""
+    store = store or dataset_store(spark, folder, "monthly_csv")
+    rows, unread = read_monthly_csv(spark, folder)
+    store.replace("monthly_csv", cleaning.load_typed(rows))
+    store.replace("monthly_csv_unread_lines", unread)
+    store.replace("monthly_csv_invalid_periods", cleaning.invalid_period_rows(rows))
+    typed = store.read("monthly_csv")
+    log.info("loaded monthly_csv: %d rows", typed.count())
+    return typed
+
+
 def build_analysis_panel(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                          preview_rows: int = 15) -> DataFrame:
     """Replace the stored analysis panel (ordered by pair and date) and log a preview."""
@@ -100,108 +113,88 @@ def build_wide_panel(spark: SparkSession, data_dir: str, store: TableStore | Non
     return store.read("wide_panel")
 
 
-def _merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert typed rows by (series_id, period): the latest load wins, as in cleaning."""
-    both = current.select("series_id", "period", "value", "loaded_at").unionByName(
-        incoming.select("series_id", "period", "value", "loaded_at")
-    )
-    return cleaning.latest_load_value(both, ["series_id", "period"])
-
-
-_MERGED_SCHEMA = T.StructType(
+_LOADS_SCHEMA = T.StructType(
     [
         T.StructField("series_id", T.LongType()),
         T.StructField("period", T.StringType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("load", T.StringType()),
     ]
 )
-_APPLIED_SCHEMA = T.StructType(
-    [T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("step", T.StringType())]
-)
 
 
-def _pending_steps(mv: DataFrame, applied: DataFrame, steps: int) -> DataFrame:
-    """Pending loads (distinct loaded_at not yet applied) numbered 1..steps in arrival order.
+def _store_new_loads(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    """Store each load not stored yet in a folder of its own; return the rows of all loads.
 
-    The load list is one row per load, so the ordering window is small.
+    A load is the rows that share loaded_at.  New loads are committed together,
+    so a run that stops half-way leaves none of them and the next one takes them.
     """
-    loads = mv.select("loaded_at").distinct().join(applied.select("loaded_at"), "loaded_at", "left_anti")
-    return loads.select("loaded_at", F.ntile(steps).over(Window.orderBy("loaded_at")).alias("step"))
-
-
-def _apply_loads(spark: SparkSession, data_dir: str, store: TableStore, steps: int,
-                 on_step=None) -> None:
-    mv = Tables(spark, data_dir).monthly_values
-    applied = store.read_appended("applied_loads", _APPLIED_SCHEMA)
-    plan = _pending_steps(mv, applied, steps)
-    step_ids = sorted(r["step"] for r in plan.select("step").distinct().collect())
-    for step in step_ids:
-        these = plan.where(F.col("step") == step).select("loaded_at")
-        rows = mv.join(these, "loaded_at", "left_semi")
-        store.append("quarantine", cleaning.invalid_period_rows(rows))
-        typed = cleaning.load_typed(rows)
-        current = store.read("current", _MERGED_SCHEMA)
-        merged = _merge_latest(current, typed)
-        version = store.replace("current", merged)
-        if on_step is not None:
-            on_step(store, typed)
-        store.append("applied_loads", these.withColumn("step", F.lit(version)))
-
-
-def partner_load_merge(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                       steps: int = 1) -> DataFrame:
-    """Upsert partner loads in arrival order into the stored current monthly table.
-
-    Loads already recorded as applied are skipped, so a rerun changes nothing.
-    The upsert rule (latest loaded_at wins) is associative, so grouping
-    consecutive loads into ``steps`` steps gives the same table as one load at
-    a time, with far fewer rewrites.
+    loaded_at = F.col("loaded_at").cast("timestamp_ntz")
+    rows = Tables(spark, data_dir).monthly_values.select(
+        "series_id", "period", "value", loaded_at.alias("loaded_at"),
+        F.coalesce(loaded_at.cast("string"), F.lit("undated")).alias("load"))
+    known = store.read_all("loads", _LOADS_SCHEMA).select("load").distinct()
+    new = rows.join(known, "load", "left_anti").select(*_LOADS_SCHEMA.fieldNames())
+    if not new.isEmpty():
+        store.add("loads", new.hint("rebalance", "load"), partition_by=("load",))
+    return store.read_all("loads", _LOADS_SCHEMA)
+
+
+def partner_load_merge(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge new partner loads into the stored ones; return the current monthly table.
+
+    Only new loads are written, each as a step of its own, and a rerun writes
+    nothing.  Readers apply the loads in arrival order: of a series month the
+    latest load's value is current.  Rows with an invalid period are stored
+    with their load and read back with ``cleaning.invalid_period_rows``.
     """
     store = store or dataset_store(spark, data_dir, "partner_load_merge")
-    _apply_loads(spark, data_dir, store, steps)
-    current = store.read("current", _MERGED_SCHEMA)
-    return current.select("series_id", "period", period_to_date("period").alias("date"), "value")
+    loads = _store_new_loads(spark, data_dir, store)
+    log.info("%d rows set aside for their period", cleaning.invalid_period_rows(loads).count())
+    return cleaning.clean_monthly_values(loads)
 
 
-def incremental_panel_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                              steps: int = 4) -> DataFrame:
-    """Keep the stored panel current, recomputing only pairs whose series got rows.
+_PANEL_SCHEMA = T.StructType(
+    [
+        T.StructField("pair_id", T.LongType()),
+        T.StructField("x_series_id", T.LongType()),
+        T.StructField("y_series_id", T.LongType()),
+        T.StructField("period", T.StringType()),
+        T.StructField("date", T.DateType()),
+        *(T.StructField(c, T.DoubleType()) for c in ("x", "y", "x_lag3", "x_lag6", "x_lag12")),
+    ]
+)
+
 
-    After each step of loads, the panel rows of every affected pair are
-    replaced; the others keep theirs.  Finished loads are recorded after the
-    panel commit, so a restart resumes after the last finished step.
+def incremental_panel_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Keep the stored panel current, computing and writing only the pairs that changed.
+
+    Those are the pairs whose series got rows from loads that the panel lacks,
+    and pairs that are new or name other series than before.  A version of the
+    panel holds the pairs it refreshed and notes the loads it covers, so a
+    run after a stop resumes behind the last finished one.  Regimes are labelled
+    on reading: a changed calendar shows at once.
     """
     store = store or dataset_store(spark, data_dir, "incremental_panel")
     t = Tables(spark, data_dir)
-    rs = regimes.load_regime_set(t.regime_calendar, Q.SHOCKS)
-    pairs = t.series_pairs
-
-    def refresh(st: TableStore, typed: DataFrame) -> None:
-        current = st.read("current", _MERGED_SCHEMA)
-        clean = current.select(
-            "series_id", "period", period_to_date("period").alias("date"), "value"
-        )
-        touched = typed.select("series_id").distinct()
-        affected = pairs.join(
-            touched.withColumnRenamed("series_id", "x_series_id"), "x_series_id", "left_semi"
-        ).unionByName(
-            pairs.join(touched.withColumnRenamed("series_id", "y_series_id"), "y_series_id", "left_semi")
-        ).distinct()
-        if st.exists("panel"):
-            new = pairs.join(st.read("panel").select("pair_id").distinct(), "pair_id", "left_anti")
-            affected = affected.unionByName(new).distinct()
-            fresh = panel.analysis_panel(clean, affected, rs)
-            kept = st.read("panel").join(affected.select("pair_id"), "pair_id", "left_anti")
-            new_panel = kept.unionByName(fresh)
-        else:
-            new_panel = panel.analysis_panel(clean, affected, rs)
-        st.replace("panel", new_panel, sort_by=["pair_id", "period"])
-
-    _apply_loads(spark, data_dir, store, steps, on_step=refresh)
-    if not store.exists("panel"):
-        return Q.analysis_panel(spark, data_dir).where(F.lit(False))
-    return store.read("panel")
+    key = ["pair_id", "x_series_id", "y_series_id"]
+    pairs = t.series_pairs.select(*key).distinct()
+    loads = _store_new_loads(spark, data_dir, store)
+    covered = store.versions("panel_pairs").agg(F.max("note")).first()[0] or ""
+    touched = loads.where(F.col("v") > covered).select("series_id").distinct()
+    unseen = pairs.join(store.read_all("panel_pairs", _PANEL_SCHEMA).select(*key).distinct(), key, "left_anti")
+    changed = unseen.unionByName(pairs.join(touched, pairs["x_series_id"] == touched["series_id"], "left_semi")).unionByName(
+        pairs.join(touched, pairs["y_series_id"] == touched["series_id"], "left_semi")).distinct()
+    rows = panel.add_row_lags(panel.pair_rows(cleaning.clean_monthly_values(loads), changed), "x", ["pair_id"],
+                              prefix="x_lag")
+    store.add("panel_pairs", rows.join(changed, "pair_id").select(*_PANEL_SCHEMA.fieldNames()),
+              note=store.current_version("loads") or "")
+    stored = store.read_all("panel_pairs", _PANEL_SCHEMA)
+    newest = stored.groupBy(*key).agg(F.max("v").alias("v")).join(pairs, key, "left_semi")
+    current = stored.join(newest, [*key, "v"], "left_semi")
+    return regimes.load_regime_set(t.regime_calendar, Q.SHOCKS).label(current).select(
+        "pair_id", "period", "date", "x", "y", "x_lag3", "x_lag6", "x_lag12", "regime")
 
 
 # ---------------------------------------------------------------- ingestion

@@ -112,12 +112,23 @@ class TableStore:
         self, name: str, df: DataFrame, note: str = "", sort_by: list[str] | None = None
     ) -> str:
         """Write ``df`` as the new current version of ``name``; return the version."""
+        return self.add(name, df.sortWithinPartitions(*sort_by) if sort_by else df, note)
+
+    def add(self, name: str, df: DataFrame, note: str = "", partition_by: tuple[str, ...] = ()) -> str:
+        """Write ``df`` as one more version of ``name``, for readers of all versions; return the version."""
         version = _new_version()
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        out.write.parquet(f"{self.root}/{name}/v={version}")
+        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/v={version}")
         self._commit(name, version, note)
         return version
 
+    def read_all(self, name: str, schema: T.StructType) -> DataFrame:
+        """The rows of every committed version, with the version as column ``v``."""
+        schema = T.StructType([*schema.fields, T.StructField("v", T.StringType())])
+        folders = [f"{self.root}/{name}/v={row['version']}" for row in self.versions(name).collect()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*folders)
+
     def _commit(self, name: str, version: str, note: str) -> None:
         stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
         row = self.spark.createDataFrame([(version, stamp, note)], _LOG_SCHEMA)
