@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadline.functions.periods import period_to_date
 from leadline.operators import cleaning, correlation, distributions, panel, quality, regimes, reports
 from leadline.plans import queries as Q
 from leadline.sources import deliveries as dlv
@@ -28,15 +27,6 @@ from leadline.store import TableStore, run_scoped_store, store_root
 
 log = logging.getLogger("leadline")
 
-MONTHLY_SCHEMA = T.StructType(
-    [
-        T.StructField("series_id", T.LongType()),
-        T.StructField("period", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
-
 
 def dataset_store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
     """A persistent store for one job over one input folder."""
@@ -103,13 +93,7 @@ def build_analysis_panel(spark: SparkSession, data_dir: str, store: TableStore |
 def build_wide_panel(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace the stored wide panel: each indicator with one of its price and one of its rate series."""
     store = store or dataset_store(spark, data_dir, "wide_panel")
-    t = Tables(spark, data_dir)
-    linked = lambda relation, name: t.series_pairs.where(F.col("relation") == relation).select(
-        F.col("x_series_id").alias("indicator"), F.col("y_series_id").alias(name)).distinct()
-    panels = linked("indicator_to_prices", "prices").join(linked("indicator_to_rate", "rate"), "indicator")
-    wide = panel.wide_panel(cleaning.clean_monthly_values(t.monthly_values), panels, ["indicator", "prices", "rate"])
-    labelled = regimes.load_regime_set(t.regime_calendar, Q.SHOCKS).label(wide).withColumnRenamed("prices_id", "price_id")
-    store.replace("wide_panel", labelled, sort_by=["indicator_id", "price_id", "rate_id", "period"])
+    store.replace("wide_panel", Q.wide_panel(spark, data_dir), sort_by=["indicator_id", "price_id", "rate_id", "period"])
     return store.read("wide_panel")
 
 

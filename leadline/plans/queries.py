@@ -17,6 +17,7 @@ from leadline.operators import (
     multiple_testing,
     panel,
     quality,
+    regime_tests,
     regimes,
     reports,
     shift_test,
@@ -130,6 +131,16 @@ def analysis_panel(spark: SparkSession, data_dir: str, regime_set: str = SHOCKS,
     return panel.analysis_panel(clean, t.series_pairs, rs, calendar_lags=calendar_lags)
 
 
+def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each indicator with one of its price and one of its rate series, by month."""
+    t = Tables(spark, data_dir)
+    linked = lambda relation, name: t.series_pairs.where(F.col("relation") == relation).select(
+        F.col("x_series_id").alias("indicator"), F.col("y_series_id").alias(name)).distinct()
+    panels = linked("indicator_to_prices", "prices").join(linked("indicator_to_rate", "rate"), "indicator")
+    wide = panel.wide_panel(cleaning.clean_monthly_values(t.monthly_values), panels, ["indicator", "prices", "rate"])
+    return regimes.load_regime_set(t.regime_calendar, SHOCKS).label(wide).withColumnRenamed("prices_id", "price_id")
+
+
 def build_calendar_lag_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis_panel(spark, data_dir, calendar_lags=True)
 
@@ -200,6 +211,18 @@ def spearman_by_regime_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_regime(spark, data_dir, SHOCKS, calendar_lags=False)
 
 
+def regime_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a pair's rank correlation in each shock differs from that in calm months."""
+    calm = regimes.load_regime_set(Tables(spark, data_dir).regime_calendar, SHOCKS).default_label
+    return regime_tests.regime_difference(spearman_by_regime_lag(spark, data_dir), calm)
+
+
+def partial_spearman_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an indicator still leads prices once the rate is held fixed."""
+    labels = regimes.load_regime_set(Tables(spark, data_dir).regime_calendar, SHOCKS).labels
+    return regime_tests.partial_spearman(wide_panel(spark, data_dir), labels)
+
+
 def spearman_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main result with Benjamini-Hochberg adjusted p-values.
 

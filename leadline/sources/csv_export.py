@@ -34,7 +34,3 @@ def write_csv_with_bom(df: DataFrame, path: str) -> None:
 def read_csv_with_bom(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by :func:`write_csv_with_bom` with a declared schema."""
     return spark.read.option("header", True).option("nullValue", "").schema(schema).csv(path)
-
-
-def count_lines_by(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))

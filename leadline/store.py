@@ -145,10 +145,6 @@ class TableStore:
         version = folder.rsplit("/v=", 1)[1]
         self._commit(name, version, "")
 
-    def current_folder(self, name: str) -> str | None:
-        version = self.current_version(name)
-        return None if version is None else f"{self.root}/{name}/v={version}"
-
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append rows to an append-only table (a log or a quarantine)."""
         writer = df.write.mode("append")
