@@ -62,7 +62,7 @@ def _moments(rows: DataFrame, by: list[str], values: list[str]) -> DataFrame:
 def _with_group(rows: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
     """Each row with its group's columns; NULL is a group like any other."""
     renamed = groups.select(*(F.col(c).alias(f"group_{c}") if c in by else F.col(c) for c in groups.columns))
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"group_{c}")) for c in by])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"group_{c}")) for c in by], F.lit(True))
     return rows.join(renamed, same, "left").drop(*(f"group_{c}" for c in by))
 
 
@@ -78,16 +78,8 @@ def _first_guess(rows: DataFrame, by: list[str], values: list[str]) -> DataFrame
           for i in range(n) for j in range(i, n)))
 
 
-def robust_distances(rows: DataFrame, by: list[str], values: list[str], floors: list[float],
-                     widen: float) -> DataFrame:
-    """``rows`` with ``distance``, each row's robust Mahalanobis distance in its group, and ``core_rows``.
-
-    ``floors`` are the least standard deviations of ``values``: a statistic
-    that is the same in nearly all rows has no spread to measure by.
-    ``widen`` makes the core's covariance that of a whole normal group.
-    ``core_rows`` counts the rows behind the group's estimate.  ``rows`` is
-    read several times and should be a stored table without NULL values.
-    """
+def _estimate(rows: DataFrame, by: list[str], values: list[str], floors: list[float], widen: float) -> DataFrame:
+    """Each group's centre m_i, scale w_i_j and ``core_rows``, the number of rows they rest on."""
     estimate = stored(_with_scale(_first_guess(rows, by, values), floors, 1.0), "first-estimate")
     for _ in range(STEPS):
         placed = _with_group(rows, estimate, by).withColumn("distance", _squared_distance(values)).select(
@@ -95,5 +87,35 @@ def robust_distances(rows: DataFrame, by: list[str], values: list[str], floors:
         limits = placed.groupBy(*by).agg(F.percentile_approx("distance", CORE_SHARE, 10000).alias("limit"))
         core = _with_group(placed, limits, by).where(F.col("distance") <= F.col("limit"))
         estimate = stored(_with_scale(_moments(core, by, values), floors, widen), "estimate")
+    return estimate
+
+
+def _pooled(groups: DataFrame, wider: DataFrame, by: list[str], least_rows: int) -> DataFrame:
+    """``groups`` with the estimate of ``wider``, grouped by ``by``, where their own rests on too few rows."""
+    measures = [c for c in wider.columns if c not in by]
+    both = _with_group(groups, wider.withColumnsRenamed({c: f"wider_{c}" for c in measures}), by)
+    own = F.col("core_rows") >= least_rows
+    return both.select(*(c for c in groups.columns if c not in measures),
+                       *(F.when(own, F.col(c)).otherwise(F.col(f"wider_{c}")).alias(c) for c in measures))
+
+
+def robust_distances(rows: DataFrame, by: list[str], values: list[str], floors: list[float],
+                     widen: float, least_rows: int = 1) -> DataFrame:
+    """``rows`` with ``distance``, each row's robust Mahalanobis distance in its group, and ``core_rows``.
+
+    ``floors`` are the least standard deviations of ``values``: a statistic
+    that is the same in nearly all rows has no spread to measure by.
+    ``widen`` makes the core's covariance that of a whole normal group.
+    Where a group's estimate rests on fewer than ``least_rows`` rows, that of
+    the next wider group counts, which leaves out the last column of ``by``, and
+    in the end that of all rows.  ``core_rows`` counts the rows behind the
+    estimate used.  ``rows`` is read several times and should be a stored table
+    without NULL values.
+    """
+    estimate = _estimate(rows, by, values, floors, widen)
+    for n in range(len(by) - 1, -1, -1):
+        if estimate.where(F.col("core_rows") < least_rows).isEmpty():
+            break
+        estimate = _pooled(estimate, _estimate(rows, by[:n], values, floors, widen), by[:n], least_rows)
     return _with_group(rows, estimate, by).select(
         *(F.col(c) for c in rows.columns), "core_rows", F.sqrt(_squared_distance(values)).alias("distance"))

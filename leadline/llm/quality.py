@@ -89,9 +89,10 @@ def judge_documents(docs: DataFrame, max_distance: float = 7.0, min_group: int =
     than a fifth of its words in repeated five-word windows.  Of the others,
     those whose statistics lie further than ``max_distance`` from their
     language and source's robust centre go too.  Groups whose estimate rests on
-    fewer than ``min_group`` documents are too small to have outliers and keep
-    what the fixed rules leave.  A NULL text has no words; NULL languages or
-    sources form a group; repeated rows are judged alike, one result row each.
+    fewer than ``min_group`` documents are judged by their language's, and where
+    that is as small, by the whole corpus's.  A NULL text has no words; NULL
+    languages or sources form a group; repeated rows are judged alike, one
+    result row each.
     ``text_hash`` tells rows of one doc_id with different texts apart.
     """
     counted = docs.select(
@@ -99,6 +100,5 @@ def judge_documents(docs: DataFrame, max_distance: float = 7.0, min_group: int =
     ).select("doc_id", "lang", "source", "text_hash", "s.*").withColumns(_vector()).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     rows = stored(counted, "text-statistics")
-    judged = robust_distances(rows, ["lang", "source"], list(_vector()), FLOORS, WIDEN)
-    outlier = (F.col("core_rows") >= min_group) & (F.col("distance") > max_distance)
-    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outlier, F.lit(False)))
+    judged = robust_distances(rows, ["lang", "source"], list(_vector()), FLOORS, WIDEN, min_group)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= max_distance))
