@@ -24,7 +24,8 @@ class WordEncoder:
     put the space before a word into its first token.  So a text's ids are those
     of its words in turn, and frequent words need no second encoding.  Texts
     with runs of white space, whose split depends on the run, are encoded whole
-    where that matters.  Special tokens' names in a text are ordinary text.
+    where that matters, and so are those with the name of an added token, such
+    as an end mark, which stands for that token's id.
     """
 
     def __init__(self, path: str):
@@ -33,7 +34,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = "|".join(added)
         self.joins_space = self._encode(" a")[0] != self._encode("a")[0]
         self.folds_case = self._encode("A")[0] == self._encode("a")[0]
         self.bar = self._encode("a " + _BAR)[-1]
@@ -56,13 +58,19 @@ class WordEncoder:
             found[i] = self._encode(lead + words[i])
         return found
 
+    def _whole(self, texts: pa.Array) -> list[int]:
+        """Places of the texts whose ids are not those of their words in turn."""
+        found = pc.match_substring_regex(texts, self.added, ignore_case=True) if self.added else pa.array([False] * len(texts))
+        if self.joins_space:
+            found = pc.or_(found, pa.array([bool(_ODD_SPACE.search(text)) for text in texts.to_pylist()]))
+        return pc.indices_nonzero(found).to_pylist()
+
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; NULL is empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if not len(texts):
             return []
-        whole = {i: text for i, text in enumerate(texts.to_pylist()) if _ODD_SPACE.search(text)} \
-            if self.joins_space else {}
+        whole = {i: texts[i].as_py() for i in self._whole(texts)}
         if not self.joins_space:  # all white space is alike, so lines part into words that recur
             texts = pc.replace_substring(texts, "\n", " ")
         if self.folds_case:

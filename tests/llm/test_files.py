@@ -7,10 +7,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from leadline.llm import id_files, packing, warc
+from leadline.llm import id_files, packing, tokens, warc
 
 TEXTS = [(5, "Plain words, twice: plain words."), (2, None), (9, ""), (1, "  two  spaces \n\n and | bars|x "), (3, "ünï  x\n y"),
          (3, "ünï  x\n y"), (None, "<|endoftext|> as text"), (4, "long words " * 3000), (7, " lead"), (8, "tail ")]
@@ -19,7 +20,6 @@ TEXTS = [(5, "Plain words, twice: plain words."), (2, None), (9, ""), (1, "  two
 def tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     return path, lambda text: plain.encode(text or "", add_special_tokens=False).ids
 
 
@@ -38,6 +38,17 @@ def test_token_files(spark, name, monkeypatch):
         at += len(expected)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_quoted_special_tokens(name):
+    path, encode = tokenizer(name)
+    # Made up for the test: texts that quote the tokenizers' special tokens.
+    texts = ["see <|endoftext|> here", "see<|endoftext|>here", "<|endoftext|>", "a <|EndOfText|> b", "<|startoftext|> a|b <|endoftext|>",
+             "x  <|endoftext|>\n<|endoftext|> y", "plain <| words |>", None]
+    found = tokens.WordEncoder(path)(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [encode(text) for text in texts]
+    assert len(found[0]) == {"word_bpe_49k.json": 3, "byte_bpe_50k.json": 4}[name]
+
+
 def test_packing(spark):
     path, encode = tokenizer("byte_bpe_50k.json")
     rng = random.Random(1)
