@@ -4,11 +4,15 @@ A line within ``edits`` edits of another leaves at least one of that line's
 edits + 1 segments intact.  Each line therefore enters an index with its
 segments, and probes it with those of its own substrings that can match a
 segment of a line of its length or up to ``edits`` less, given where the edits
-before and after it can shift it.  Pairs that meet are verified.
+before and after it can shift it.  Pairs that meet are verified.  The allowed
+edits of a pair grow with its shorter line's length, by bands of lengths.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ from leadline.llm.components import components
 from leadline.llm.texts import let
 
 
+#: Least lengths in characters and the edits allowed from there on.
+BANDS = ((10, 1), (30, 2))
+
 #: Bytes of a character in UTF-32, where a substring is found without reading what lies before it.
 WIDE = 4
 
@@ -35,16 +42,24 @@ def segment_keys(wide: Column, length: Column, edits: int) -> Column:
     return F.array(*(_key(wide, length, i, *_segment(length, i, edits)) for i in range(edits + 1)))
 
 
-def probe_keys(wide: Column, length: Column, edits: int) -> Column:
-    """Keys of the substrings that may equal a segment of a line at most ``edits`` shorter."""
-    keys = []
+def probe_keys(wide: Column, length: Column, edits: int, low: int, high: int) -> Column:
+    """Keys of the substrings that may equal a segment of a line at most ``edits`` shorter.
+
+    NULL stands for those of lines that would not have ``low`` to ``high`` - 1 characters.
+    """
+    tries = []
     for less in range(edits + 1):
-        n = length - less
         for i in range(edits + 1):
-            start, size = _segment(n, i, edits)
-            low, high = max(-i, less - (edits - i)), min(i, less + (edits - i))
-            keys += [_key(wide, n, i, start + shift, size) for shift in range(low, high + 1)]
-    return F.array(*keys)
+            first, last = max(-i, less - (edits - i)), min(i, less + (edits - i))
+            tries += [f"struct({less} as less, {i} as i, {shift} as shift)" for shift in range(first, last + 1)]
+
+    def key(t: Column) -> Column:
+        n = length - t["less"]
+        cut = lambda k: F.floor(n * k / (edits + 1)).cast("int")
+        part = F.substring(wide, (cut(t["i"]) + t["shift"]) * WIDE + 1, (cut(t["i"] + 1) - cut(t["i"])) * WIDE)
+        return F.when((n >= low) & (n < high), F.xxhash64(n, t["i"], part))
+
+    return F.transform(F.expr(f"array({', '.join(tries)})"), key)
 
 
 def _pair(a: Column, b: Column) -> Column:
@@ -117,34 +132,41 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where("line != ''").withColumn("line_hash", F.xxhash64("line"))
 
 
-def near_lines(docs: DataFrame, edits: int, least_length: int) -> DataFrame:
-    """Links a, b between the hashes of different lines within ``edits`` edits of each other."""
-    lines = _lines(docs).where(F.char_length("line") >= least_length).groupBy("line_hash").agg(
+def near_lines(docs: DataFrame, bands: Sequence[tuple[int, int]]) -> DataFrame:
+    """Links a, b between the hashes of different lines within the edits that ``bands`` allow the shorter one."""
+    lines = _lines(docs).where(F.char_length("line") >= bands[0][0]).groupBy("line_hash").agg(
         F.max("line").alias("line"))
     wide = lines.select("line_hash", F.encode("line", "UTF-32").alias("wide")).withColumn(
         "length", (F.octet_length("wide") / WIDE).cast("int"))
     line = F.col("wide"), F.col("length")
-    index = wide.select(F.col("line_hash").alias("a"), F.explode(segment_keys(*line, edits)).alias("key"))
-    probes = wide.select(F.col("line_hash").alias("b"), F.explode(probe_keys(*line, edits)).alias("key"))
-    met = index.join(probes, "key").where("a != b").select("a", "b").distinct()
+    ends = [low for low, _ in bands[1:]] + [1 << 30]
+    index, probes, near = [], [], F.lit(False)
+    for (low, edits), high in zip(bands, ends, strict=True):
+        index.append(wide.where((F.col("length") >= low) & (F.col("length") < high)).select(
+            F.col("line_hash").alias("a"), F.explode(segment_keys(*line, edits)).alias("key")))
+        probes.append(wide.where((F.col("length") >= low) & (F.col("length") < high + edits)).select(
+            F.col("line_hash").alias("b"), F.explode(probe_keys(*line, edits, low, high)).alias("key")))
+        near = F.when(F.char_length("line_a") >= low, within_edits(F.col("line_a"), F.col("line_b"), edits)).otherwise(near)
+    met = reduce(DataFrame.unionByName, index).join(reduce(DataFrame.unionByName, probes), "key").where(
+        "a != b").select("a", "b").distinct()
     one, other = (lines.select(F.col("line_hash").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
-    return met.join(one, "a").join(other, "b").where(
-        within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
+    return met.join(one, "a").join(other, "b").where(near).select("a", "b")
 
 
-def line_classes(docs: DataFrame, edits: int = 2, least_length: int = 30) -> DataFrame:
+def line_classes(docs: DataFrame, bands: Sequence[tuple[int, int]] = BANDS) -> DataFrame:
     """For every line of every document, its class of near-equal lines and whether it stays.
 
-    ``docs`` needs doc_id and text; other columns are ignored.  Lines of at least
-    ``least_length`` characters are linked within ``edits`` edits, shorter ones
-    only when equal, as a few edits turn short lines into others.  Result: doc_id,
+    ``docs`` needs doc_id and text; other columns are ignored.  ``bands`` has
+    least lengths, ascending, and the edits within which lines are linked from
+    there on; the shorter line of a pair counts.  Lines below the first band are
+    linked only when equal, as one edit turns them into others.  Result: doc_id,
     line_no (from 0), class_id, n_places (lines of the class) and kept, true for
     the class's first line by doc_id and line_no.  Lines without visible
     characters, as in NULL and empty texts, are left out.  Repeated rows of the
     first document keep their first lines alike; lines without a doc_id come
     before others.  Lines are told apart by 64-bit hashes.
     """
-    roots = components(near_lines(docs, edits, least_length))
+    roots = components(near_lines(docs, bands))
     lines = _lines(docs).select("doc_id", "line_no", "line_hash")
     sizes = lines.groupBy("line_hash").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))

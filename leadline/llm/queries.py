@@ -78,8 +78,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with its class of lines at most two edits apart, and whether it is the class's first."""
-    return lines.line_classes(_table(spark, data_dir, "documents"), edits=2)
+    """Every line with its class of lines one or two edits apart, by length, and whether it is the class's first."""
+    return lines.line_classes(_table(spark, data_dir, "documents"))
 
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
