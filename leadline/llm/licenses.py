@@ -42,6 +42,21 @@ NOTICES = [
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("boost-1.0", "boost", "boost software license version 1 0"),
     ("wtfpl", "public license", "do what the fuck you want to public license"),
+    ("boost-1.0", "permission", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("ofl", "font software", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("0bsd", "permission", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided"),
+    ("postgresql", "written agreement", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("ncsa", "deal with", "to deal with the software without restriction"),
+    ("busl-1.1", "non production", "make non production use of the licensed work"),
+    ("sspl-1.0", "service source code", "you must make the service source code available"),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("cddl", "distribution", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("epl", "eclipse", "the accompanying program is provided under the terms of this eclipse public license"),
+    ("agpl", "affero", "under the terms of the gnu affero general public license"),
+    ("artistic", "package may be copied", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("openssl", "openssl", "this product includes software developed by the openssl project"),
+    ("json", "good not evil", "the software shall be used for good not evil"),
+    ("beerware", "this stuff", "as long as you retain this notice you can do whatever you want with this stuff"),
     ("public-domain", "public domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("proprietary", "rights reserved", "all rights reserved"),
     ("proprietary", "confidential", "confidential and proprietary"),
@@ -75,6 +90,18 @@ FAMILIES = [
     ("php", "php", "php licen[sc]e", ["3.0", "3.01"]),
     ("zpl", "zope", "zope public licen[sc]e", ["1.1", "2.0", "2.1"]),
     ("odbl", "database", "open (?:data commons open )?database licen[sc]e", ["1.0"]),
+    ("sspl", "server side", "server side public licen[sc]e", ["1.0"]),
+    ("sspl", "sspl", "sspl", ["1.0"]),
+    ("busl", "business source", "business source licen[sc]e", ["1.1"]),
+    ("busl", "busl", "busl", ["1.1"]),
+    ("elastic", "elastic", "elastic licen[sc]e", ["2.0"]),
+    ("upl", "universal permissive", "universal permissive licen[sc]e", ["1.0"]),
+    ("lppl", "latex", "latex project public licen[sc]e", ["1.0", "1.1", "1.2", "1.3"]),
+    ("ecl", "educational community", "educational community licen[sc]e", ["1.0", "2.0"]),
+    ("cecill", "cecill", "cecill(?: licen[sc]e)?", ["1.0", "2.0", "2.1"]),
+    ("mulanpsl", "mulan", "mulan ?(?:psl|permissive software licen[sc]e)", ["1.0", "2.0"]),
+    ("0bsd", "0bsd", "0bsd", []),
+    ("0bsd", "zero clause", "(?:bsd )?zero clause bsd(?: licen[sc]e)?", []),
     ("ms-pl", "microsoft", "microsoft public licen[sc]e", []),
     ("ms-rl", "microsoft", "microsoft reciprocal licen[sc]e", []),
     ("mit", "mit", "mit licen[sc]e", []),
@@ -86,6 +113,24 @@ FAMILIES = [
     ("bsd", "bsd", "bsd(?: style)? licen[sc]e", []),
 ]
 
+#: Short identifiers that are ordinary words or name other things too, so that they
+#: count only where the text calls them a licence: label, keyword, pattern.
+IDENTIFIERS = [
+    ("mit", " mit ", "mit(?! 0 )"), ("mit-0", " mit 0 ", "mit 0"), ("isc", " isc ", "isc"), ("zlib", " zlib ", "zlib"),
+    ("bsd", " bsd ", "bsd(?! [0-9])"), ("unlicense", " unlicense ", "unlicense"), ("wtfpl", " wtfpl ", "wtfpl"),
+    ("ncsa", " ncsa ", "ncsa"), ("x11", " x11 ", "x11"), ("curl", " curl ", "curl"), ("openssl", " openssl ", "openssl"),
+    ("postgresql", " postgresql ", "postgresql"), ("ruby", " ruby ", "ruby"), ("vim", " vim ", "vim"),
+    ("json", " json ", "json"), ("ntp", " ntp ", "ntp"), ("hpnd", " hpnd ", "hpnd"), ("ijg", " ijg ", "ijg"),
+    ("libpng", " libpng ", "libpng(?: 2 0)?"), ("icu", " icu ", "icu"), ("beerware", " beerware ", "beerware"),
+    ("sleepycat", " sleepycat ", "sleepycat"), ("ms-pl", " ms pl ", "ms pl"), ("ms-rl", " ms rl ", "ms rl"),
+    ("boost-1.0", " bsl 1 0 ", "bsl 1 0"), ("afl", " afl ", "afl"), ("osl", " osl ", "osl"), ("ofl", " ofl ", "ofl"),
+    ("artistic", " artistic ", "artistic"), ("psf", " psf ", "psf"), ("upl", " upl ", "upl"), ("ecl", " ecl ", "ecl"),
+    ("blueoak-1.0.0", " blueoak ", "blueoak 1 0 0"), ("odbl", " odbl ", "odbl"), ("pddl", " pddl ", "pddl"),
+]
+#: What calls an identifier a licence: an SPDX line, also after others in it, "licensed under X" and "X licensed".
+CALLED = ("spdx license identifier {0}|(?<=spdx license identifier [a-z0-9 ]{{1,60}} (?:or|and) ){0}"
+          "|(?:licen[sc]ed|released|distributed|available) under (?:the )?(?:terms of the )?{0}(?: licen[sc]e)?|{0} licen[sc]ed")
+
 #: Creative Commons terms: label, words and abbreviation; each in these versions.
 CREATIVE = [
     ("cc-by", "attribution", "by"),
@@ -116,6 +161,7 @@ def _versioned(name: str, version: str) -> str:
 def rules() -> list[Rule]:
     """All rules, the surest first."""
     found = [Rule(label, NOTICE, keyword, pattern) for label, keyword, pattern in NOTICES]
+    found += [Rule(label, NOTICE, keyword, CALLED.format(name)) for label, keyword, name in IDENTIFIERS]
     for label, keyword, name, versions in FAMILIES:
         found += [Rule(f"{label}-{v}", VERSION, keyword, _versioned(name, v)) for v in versions]
         found.append(Rule(label, NAME, keyword, name))
