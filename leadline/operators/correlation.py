@@ -215,6 +215,12 @@ def spearman_test_auto(panel: DataFrame, lags: Sequence[int] = DEFAULT_LAGS) ->
     )
 
 
+def report_grid(pairs: DataFrame, regimes: Sequence[str], lags: Sequence[int]) -> DataFrame:
+    """A row for every pair, regime and lag that a report shows, whether it has data or not."""
+    return pairs.select("pair_id", F.explode(F.array(*map(F.lit, regimes))).alias("regime")).select(
+        "pair_id", "regime", F.explode(F.array(*map(F.lit, lags))).alias("lag"))
+
+
 def spearman_by_regime(
     panel: DataFrame, pairs: DataFrame, labels: Sequence[str], lags: Sequence[int] = DEFAULT_LAGS,
     overall: str = OVERALL,
@@ -228,11 +234,7 @@ def spearman_by_regime(
         stack_lags(spread_by_key(panel, ["pair_id"]), ["pair_id", "regime"], lags, lag_name), overall=overall
     )
     stats = rank_stats(long, ["pair_id", "regime", "lag"], spread=False)
-    grid = pairs.select(
-        "pair_id",
-        F.explode(F.array(*[F.lit(x) for x in [overall, *labels]])).alias("regime"),
-    ).select("pair_id", "regime", F.explode(F.array(*[F.lit(k) for k in lags])).alias("lag"))
-    return grid.join(stats, ["pair_id", "regime", "lag"], "left").select(
+    return report_grid(pairs, [overall, *labels], lags).join(stats, ["pair_id", "regime", "lag"], "left").select(
         "pair_id", "regime", F.col("lag").cast("int").alias("lag"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         "rho", t_test_p("rho", F.coalesce("n", F.lit(0))).alias("p"),

@@ -62,3 +62,16 @@ def lagged_pearson_report(lagged: DataFrame, lags: Sequence[int] = (0, 3, 6, 12)
 def category_position_int(column: str, levels: Sequence[int]):
     return F.nullif(F.array_position(F.array(*[F.lit(x) for x in levels]), F.col(column)), F.lit(0)).cast("int")
 
+
+
+def findings_by_relation(tests: DataFrame, gaps: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Medians over all pairs of a relation, per regime and lag; every pair weighs the same.
+
+    ``tests`` has rho and p, ``gaps`` the rho_gap of regimes other than the calm
+    one.  Pairs without a relation form a group of their own.
+    """
+    key = ["pair_id", "regime", "lag"]
+    rows = tests.join(gaps.select(*key, "rho_gap"), key, "left").join(pairs.select("pair_id", "relation"), "pair_id")
+    return rows.groupBy("relation", "regime", "lag").agg(
+        F.count("rho").alias("pairs"), F.count_if(F.col("p") < 0.05).alias("significant"),
+        F.median("rho").alias("median_rho"), F.median("rho_gap").alias("median_gap"))

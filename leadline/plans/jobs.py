@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from leadline.sources import landed
 from leadline.sources.csv_export import read_csv_with_bom, write_csv_with_bom
 from leadline.sources.monthly_csv import read_monthly_csv
 from leadline.sources.tables import Tables
-from leadline.store import TableStore, run_scoped_store, store_root
+from leadline.store import TableStore, new_run, run_scoped_store, store_root
 
 log = logging.getLogger("leadline")
 
@@ -52,12 +52,9 @@ def load_typed_tables(spark: SparkSession, data_dir: str, store: TableStore | No
     """Reload partner monthly values into the declared typed table; quarantine bad periods."""
     store = store or dataset_store(spark, data_dir, "typed_tables")
     mv = Tables(spark, data_dir).monthly_values
-    store.replace("monthly_values_typed", cleaning.load_typed(mv))
-    store.replace("monthly_values_quarantine", cleaning.invalid_period_rows(mv))
-    typed = store.read("monthly_values_typed")
-    counts = quality.table_row_counts(
-        [("monthly_values_typed", typed), ("monthly_values_quarantine", store.read("monthly_values_quarantine"))]
-    )
+    typed = store.replace("monthly_values_typed", cleaning.load_typed(mv))
+    unread = store.replace("monthly_values_quarantine", cleaning.invalid_period_rows(mv))
+    counts = quality.table_row_counts([("monthly_values_typed", typed), ("monthly_values_quarantine", unread)])
     for row in counts.collect():
         log.info("loaded %s: %d rows", row["table_name"], row["rows"])
     return typed
@@ -67,10 +64,9 @@ def load_monthly_csv(spark: SparkSession, folder: str, store: TableStore | None
     """Reload the typed monthly table from a folder of CSV files; set aside what does not read."""
     store = store or dataset_store(spark, folder, "monthly_csv")
     rows, unread = read_monthly_csv(spark, folder)
-    store.replace("monthly_csv", cleaning.load_typed(rows))
+    typed = store.replace("monthly_csv", cleaning.load_typed(rows))
     store.replace("monthly_csv_unread_lines", unread)
     store.replace("monthly_csv_invalid_periods", cleaning.invalid_period_rows(rows))
-    typed = store.read("monthly_csv")
     log.info("loaded monthly_csv: %d rows", typed.count())
     return typed
 
@@ -80,10 +76,9 @@ def build_analysis_panel(spark: SparkSession, data_dir: str, store: TableStore |
     """Replace the stored analysis panel (ordered by pair and date) and log a preview."""
     store = store or dataset_store(spark, data_dir, "analysis_panel")
     pnl = Q.analysis_panel(spark, data_dir)
-    store.replace(
+    stored = store.replace(
         "analysis_panel", pnl.repartitionByRange("pair_id", "date"), sort_by=["pair_id", "date"]
     )
-    stored = store.read("analysis_panel")
     preview = stored.orderBy("pair_id", "date").limit(preview_rows).collect()
     log.info("analysis panel preview (%d rows):\n%s", len(preview),
              "\n".join(" | ".join(str(v) for v in row) for row in preview))
@@ -93,50 +88,99 @@ def build_analysis_panel(spark: SparkSession, data_dir: str, store: TableStore |
 def build_wide_panel(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace the stored wide panel: each indicator with one of its price and one of its rate series."""
     store = store or dataset_store(spark, data_dir, "wide_panel")
-    store.replace("wide_panel", Q.wide_panel(spark, data_dir), sort_by=["indicator_id", "price_id", "rate_id", "period"])
-    return store.read("wide_panel")
+    return store.replace("wide_panel", Q.wide_panel(spark, data_dir),
+                         sort_by=["indicator_id", "price_id", "rate_id", "period"])
+
+
+def build_version_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the stored history of cube cells: each value with the time during which it was known."""
+    store = store or dataset_store(spark, data_dir, "version_history")
+    cells = landed.counted_cells(landed.delivered_cells(Tables(spark, data_dir).landed_responses))
+    return store.replace("cell_versions", landed.version_history(cells), sort_by=["series_code", "period", "version"])
+
+
+def build_monthly_store(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the stored monthly values of all sources under common series ids.
+
+    The stored table is partitioned by ``known`` and ``origin``: rows whose
+    series code the catalog lacks lie in its partition known=false, set aside
+    with their code.  Row counts per origin are logged.
+    """
+    store = store or dataset_store(spark, data_dir, "monthly_store")
+    stored = store.replace("monthly_by_source", Q.monthly_by_source(spark, data_dir), partition_by=["known", "origin"])
+    for row in stored.groupBy("origin", "known").count().orderBy("origin", "known").collect():
+        log.info("monthly store: %d rows from %s%s", row["count"], row["origin"],
+                 "" if row["known"] else " set aside, as the catalog lacks their series code")
+    return stored.where("known").select("origin", "series_id", "period", "date", "value")
 
 
-_LOADS_SCHEMA = T.StructType(
+_VALUES_SCHEMA = T.StructType(
     [
         T.StructField("series_id", T.LongType()),
         T.StructField("period", T.StringType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("loaded_at", T.TimestampNTZType()),
         T.StructField("load", T.StringType()),
+        T.StructField("valid", T.BooleanType()),
     ]
 )
 
 
-def _store_new_loads(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    """Store each load not stored yet in a folder of its own; return the rows of all loads.
+def _load_name() -> Column:
+    loaded_at = F.col("loaded_at").cast("timestamp_ntz")
+    return F.coalesce(F.date_format(loaded_at, "yyyyMMdd'T'HHmmss.SSSSSS"), F.lit("-undated"))
+
+
+class _PartnerLoads:
+    """Partner loads and the stored table that takes them in, in arrival order.
 
-    A load is the rows that share loaded_at.  New loads are committed together,
-    so a run that stops half-way leaves none of them and the next one takes them.
+    A load is the rows that share loaded_at.  Its series months and, set aside,
+    its rows with an invalid period are written in one step as partitions of
+    the load; their presence records that it was applied.
     """
-    loaded_at = F.col("loaded_at").cast("timestamp_ntz")
-    rows = Tables(spark, data_dir).monthly_values.select(
-        "series_id", "period", "value", loaded_at.alias("loaded_at"),
-        F.coalesce(loaded_at.cast("string"), F.lit("undated")).alias("load"))
-    known = store.read_all("loads", _LOADS_SCHEMA).select("load").distinct()
-    new = rows.join(known, "load", "left_anti").select(*_LOADS_SCHEMA.fieldNames())
-    if not new.isEmpty():
-        store.add("loads", new.hint("rebalance", "load"), partition_by=("load",))
-    return store.read_all("loads", _LOADS_SCHEMA)
-
-
-def partner_load_merge(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Merge new partner loads into the stored ones; return the current monthly table.
-
-    Only new loads are written, each as a step of its own, and a rerun writes
-    nothing.  Readers apply the loads in arrival order: of a series month the
-    latest load's value is current.  Rows with an invalid period are stored
-    with their load and read back with ``cleaning.invalid_period_rows``.
+
+    def __init__(self, spark: SparkSession, data_dir: str, store: TableStore):
+        self.rows = Tables(spark, data_dir).monthly_values.withColumn("load", _load_name())
+        self.store = store
+
+    def steps(self, done: DataFrame, loads_at_once: int) -> list[list[str]]:
+        """Names of the loads not in ``done``, in arrival order, dealt into steps."""
+        names = [r[0] for r in self.rows.select("load").distinct().join(done, "load", "left_anti").orderBy("load").collect()]
+        return [names[i:i + loads_at_once] for i in range(0, len(names), loads_at_once)]
+
+    def stored(self) -> DataFrame:
+        return self.store.read_appended("partner_values", _VALUES_SCHEMA)
+
+    def apply(self, loads: list[str]) -> None:
+        """Upsert these loads: of rows of one load and series month the largest value counts."""
+        rows = self.rows.where(F.col("load").isin(loads))
+        valid = cleaning.load_typed(rows).withColumn("valid", F.lit(True))
+        months = valid.groupBy("series_id", "period", "loaded_at", "valid").agg(F.max("value").alias("value"))
+        bad = cleaning.invalid_period_rows(rows).withColumn("valid", F.lit(False))
+        both = months.unionByName(bad.select(*months.columns)).withColumn("load", _load_name())
+        self.store.append("partner_values", both.select(*_VALUES_SCHEMA.fieldNames()).hint("rebalance", "load"),
+                          partition_by=["load", "valid"])
+
+    def current(self) -> DataFrame:
+        """The current monthly table: of each series month the latest load's value."""
+        return cleaning.clean_monthly_values(self.stored().where("valid"))
+
+
+def partner_load_merge(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                       loads_at_once: int = 100) -> DataFrame:
+    """Merge new partner loads into the stored monthly table; return what is current.
+
+    Loads are applied in arrival order, ``loads_at_once`` in a step; a run
+    after a stop goes on behind the last finished step, and one without new loads
+    writes nothing.  Only the loads' own series months are written, and readers
+    take each month's latest.  Rows with an invalid period lie in the
+    partitions valid=false.
     """
-    store = store or dataset_store(spark, data_dir, "partner_load_merge")
-    loads = _store_new_loads(spark, data_dir, store)
-    log.info("%d rows set aside for their period", cleaning.invalid_period_rows(loads).count())
-    return cleaning.clean_monthly_values(loads)
+    loads = _PartnerLoads(spark, data_dir, store or dataset_store(spark, data_dir, "partner_load_merge"))
+    for step in loads.steps(loads.stored().select("load").distinct(), loads_at_once):
+        loads.apply(step)
+    log.info("%d rows set aside for their period", loads.stored().where("NOT valid").count())
+    return loads.current()
 
 
 _PANEL_SCHEMA = T.StructType(
@@ -147,36 +191,51 @@ _PANEL_SCHEMA = T.StructType(
         T.StructField("period", T.StringType()),
         T.StructField("date", T.DateType()),
         *(T.StructField(c, T.DoubleType()) for c in ("x", "y", "x_lag3", "x_lag6", "x_lag12")),
+        T.StructField("refresh", T.StringType()),
     ]
 )
+_COVERED_SCHEMA = T.StructType([T.StructField("load", T.StringType()), T.StructField("refresh", T.StringType())])
 
 
-def incremental_panel_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Keep the stored panel current, computing and writing only the pairs that changed.
+def incremental_panel_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                              loads_at_once: int = 100) -> DataFrame:
+    """Keep the stored panel current as loads arrive, computing only the pairs they touch.
 
-    Those are the pairs whose series got rows from loads that the panel lacks,
-    and pairs that are new or name other series than before.  A version of the
-    panel holds the pairs it refreshed and notes the loads it covers, so a
-    run after a stop resumes behind the last finished one.  Regimes are labelled
-    on reading: a changed calendar shows at once.
+    After each step of at most ``loads_at_once`` loads the rows of every pair
+    whose series got rows are written anew, as are pairs that are new or name
+    other series than before.  A refresh counts as done once its loads are noted,
+    so a run after a stop resumes behind the last finished step.  Readers take
+    each pair's newest refresh; regimes are labelled on reading, so a
+    changed calendar shows at once.
     """
     store = store or dataset_store(spark, data_dir, "incremental_panel")
     t = Tables(spark, data_dir)
+    loads = _PartnerLoads(spark, data_dir, store)
     key = ["pair_id", "x_series_id", "y_series_id"]
     pairs = t.series_pairs.select(*key).distinct()
-    loads = _store_new_loads(spark, data_dir, store)
-    covered = store.versions("panel_pairs").agg(F.max("note")).first()[0] or ""
-    touched = loads.where(F.col("v") > covered).select("series_id").distinct()
-    unseen = pairs.join(store.read_all("panel_pairs", _PANEL_SCHEMA).select(*key).distinct(), key, "left_anti")
-    changed = unseen.unionByName(pairs.join(touched, pairs["x_series_id"] == touched["series_id"], "left_semi")).unionByName(
-        pairs.join(touched, pairs["y_series_id"] == touched["series_id"], "left_semi")).distinct()
-    rows = panel.add_row_lags(panel.pair_rows(cleaning.clean_monthly_values(loads), changed), "x", ["pair_id"],
-                              prefix="x_lag")
-    store.add("panel_pairs", rows.join(changed, "pair_id").select(*_PANEL_SCHEMA.fieldNames()),
-              note=store.current_version("loads") or "")
-    stored = store.read_all("panel_pairs", _PANEL_SCHEMA)
-    newest = stored.groupBy(*key).agg(F.max("v").alias("v")).join(pairs, key, "left_semi")
-    current = stored.join(newest, [*key, "v"], "left_semi")
+    covered = store.read_appended("panel_loads", _COVERED_SCHEMA)
+
+    def finished() -> DataFrame:
+        done = store.read_appended("panel_loads", _COVERED_SCHEMA).select("refresh").distinct()
+        return store.read_appended("panel_pairs", _PANEL_SCHEMA).join(done, "refresh", "left_semi")
+
+    changed = pairs.join(finished().select(*key).distinct(), key, "left_anti")
+    in_store = {r[0] for r in loads.stored().select("load").distinct().collect()}
+    for step in loads.steps(covered.select("load"), loads_at_once) or [[]]:
+        if new := [load for load in step if load not in in_store]:
+            loads.apply(new)
+        touched = loads.stored().where(F.col("load").isin(step) & F.col("valid")).select("series_id").distinct()
+        for side in ("x_series_id", "y_series_id"):
+            changed = changed.unionByName(pairs.join(touched, pairs[side] == touched["series_id"], "left_semi"))
+        changed = changed.distinct()
+        rows = panel.add_row_lags(panel.pair_rows(loads.current(), changed), "x", ["pair_id"], prefix="x_lag")
+        refresh = new_run()
+        store.append("panel_pairs", rows.join(changed, "pair_id").withColumn("refresh", F.lit(refresh)).select(
+            *_PANEL_SCHEMA.fieldNames()), partition_by=["refresh"])
+        store.append("panel_loads", spark.createDataFrame([(load, refresh) for load in step or [None]], _COVERED_SCHEMA))
+        changed = pairs.limit(0)
+    newest = finished().groupBy(*key).agg(F.max("refresh").alias("refresh")).join(pairs, key, "left_semi")
+    current = finished().join(newest, [*key, "refresh"], "left_semi")
     return regimes.load_regime_set(t.regime_calendar, Q.SHOCKS).label(current).select(
         "pair_id", "period", "date", "x", "y", "x_lag3", "x_lag6", "x_lag12", "regime")
 
@@ -187,8 +246,7 @@ def _ingest(spark: SparkSession, data_dir: str, store: TableStore, name: str, cu
             key: str, quarantine: DataFrame | None) -> DataFrame:
     if quarantine is not None:
         store.replace(f"{name}_quarantine", quarantine)
-    store.replace(name, current, sort_by=[key, "period"])
-    stored = store.read(name)
+    stored = store.replace(name, current, sort_by=[key, "period"])
     _profile_and_warn(stored, key, name)
     return stored
 
@@ -237,19 +295,14 @@ def validate_monthly_data(spark: SparkSession, data_dir: str, store: TableStore
     store = store or dataset_store(spark, data_dir, "validation")
     t = Tables(spark, data_dir)
     typed = cleaning.load_typed(t.monthly_values)
-    store.replace("coverage_results", quality.coverage_check(typed, t.coverage_manifest))
-    coverage = store.read("coverage_results")
+    coverage = store.replace("coverage_results", quality.coverage_check(typed, t.coverage_manifest))
     failed = coverage.where(~F.col("passed")).count()
-    if failed == 0:
-        store.replace("reference_results", quality.reference_value_check(typed, t.expectations))
-        reference = store.read("reference_results")
-    else:
+    checks = quality.reference_value_check(typed, t.expectations)
+    if failed:
         log.warning("%d coverage checks failed; reference-value checks skipped", failed)
-        store.replace("reference_results", quality.reference_value_check(typed, t.expectations).where(F.lit(False)))
-        reference = store.read("reference_results")
-    summary = quality.validation_summary(coverage, reference)
-    store.replace("verdict", summary)
-    return store.read("verdict")
+        checks = checks.where(F.lit(False))
+    reference = store.replace("reference_results", checks)
+    return store.replace("verdict", quality.validation_summary(coverage, reference))
 
 
 _EXPORT_SCHEMA = {
@@ -264,34 +317,32 @@ _EXPORT_SCHEMA = {
 }
 
 
-def export_monthly_csv(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def export_monthly_csv(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write the current monthly tables as CSV folders (BOM header, NULL as empty).
 
-    Each run writes a fresh folder; readers use the newest.  The files are read
-    back and their per-series line counts compared with the exported tables.
+    The folders ``deliveries`` and ``cubes`` lie in one named for the Spark
+    application.  Each further export of that application replaces their files;
+    those of other applications stay.  The files are read back and
+    their line counts per series compared with the exported tables.
     """
-    store = dataset_store(spark, data_dir, "csv_export") if out_root is None else TableStore(spark, out_root)
-    version = store.new_folder("export")
+    store = store or dataset_store(spark, data_dir, "csv_export")
     tables = {
         "deliveries": (Q.ingest_rate_deliveries_rows(spark, data_dir), "series_id"),
         "cubes": (Q.current_cube_values(spark, data_dir), "series_code"),
     }
     results = []
     for dataset, (df, key) in tables.items():
-        path = f"{version}/{dataset}"
-        write_csv_with_bom(df.orderBy(key, "period"), path)
+        exported = store.replace(dataset, df)
+        path = f"{store.root}/export-{spark.sparkContext.applicationId}/{dataset}"
+        write_csv_with_bom(exported.orderBy(key, "period"), path)
         back = read_csv_with_bom(spark, path, _EXPORT_SCHEMA[dataset])
-        written = back.groupBy(F.col(key).cast("string").alias("series")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"))
-        expected = df.groupBy(F.col(key).cast("string").alias("series")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("expected"))
-        w, e = written.alias("w"), expected.alias("e")
+        count = lambda rows: rows.groupBy(F.col(key).cast("string").alias("series")).agg(F.count(F.lit(1)).alias("rows"))
+        w, e = count(back).alias("w"), count(exported).alias("e")
         mismatched = w.join(e, F.col("w.series").eqNullSafe(F.col("e.series")), "full").where(
-            ~F.col("w.rows").eqNullSafe(F.col("e.expected"))).count()
+            ~F.col("w.rows").eqNullSafe(F.col("e.rows"))).count()
         if mismatched:
             raise RuntimeError(f"CSV export of {dataset}: {mismatched} series differ after read-back")
-        results.append(written.select(F.lit(dataset).alias("dataset"), "series", "rows"))
-    store.commit_folder("export", version)
+        results.append(count(back).select(F.lit(dataset).alias("dataset"), "series", "rows"))
     return results[0].unionByName(results[1])
 
 
@@ -303,8 +354,7 @@ def regime_significance_report(spark: SparkSession, data_dir: str, store: TableS
     t = Tables(spark, data_dir)
     rs = regimes.load_regime_set(t.regime_calendar, Q.SHOCKS)
     clean = cleaning.clean_monthly_values(t.monthly_values)
-    store.replace("analysis_panel", panel.analysis_panel(clean, t.series_pairs, rs))
-    pnl = store.read("analysis_panel")
+    pnl = store.replace("analysis_panel", panel.analysis_panel(clean, t.series_pairs, rs))
     store.replace("quantile_summary", distributions.quantile_summary(clean))
     store.replace("lagged_pearson", reports.lagged_pearson_report(correlation.lagged_pearson(pnl)))
     y_values = pnl.select("pair_id", "period", F.col("y").alias("value"))
@@ -316,5 +366,4 @@ def regime_significance_report(spark: SparkSession, data_dir: str, store: TableS
     ).withColumnRenamed("regime", "panel")
     store.replace("loess_y_on_x_lag12", distributions.loess_fit(pts, ["pair_id", "panel"]))
     tests = correlation.spearman_by_regime(pnl, t.series_pairs, rs.labels)
-    store.replace("significance_table", reports.significance_table(tests, rs.labels))
-    return store.read("significance_table")
+    return store.replace("significance_table", reports.significance_table(tests, rs.labels))

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.operators import (
+    as_known,
     cleaning,
     correlation,
     distributions,
+    forecasts,
     multiple_testing,
+    pair_models,
     panel,
     quality,
     regime_tests,
@@ -237,6 +240,58 @@ def spearman_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted.select("pair_id", "regime", "lag", "n", "rho", "p", "p_bh")
 
 
+def findings_by_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly x leads y over all pairs of each kind of relation, and how far shocks change that."""
+    t = Tables(spark, data_dir)
+    checkpoint_root(spark)
+    tests = spearman_by_regime_lag(spark, data_dir).checkpoint()
+    gaps = regime_tests.regime_difference(tests, _shock_set(t).default_label)
+    return reports.findings_by_relation(tests, gaps, t.series_pairs)
+
+
+def tests_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main rank tests as they stood after each load of a pair's data, beside the latest rho."""
+    t = Tables(spark, data_dir)
+    rs = _shock_set(t)
+    values, pairs = as_known.pairs_as_known(cleaning.load_typed(t.monthly_values), t.series_pairs)
+    tests = correlation.spearman_by_regime(panel.analysis_panel(values, pairs, rs), pairs, rs.labels)
+    return as_known.with_final_rho(tests)
+
+
+def rho_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main rank correlations with 95 % intervals that allow for autocorrelated months."""
+    t = Tables(spark, data_dir)
+    rs = _shock_set(t)
+    pnl = panel.analysis_panel(cleaning.clean_monthly_values(t.monthly_values), t.series_pairs, rs)
+    tests = correlation.spearman_by_regime(pnl, t.series_pairs, rs.labels).drop("p")
+    found = tests.join(pair_models.rho_intervals(pnl), ["pair_id", "regime", "lag"], "left")
+    has_rho = F.col("rho").isNotNull()
+    return found.withColumns({c: F.when(has_rho, F.col(c)) for c in ("low", "high")})
+
+
+def granger_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether x's past improves the prediction of y beyond y's own past, and the reverse."""
+    return pair_models.granger_test(analysis_panel(spark, data_dir))
+
+
+def relation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months with a relation of their own between y and x lagged 12 rows, found from the data."""
+    return pair_models.relation_breaks(analysis_panel(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well x forecasts y 3, 6 and 12 rows ahead with past data only, in calm months and in shocks."""
+    t = Tables(spark, data_dir)
+    rs = _shock_set(t)
+    pnl = panel.analysis_panel(cleaning.clean_monthly_values(t.monthly_values), t.series_pairs, rs)
+    return forecasts.forecast_backtest(pnl, t.series_pairs, rs.labels)
+
+
+def forecast_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """y's next twelve months per pair from the x values known already, with a 95 % range."""
+    return forecasts.forecast_ahead(analysis_panel(spark, data_dir))
+
+
 def spearman_by_regime_calendar_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_regime(spark, data_dir, SHOCKS, calendar_lags=True)
 
@@ -332,6 +387,26 @@ def current_cube_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_indicator_cube_rows(spark, data_dir).unionByName(ingest_price_cube_rows(spark, data_dir))
 
 
+def monthly_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly values of every source, with the series id that the catalog has for a source's code.
+
+    Columns: origin, series_code (NULL where a source has ids of its own), series_id,
+    period, date, value, known (whether there is an id).  Codes are compared
+    exactly; of several catalog rows with one code the smallest series_id counts.
+    """
+    t = Tables(spark, data_dir)
+    cube = landed.latest_cell_values(landed.counted_cells(landed.delivered_cells(t.landed_responses)), ["body_format"])
+    coded = cube.withColumnRenamed("body_format", "origin").replace(
+        {"cube_keyed": "keyed_cube", "cube_single": "single_cube"}, subset=["origin"]).unionByName(
+        landed.ingest_rate_api(t.landed_responses).withColumn("origin", F.lit("rate_api")))
+    ids = t.series_catalog.groupBy("series_code").agg(F.min("series_id").alias("series_id"))
+    own = cleaning.clean_monthly_values(t.monthly_values).withColumn("origin", F.lit("partner")).unionByName(
+        dlv.ingest_rate_deliveries(t.obs_deliveries).withColumn("origin", F.lit("deliveries")))
+    placed = coded.join(ids, "series_code", "left").withColumn("known", F.col("series_id").isNotNull())
+    both = placed.unionByName(own.withColumns({"series_code": F.lit(None).cast("string"), "known": F.lit(True)}))
+    return both.select("origin", "series_code", "series_id", "period", "date", "value", "known")
+
+
 def dimension_select(spark: SparkSession, data_dir: str, codes: list[str] | None = None,
                      start: str = "2008M01", end: str = "2012M12") -> DataFrame:
     """Current cube cells for given series codes and an inclusive period range.

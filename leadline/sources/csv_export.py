@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
+#: Folders that this process has written, the only ones it may replace.
+_WRITTEN: set[str] = set()
+
 
 def write_csv_with_bom(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new CSV folder at ``path`` (the folder must not exist yet)."""
+    """Write ``df`` as a CSV folder at ``path``, in place of what this process wrote there before.
+
+    A folder from elsewhere is an error and stays as it is.
+    """
     first, *rest = df.columns
     out = df.withColumnRenamed(first, BOM + first)
     (
-        out.write.option("header", True)
+        out.write.mode("overwrite" if path in _WRITTEN else "error")
+        .option("header", True)
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -29,6 +36,7 @@ def write_csv_with_bom(df: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .csv(path)
     )
+    _WRITTEN.add(path)
 
 
 def read_csv_with_bom(spark: SparkSession, path: str, schema) -> DataFrame:

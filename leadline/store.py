@@ -1,14 +1,14 @@
-"""Versioned Parquet tables for jobs that replace or upsert stored results.
+"""Stored tables: ordinary partitioned Parquet tables in the session's shared folder.
 
-A stored table is a folder of immutable versions plus an append-only commit
-log.  Replacing a table writes a new version folder and then appends one row
-to the log; readers take the newest committed version.  A job that dies
-half-way leaves an uncommitted folder that no reader sees, so a rerun gives
-the same result, and nothing the store did not write itself is ever deleted.
+Replacing a table writes the partition ``run`` of that moment; readers take the
+newest run.  Spark commits a write as a whole, so a job that dies half-way
+leaves no run behind and a rerun gives the same result.  Earlier runs stay
+until whoever owns the folder removes them: the library deletes no data that
+another run has written.
 
-The store lives under a shared folder: the ``leadline.store.dir`` setting if
-present, else ``<spark.checkpoint.dir>/leadline-store``.  Only a local-mode
-session without either setting gets a private temporary folder.
+Tables lie under the ``leadline.store.dir`` setting if present, else under
+``<spark.checkpoint.dir>/leadline-store``.  Only a local-mode session without
+either setting gets a private temporary folder.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,6 @@ from pyspark.sql import types as T
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("committed_at", T.StringType()),
-        T.StructField("note", T.StringType()),
-    ]
-)
-
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
@@ -68,103 +61,50 @@ def store_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/leadline-store"
 
 
-def _new_version() -> str:
+def new_run() -> str:
+    """A name for a write; later ones sort behind earlier ones."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 class TableStore:
-    """Named, versioned tables under one root folder."""
+    """Named tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or store_root(spark)).rstrip("/")
 
-    def _log_path(self, name: str) -> str:
-        return f"{self.root}/{name}/_commits"
-
-    def versions(self, name: str) -> DataFrame:
-        """Committed versions of a table (empty if none)."""
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self._log_path(name))
-        except AnalysisException as error:
-            return self._none_yet(error, _LOG_SCHEMA)
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
-    def current_version(self, name: str) -> str | None:
-        row = self.versions(name).agg(F.max("version").alias("v")).first()
-        return row["v"] if row else None
+    def replace(self, name: str, df: DataFrame, sort_by: Sequence[str] = (),
+                partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write ``df`` as the table's newest run; return the table read back from it."""
+        folder = f"{self.path(name)}/run={new_run()}"
+        rows = df.sortWithinPartitions(*sort_by) if sort_by else df
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder).select(df.columns)
 
-    def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+    def read(self, name: str) -> DataFrame:
+        """The table's newest run."""
+        runs = self.spark.read.parquet(self.path(name))
+        newest = runs.agg(F.max("run")).first()[0]
+        return runs.where(F.col("run") == newest).drop("run")
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
-            if schema is None:
-                raise FileNotFoundError(f"stored table {name!r} has no committed version")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(f"{self.root}/{name}/v={version}")
-
-    def replace(
-        self, name: str, df: DataFrame, note: str = "", sort_by: list[str] | None = None
-    ) -> str:
-        """Write ``df`` as the new current version of ``name``; return the version."""
-        return self.add(name, df.sortWithinPartitions(*sort_by) if sort_by else df, note)
-
-    def add(self, name: str, df: DataFrame, note: str = "", partition_by: tuple[str, ...] = ()) -> str:
-        """Write ``df`` as one more version of ``name``, for readers of all versions; return the version."""
-        version = _new_version()
-        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/v={version}")
-        self._commit(name, version, note)
-        return version
-
-    def read_all(self, name: str, schema: T.StructType) -> DataFrame:
-        """The rows of every committed version, with the version as column ``v``."""
-        schema = T.StructType([*schema.fields, T.StructField("v", T.StringType())])
-        folders = [f"{self.root}/{name}/v={row['version']}" for row in self.versions(name).collect()]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*folders)
-
-    def _commit(self, name: str, version: str, note: str) -> None:
-        stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
-        row = self.spark.createDataFrame([(version, stamp, note)], _LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").json(self._log_path(name))
-
-    def new_folder(self, name: str) -> str:
-        """A fresh, uncommitted version folder of ``name`` for writers other than Parquet."""
-        self._pending = getattr(self, "_pending", {})
-        version = _new_version()
-        self._pending[name] = version
-        return f"{self.root}/{name}/v={version}"
-
-    def commit_folder(self, name: str, folder: str) -> None:
-        version = folder.rsplit("/v=", 1)[1]
-        self._commit(name, version, "")
-
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Append rows to an append-only table (a log or a quarantine)."""
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/rows")
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a table that only grows (a log or a quarantine)."""
+        df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
 
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
+        """All rows of a table that grows; none where nothing was ever written, while a failed read is an error."""
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/rows")
+            return self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException as error:
-            return self._none_yet(error, schema)
-
-    def _none_yet(self, error: AnalysisException, schema: T.StructType) -> DataFrame:
-        """No rows where nothing was ever written; any other failed read is an error."""
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise error
-        return self.spark.createDataFrame([], schema)
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
 
 def run_scoped_store(spark: SparkSession, job: str) -> TableStore:
     """A store in a fresh folder for one job run, under the session's store root."""
-    return TableStore(spark, f"{store_root(spark)}/{job}/run-{_new_version()}")
+    return TableStore(spark, f"{store_root(spark)}/{job}/run-{new_run()}")

@@ -17,10 +17,13 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from leadline.plans import jobs, queries
-from leadline.plans.reference_sql import ANALYSIS_PANEL, CLEAN_MONTHLY_VALUES, LATEST_OBSERVATIONS
+from leadline.plans.reference_sql import ANALYSIS_PANEL, CLEAN_MONTHLY_VALUES, LATEST_OBSERVATIONS, REFERENCE_SQL
+from leadline.sources.csv_export import write_csv_with_bom
 from leadline.sources.tables import SCHEMAS, table_path
+from leadline.store import TableStore
 from leadline.streaming import upserts
 
 from compare import assert_same_rows
@@ -407,7 +410,7 @@ def brute_cube_cells(data_dir: str) -> pd.DataFrame:
             else:
                 code, period = r.contents_code, (key[0] if key else None)
             number = _is_number(raw)
-            marker = raw in ("..", "")
+            marker = raw == ".." or (raw == "" and r.body_format == "cube_single")
             out.append((r.response_id, r.fetched_at, code, period, raw, float(raw) if number else None,
                         marker, not number and not marker))
     return pd.DataFrame(out, columns=["response_id", "fetched_at", "series_code", "period", "raw_value",
@@ -580,18 +583,78 @@ def test_calendar_panel_equals_row_panel_without_gaps(spark, data_dir):
 
 
 def test_export_csv_has_bom_header_and_counts(spark, data_dir, tmp_path):
-    out_root = str(tmp_path / "exports")
-    got = jobs.export_monthly_csv(spark, data_dir, out_root=out_root).toPandas()
-    folders = glob.glob(f"{out_root}/export/v=*/deliveries")
-    assert len(folders) == 1
-    parts = sorted(glob.glob(f"{folders[0]}/part-*.csv"))
-    lines = 0
-    for part in parts:
-        raw = open(part, "rb").read()
-        if raw:
-            assert raw.startswith(b"\xef\xbb\xbfseries_id,period,date,value\n")
-            lines += raw.count(b"\n") - 1
-    assert lines == int(got[got["dataset"] == "deliveries"]["rows"].sum())
+    """A second export leaves only its own files; a folder of other origin is never replaced."""
+    store = TableStore(spark, str(tmp_path))
+    jobs.export_monthly_csv(spark, data_dir, store)
+    earlier = set(glob.glob(f"{tmp_path}/export-*/*/part-*.csv"))
+    got = jobs.export_monthly_csv(spark, data_dir, store).toPandas()
+    assert not earlier & set(glob.glob(f"{tmp_path}/export-*/*/part-*.csv"))
+    for dataset, key in (("deliveries", "series_id"), ("cubes", "series_code")):
+        lines = 0
+        for part in glob.glob(f"{tmp_path}/export-*/{dataset}/part-*.csv"):
+            raw = open(part, "rb").read()
+            if raw:
+                assert raw.startswith(b"\xef\xbb\xbf" + f"{key},period,date,value\n".encode())
+                lines += raw.count(b"\n") - 1
+        assert lines == int(got[got["dataset"] == dataset]["rows"].sum()) > 0
+    (tmp_path / "other").mkdir()
+    with pytest.raises(AnalysisException):
+        write_csv_with_bom(spark.range(1), str(tmp_path / "other"))
+
+
+def brute_monthly_store(data_dir: str) -> pd.DataFrame:
+    """Rows per origin from the single jobs' own brute-force versions."""
+    catalog = pd.read_parquet(table_path(data_dir, "series_catalog"))
+    ids = catalog.groupby("series_code")["series_id"].min()
+    cells = brute_cube_cells(data_dir)
+    cells["origin"] = cells["response_id"].map(_responses(data_dir).set_index("response_id")["body_format"]).map(
+        {"cube_keyed": "keyed_cube", "cube_single": "single_cube"})
+    cells = cells[~cells["is_junk"]].sort_values(["fetched_at", "response_id"])
+    coded = cells.groupby(["origin", "series_code", "period"]).tail(1)[["origin", "series_code", "period", "value"]]
+    days = [(r.contents_code, e["date"], r.fetched_at, r.response_id, e.get("value")) for r in _responses(data_dir).itertuples()
+            if r.body_format == "obs_list" and r.http_status == 200 and isinstance(_parse(r.body), list) for e in _parse(r.body)]
+    days = pd.DataFrame(days, columns=["series_code", "date", "at", "id", "value"]).sort_values(["at", "id"])
+    days = days.groupby(["series_code", "date"]).tail(1).assign(value=lambda d: d["value"].astype(float))
+    days["period"] = days["date"].str[:4] + "M" + days["date"].str[5:7]
+    means = days.groupby(["series_code", "period"])["value"].mean().reset_index().assign(origin="rate_api")
+    coded = pd.concat([coded, means])
+    coded["series_id"] = coded["series_code"].map(ids)
+    own = [duck(data_dir, CLEAN_MONTHLY_VALUES).assign(origin="partner"),
+           duck(data_dir, REFERENCE_SQL["ingest_rate_deliveries"]).assign(origin="deliveries")]
+    rows = pd.concat([coded.dropna(subset=["series_id"]), *own])[["origin", "series_id", "period", "value"]]
+    return rows.astype({"series_id": "int64"})
+
+
+def test_monthly_store_holds_every_source_under_common_ids(spark, data_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    got = jobs.build_monthly_store(spark, data_dir, store).toPandas()
+    assert (got["period"] == pd.to_datetime(got["date"]).dt.strftime("%YM%m")).all()
+    assert_same_rows(got.drop(columns="date"), brute_monthly_store(data_dir), rel=1e-9)
+    aside = store.read("monthly_by_source").where("NOT known").toPandas()
+    known = set(pd.read_parquet(table_path(data_dir, "series_catalog"))["series_code"])
+    assert not set(aside["series_code"].dropna()) & known
+
+
+def test_version_history(spark, data_dir):
+    cells = brute_cube_cells(data_dir)
+    cells = cells[~cells["is_junk"] & cells["period"].notna()].sort_values(["fetched_at", "response_id"])
+    out = []
+    for (code, period), g in cells.groupby(["series_code", "period"]):
+        g = g.drop_duplicates("fetched_at", keep="last")
+        runs: list[list] = []
+        for at, value in zip(g["fetched_at"], g["value"]):
+            value = None if pd.isna(value) else float(value)
+            if runs and runs[-1][0] == value:
+                runs[-1][2] += 1
+            else:
+                runs.append([value, at, 1])
+        ends = [r[1] for r in runs[1:]] + [None]
+        out += [(code, period, i, v, at, end, n) for i, ((v, at, n), end) in enumerate(zip(runs, ends), 1)]
+    exp = pd.DataFrame(out, columns=["series_code", "period", "version", "value", "known_from", "known_to", "n_fetches"])
+    history = jobs.build_version_history(spark, data_dir)
+    assert_same_rows(history.toPandas(), exp)
+    current = history.where("known_to IS NULL").select("series_code", "period", "value").toPandas()
+    assert_same_rows(current, queries.current_cube_values(spark, data_dir).drop("date").toPandas())
 
 
 def test_stream_cube_equals_batch(spark, data_dir):

@@ -370,6 +370,31 @@ def test_malformed_bodies_and_cells_are_set_aside(spark):
     assert [r["response_id"] for r in landed.observation_list_cells(table).collect()] == [6]
 
 
+def test_empty_text_marks_a_missing_value_only_in_single_key_cubes(spark):
+    """Made-up responses with an empty cell each."""
+    at = dt.datetime(2030, 1, 1)
+    rows = [(1, "s", "p", "cube_keyed", "C", at, 200, '{"data":[{"key":["A","2030M01"],"values":[""]}]}'),
+            (2, "s", "p", "cube_single", "C", at, 200, '{"data":[{"key":["2030M01"],"values":[""]}]}')]
+    table = spark.createDataFrame(rows, SCHEMAS["landed_responses"])
+    cells = {r["response_id"]: (r["is_marker"], r["is_junk"]) for r in landed.cube_cells(table).collect()}
+    assert cells == {1: (False, True), 2: (True, False)}
+    assert [r["series_code"] for r in landed.ingest_cube(table, "cube_keyed").collect()] == []
+    assert [(r["response_id"], r["reason"]) for r in landed.cube_quarantine(table).collect()] == [(1, "junk_value")]
+
+
+def test_versions_of_a_cell(spark):
+    at = lambda day: dt.datetime(2030, 1, day)
+    # Made-up fetches, not in order: a copy, two responses at one time, a value that comes back, NULLs, and -0 after 0.
+    fetches = [("A", 4, 9, 2.0), ("A", 1, 1, 1.0), ("A", 1, 1, 1.0), ("A", 2, 2, 9.0), ("A", 2, 3, 1.0), ("A", 5, 10, 1.0),
+               ("B", 1, 1, None), ("B", 2, 2, None), ("B", 3, 3, 0.0), ("B", 4, 4, -0.0)]
+    counted = spark.createDataFrame([(c, "2030M01", at(d), i, v) for c, d, i, v in fetches],
+                                    "series_code string, period string, fetched_at timestamp_ntz, response_id long, value double")
+    got = sorted((r["series_code"], r["version"], r["value"], r["known_from"].day, r["known_to"] and r["known_to"].day,
+                  r["n_fetches"]) for r in landed.version_history(counted).collect())
+    assert got == [("A", 1, 1.0, 1, 4, 2), ("A", 2, 2.0, 4, 5, 1), ("A", 3, 1.0, 5, None, 1),
+                   ("B", 1, None, 1, 3, 2), ("B", 2, 0.0, 3, None, 2)]
+
+
 def test_negative_zero_is_no_revision(spark):
     at = lambda day: dt.datetime(2030, 1, day)
     cells = spark.createDataFrame(
@@ -381,9 +406,9 @@ def test_negative_zero_is_no_revision(spark):
 
 def test_a_failed_read_is_no_empty_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    assert store.read_appended("log", SCHEMAS["series_pairs"]).isEmpty() and not store.exists("log")
-    (tmp_path / "store" / "log" / "rows").mkdir(parents=True)
-    (tmp_path / "store" / "log" / "rows" / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    assert store.read_appended("log", SCHEMAS["series_pairs"]).isEmpty()
+    (tmp_path / "store" / "log").mkdir(parents=True)
+    (tmp_path / "store" / "log" / "part-0.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises(Exception):
         store.read_appended("log", SCHEMAS["series_pairs"]).collect()
 

@@ -36,12 +36,14 @@ def rows_of(df):
 def test_loads_are_stored_one_by_one_and_only_once(spark, tmp_path):
     store = TableStore(spark, f"{tmp_path}/store")
     first = write_tables(spark, tmp_path / "a", {1: [1, 2], 2: [2]}, [(7, 1, 2)])
-    assert rows_of(jobs.partner_load_merge(spark, first, store)) == rows_of(queries.clean_monthly_values(spark, first))
-    assert len(list((tmp_path / "store/loads").glob("v=*/load=*"))) == 2
-    jobs.partner_load_merge(spark, first, store)
+    for _ in range(2):
+        got = jobs.partner_load_merge(spark, first, store)
+        assert rows_of(got) == rows_of(queries.clean_monthly_values(spark, first))
+        assert len(list((tmp_path / "store/partner_values").glob("load=*"))) == 2
+        assert [r["period"] for r in store.read_appended("partner_values", jobs._VALUES_SCHEMA).where("NOT valid").collect()] == ["bad"]
     more = write_tables(spark, tmp_path / "b", {1: [1, 2], 2: [2], 3: [1]}, [(7, 1, 2)])
     assert rows_of(jobs.partner_load_merge(spark, more, store)) == rows_of(queries.clean_monthly_values(spark, more))
-    assert len(list((tmp_path / "store/loads").glob("v=*/load=*"))) == 3
+    assert len(list((tmp_path / "store/partner_values").glob("load=*"))) == 3
 
 
 def test_panel_refresh_follows_new_loads_pairs_and_calendars(spark, tmp_path):
@@ -54,18 +56,33 @@ def test_panel_refresh_follows_new_loads_pairs_and_calendars(spark, tmp_path):
     for folder in inputs:
         assert rows_of(jobs.incremental_panel_refresh(spark, folder, store)) == rows_of(
             queries.analysis_panel(spark, folder))
-    refreshed = store.read_all("panel_pairs", jobs._PANEL_SCHEMA).groupBy("v").agg({"pair_id": "collect_set"}).collect()
-    assert [sorted(r[1]) for r in sorted(refreshed)] == [[7, 8], [7], [7, 9]]
+    refreshed = store.read_appended("panel_pairs", jobs._PANEL_SCHEMA).groupBy("refresh").agg({"pair_id": "collect_set"})
+    assert [sorted(r[1]) for r in sorted(refreshed.collect())] == [[7, 8], [7], [7, 9]]
 
 
 def test_run_after_a_stop_takes_the_loads_left(spark, tmp_path, monkeypatch):
     store = TableStore(spark, f"{tmp_path}/store")
-    folder = write_tables(spark, tmp_path / "a", {1: [1, 2], 2: [1]}, [(7, 1, 2)])
-    with monkeypatch.context() as broken:
-        broken.setattr(TableStore, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
-        with pytest.raises(RuntimeError, match="stopped"):
-            jobs.incremental_panel_refresh(spark, folder, store)
-    assert rows_of(jobs.incremental_panel_refresh(spark, folder, store)) == rows_of(queries.analysis_panel(spark, folder))
+    folder = write_tables(spark, tmp_path / "a", {1: [1, 2], 2: [1], 3: [2], 4: [1, 2]}, [(7, 1, 2)])
+    apply, applied = jobs._PartnerLoads.apply, []
+
+    def stopping(self, loads):
+        if len(applied) == 2:
+            raise RuntimeError("stopped")
+        applied.append(loads)
+        apply(self, loads)
+
+    for job in (jobs.partner_load_merge, jobs.incremental_panel_refresh):
+        store, applied = TableStore(spark, f"{tmp_path}/{job.__name__}"), []
+        with monkeypatch.context() as broken:
+            broken.setattr(jobs._PartnerLoads, "apply", stopping)
+            with pytest.raises(RuntimeError, match="stopped"):
+                job(spark, folder, store, loads_at_once=1)
+        with monkeypatch.context() as watched:
+            watched.setattr(jobs._PartnerLoads, "apply", lambda self, loads: (applied.append(loads), apply(self, loads)))
+            got = job(spark, folder, store, loads_at_once=1)
+        assert [load[0][:8] for load in applied] == ["20240101", "20240102", "20240103", "20240104"]
+        whole = queries.clean_monthly_values if job is jobs.partner_load_merge else queries.analysis_panel
+        assert rows_of(got) == rows_of(whole(spark, folder))
 
 
 def test_csv_files_load_by_header_and_set_odd_lines_aside(spark, tmp_path):
