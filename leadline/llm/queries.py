@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.llm import exact, id_files, licenses, lines, mixing, packing, passages, quality, simhash, warc
+from leadline.llm import (
+    exact,
+    id_files,
+    licenses,
+    lines,
+    mixing,
+    packing,
+    passages,
+    quality,
+    search,
+    simhash,
+    toxicity,
+    warc,
+    whitening,
+)
 from leadline.llm.shared import stored
 
 
@@ -86,3 +100,21 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases of every document, with the labels that the signature rules add."""
     found = licenses.scan_licenses(_table(spark, data_dir, "documents"))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight leading principal components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"), components=8)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document; one in five is held out from learning."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    out = toxicity.held_out(F.col("doc_id"))
+    scored = toxicity.score(docs, toxicity.fit(docs.where(~out), labels.where(~out)))
+    return scored.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), most=20)
