@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadline.operators import cleaning, correlation, distributions, panel, quality, regimes, reports
+from leadline.operators import cleaning, correlation, distributions, panel, publishing, quality, regimes, reports
 from leadline.plans import queries as Q
 from leadline.sources import deliveries as dlv
 from leadline.sources import landed
@@ -114,6 +114,19 @@ def build_monthly_store(spark: SparkSession, data_dir: str, store: TableStore |
     return stored.where("known").select("origin", "series_id", "period", "date", "value")
 
 
+def publish_checked_loads(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the published monthly values, leaving out loads that break a known reference value.
+
+    The verdict on every checked load is stored beside them, rejected ones with the checks they failed.
+    """
+    store = store or dataset_store(spark, data_dir, "checked_loads")
+    t = Tables(spark, data_dir)
+    months = publishing.load_months(cleaning.load_typed(t.monthly_values))
+    verdicts = store.replace("load_verdicts", publishing.judge_loads(months, t.expectations))
+    log.info("%d loads rejected", verdicts.where(~F.col("accepted")).count())
+    return store.replace("published_months", publishing.published_months(months, verdicts), sort_by=["series_id", "period"])
+
+
 _VALUES_SCHEMA = T.StructType(
     [
         T.StructField("series_id", T.LongType()),

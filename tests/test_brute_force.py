@@ -635,6 +635,31 @@ def test_monthly_store_holds_every_source_under_common_ids(spark, data_dir, tmp_
     assert not set(aside["series_code"].dropna()) & known
 
 
+def test_published_loads_meet_every_expectation(spark, data_dir, tmp_path):
+    """Load by load in plain Python: a load that breaks a check changes nothing."""
+    rows = duck(data_dir, REFERENCE_SQL["load_typed_tables"])
+    checks = pd.read_parquet(table_path(data_dir, "expectations"))
+    out, rejected = [], set()
+    for series, loads in rows.groupby("series_id"):
+        mine, published = checks[checks["series_id"] == series], {}
+        for at, load in loads.groupby("loaded_at"):
+            values = load.groupby("period")["value"].max()
+            now = published | {p: (v, at) for p, v in values.items()}
+            holds = [c.period in now and not pd.isna(now[c.period][0]) and abs(now[c.period][0] - c.expected) <= c.tolerance
+                     for c in mine.itertuples()]
+            if all(holds):
+                published = now
+            else:
+                rejected.add((series, at, tuple(sorted(mine["check_id"][[not h for h in holds]]))))
+        out += [(series, p, v, at) for p, (v, at) in published.items()]
+    exp = pd.DataFrame(out, columns=["series_id", "period", "value", "loaded_at"])
+    store = TableStore(spark, str(tmp_path))
+    got = jobs.publish_checked_loads(spark, data_dir, store).toPandas()
+    assert_same_rows(got.drop(columns="date"), exp)
+    kept = store.read("load_verdicts").where("NOT accepted").collect()
+    assert {(r["series_id"], pd.Timestamp(r["loaded_at"]), tuple(r["failed"])) for r in kept} == rejected and rejected
+
+
 def test_version_history(spark, data_dir):
     cells = brute_cube_cells(data_dir)
     cells = cells[~cells["is_junk"] & cells["period"].notna()].sort_values(["fetched_at", "response_id"])
