@@ -356,37 +356,3 @@ def lead_stability(scan: DataFrame, overall: str = OVERALL) -> DataFrame:
         at_overall.alias("rho_at_overall_lag"),
         (at_overall - F.col("overall_rho")).alias("rho_gap"),
     )
-
-
-def rolling_spearman(panel: DataFrame, lag: int = 12, window: int = 60) -> DataFrame:
-    """Spearman rho of y with x lagged ``lag`` rows over trailing ``window``-row windows.
-
-    Each complete panel row is copied to the (at most ``window``) windows that
-    contain it, keyed by the window's last row; ranks are then taken per
-    window.  A row lacking x or y counts in no window, so it is copied only to
-    the window it ends, which still needs its period.
-    """
-    w = Window.partitionBy("pair_id").orderBy("period")
-    pos = spread_by_key(panel, ["pair_id"]).select(
-        "pair_id", "period", F.col(lag_name(lag)).alias("xv"), F.col("y").alias("yv"),
-        F.row_number().over(w).alias("pos"),
-        F.count(F.lit(1)).over(Window.partitionBy("pair_id")).alias("cnt"),
-    )
-    first_end = F.greatest(F.col("pos"), F.lit(window))
-    last_end = F.least(F.col("pos") + (window - 1), F.col("cnt"))
-    complete = F.col("xv").isNotNull() & F.col("yv").isNotNull()
-    ends = (
-        F.when(complete & (first_end <= last_end), F.sequence(first_end, last_end))
-        .when(~complete & (F.col("pos") >= window), F.array(F.col("pos")))
-    )
-    long = pos.select(
-        "pair_id", "period", "pos", "xv", "yv", F.explode(ends).alias("end_pos"),
-    ).select(
-        "pair_id", "end_pos", "xv", "yv",
-        F.when(F.col("pos") == F.col("end_pos"), F.col("period")).alias("end_period"),
-        complete.alias("complete"),
-    )
-    stats = rank_stats(
-        long, ["pair_id", "end_pos"], extra_aggs=[F.max("end_period").alias("period")], spread=False
-    )
-    return stats.select("pair_id", "period", F.col("n").cast("bigint").alias("n"), "rho")

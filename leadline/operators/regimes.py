@@ -47,28 +47,31 @@ class RegimeSet:
 
 
 def load_regime_set(calendar: DataFrame, name: str) -> RegimeSet:
-    """Read one regime set from the calendar.
+    """Read one regime set from the calendar, in one Spark job.
 
     Where ranges of one priority overlap, the one that starts first wins, then
-    the one that ends first, then the first label.
+    the one that ends first, then the first label.  A range that ends before it
+    starts covers no month.
     """
-    rows = calendar.where(F.col("regime_set") == name)
-    order = F.struct("priority", "start_period", "end_period", "label")
-    first = rows.agg(F.min_by("default_label", order)).first()[0]
-    if first is None:
+    start, end = period_index("start_period"), period_index("end_period")
+    months = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<int>"))
+    order = F.struct("priority", "start_period", "end_period", "label", "default_label")
+    # Besides its months every range has a row without one, from which its label's first place follows.
+    cells = calendar.where(F.col("regime_set") == name).select(
+        order.alias("range"), F.explode(F.concat(F.array(F.lit(None).cast("int")), months)).alias("idx"))
+    found = cells.groupBy("idx", F.when(F.col("idx").isNull(), F.col("range.label")).alias("of")).agg(
+        F.min("range").alias("first")).select("idx", index_to_period("idx").alias("period"), "first").collect()
+    labels = sorted(tuple(r["first"]) for r in found if r["idx"] is None)
+    if not labels:
         raise ValueError(f"regime set {name!r} is not in the calendar")
-    labels = rows.groupBy("label").agg(F.min(order).alias("first")).orderBy("first").collect()
-    months = rows.select(
-        order.alias("order"), F.explode(F.sequence(period_index("start_period"), period_index("end_period"))).alias("idx"),
-    ).groupBy("idx").agg(F.min("order").alias("first")).select(
-        "idx", index_to_period("idx").alias("period"), "first.label").orderBy("idx").collect()
     runs: list[list] = []
-    for month in months:
-        if runs and runs[-1][2] == month["label"] and runs[-1][3] == month["idx"] - 1:
+    for month in sorted((r for r in found if r["idx"] is not None), key=lambda r: r["idx"]):
+        label = month["first"]["label"]
+        if runs and runs[-1][2] == label and runs[-1][3] == month["idx"] - 1:
             runs[-1][1], runs[-1][3] = month["period"], month["idx"]
         else:
-            runs.append([month["period"], month["period"], month["label"], month["idx"]])
-    return RegimeSet(name, tuple((a, b, label) for a, b, label, _ in runs), first, tuple(r["label"] for r in labels))
+            runs.append([month["period"], month["period"], label, month["idx"]])
+    return RegimeSet(name, tuple((a, b, label) for a, b, label, _ in runs), labels[0][4], tuple(r[3] for r in labels))
 
 
 def regime_sets(calendar: DataFrame) -> list[str]:

@@ -134,14 +134,14 @@ def analysis_panel(spark: SparkSession, data_dir: str, regime_set: str = SHOCKS,
     return panel.analysis_panel(clean, t.series_pairs, rs, calendar_lags=calendar_lags)
 
 
-def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_panel(spark: SparkSession, data_dir: str, rs: regimes.RegimeSet | None = None) -> DataFrame:
     """Each indicator with one of its price and one of its rate series, by month."""
     t = Tables(spark, data_dir)
     linked = lambda relation, name: t.series_pairs.where(F.col("relation") == relation).select(
         F.col("x_series_id").alias("indicator"), F.col("y_series_id").alias(name)).distinct()
     panels = linked("indicator_to_prices", "prices").join(linked("indicator_to_rate", "rate"), "indicator")
     wide = panel.wide_panel(cleaning.clean_monthly_values(t.monthly_values), panels, ["indicator", "prices", "rate"])
-    return regimes.load_regime_set(t.regime_calendar, SHOCKS).label(wide).withColumnRenamed("prices_id", "price_id")
+    return (rs or _shock_set(t)).label(wide).withColumnRenamed("prices_id", "price_id")
 
 
 def build_calendar_lag_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +171,8 @@ def recode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_month_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    rows = panel.align_outer(cleaning.clean_monthly_values(t.monthly_values), t.series_pairs)
-    return correlation.same_month_pearson(rows, t.series_pairs)
+    values = cleaning.clean_monthly_values(t.monthly_values).where(F.col("value").isNotNull())
+    return correlation.same_month_pearson(panel.pair_rows(values, t.series_pairs), t.series_pairs)
 
 
 def lagged_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +201,8 @@ def circular_shift_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     return shift_test.circular_shift_spearman(analysis_panel(spark, data_dir), by_regime=True)
 
 
-def _by_regime(spark: SparkSession, data_dir: str, regime_set: str, calendar_lags: bool) -> DataFrame:
+def _by_regime(spark: SparkSession, data_dir: str, rs: regimes.RegimeSet, calendar_lags: bool = False) -> DataFrame:
     t = Tables(spark, data_dir)
-    rs = regimes.load_regime_set(t.regime_calendar, regime_set)
     clean = cleaning.clean_monthly_values(t.monthly_values)
     pnl = panel.analysis_panel(clean, t.series_pairs, rs, calendar_lags=calendar_lags)
     return correlation.spearman_by_regime(pnl, t.series_pairs, rs.labels)
@@ -211,19 +210,19 @@ def _by_regime(spark: SparkSession, data_dir: str, regime_set: str, calendar_lag
 
 def spearman_by_regime_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main result: rho and p per pair, regime (and whole sample) and lag 3/6/12."""
-    return _by_regime(spark, data_dir, SHOCKS, calendar_lags=False)
+    return _by_regime(spark, data_dir, _shock_set(Tables(spark, data_dir)))
 
 
 def regime_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a pair's rank correlation in each shock differs from that in calm months."""
-    calm = regimes.load_regime_set(Tables(spark, data_dir).regime_calendar, SHOCKS).default_label
-    return regime_tests.regime_difference(spearman_by_regime_lag(spark, data_dir), calm)
+    rs = _shock_set(Tables(spark, data_dir))
+    return regime_tests.regime_difference(_by_regime(spark, data_dir, rs), rs.default_label)
 
 
 def partial_spearman_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an indicator still leads prices once the rate is held fixed."""
-    labels = regimes.load_regime_set(Tables(spark, data_dir).regime_calendar, SHOCKS).labels
-    return regime_tests.partial_spearman(wide_panel(spark, data_dir), labels)
+    rs = _shock_set(Tables(spark, data_dir))
+    return regime_tests.partial_spearman(wide_panel(spark, data_dir, rs), rs.labels)
 
 
 def spearman_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,9 +242,10 @@ def spearman_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
 def findings_by_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly x leads y over all pairs of each kind of relation, and how far shocks change that."""
     t = Tables(spark, data_dir)
+    rs = _shock_set(t)
     checkpoint_root(spark)
-    tests = spearman_by_regime_lag(spark, data_dir).checkpoint()
-    gaps = regime_tests.regime_difference(tests, _shock_set(t).default_label)
+    tests = _by_regime(spark, data_dir, rs).checkpoint()
+    gaps = regime_tests.regime_difference(tests, rs.default_label)
     return reports.findings_by_relation(tests, gaps, t.series_pairs)
 
 
@@ -293,11 +293,11 @@ def forecast_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spearman_by_regime_calendar_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_regime(spark, data_dir, SHOCKS, calendar_lags=True)
+    return _by_regime(spark, data_dir, _shock_set(Tables(spark, data_dir)), calendar_lags=True)
 
 
 def regime_tests_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_regime(spark, data_dir, CYCLES, calendar_lags=False)
+    return _by_regime(spark, data_dir, regimes.load_regime_set(Tables(spark, data_dir).regime_calendar, CYCLES))
 
 
 def regime_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,9 +309,8 @@ def regime_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def significance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    rs = _shock_set(t)
-    return reports.significance_table(spearman_by_regime_lag(spark, data_dir), rs.labels)
+    rs = _shock_set(Tables(spark, data_dir))
+    return reports.significance_table(_by_regime(spark, data_dir, rs), rs.labels)
 
 
 def lead_lag_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,7 +337,7 @@ def lead_stability_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation.rolling_spearman(analysis_panel(spark, data_dir))
+    return pair_models.rolling_spearman(analysis_panel(spark, data_dir))
 
 
 def loess_trend(spark: SparkSession, data_dir: str) -> DataFrame:
