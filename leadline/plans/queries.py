@@ -16,6 +16,7 @@ from leadline.operators import (
     correlation,
     distributions,
     forecasts,
+    lead_search,
     multiple_testing,
     pair_models,
     panel,
@@ -239,6 +240,11 @@ def spearman_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted.select("pair_id", "regime", "lag", "n", "rho", "p", "p_bh")
 
 
+def search_leading_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five series that lead each monthly series best, among all others and not only listed pairs."""
+    return lead_search.leading_series(clean_monthly_values(spark, data_dir))
+
+
 def findings_by_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly x leads y over all pairs of each kind of relation, and how far shocks change that."""
     t = Tables(spark, data_dir)

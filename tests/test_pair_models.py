@@ -13,9 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadline.functions.stats import f_test_p, t_quantile
-from leadline.operators import forecasts, pair_models
+from leadline.operators import forecasts, lead_search, pair_models
 from leadline.plans import queries
-from leadline.plans.reference_sql import ANALYSIS_PANEL, REFERENCE_SQL
+from leadline.plans.reference_sql import ANALYSIS_PANEL, CLEAN_MONTHLY_VALUES, REFERENCE_SQL
 from leadline.sources.tables import SCHEMAS, table_path
 
 from compare import assert_same_rows
@@ -253,6 +253,39 @@ def test_intervals_belong_to_the_main_tests(spark, data_dir):
     assert_same_rows(again, got, rel=0, abs_=0)
 
 
+@pytest.mark.parametrize(("tables", "tile"), [("sf0.01", 256), ("odd", 13)])
+def test_leading_series_are_found_among_all(spark, monkeypatch, tables, tile):
+    """Every two series and lag on their own, as a listed pair would be tested."""
+    data_dir = os.path.join(data_root(), tables)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {tables} tables")
+    monkeypatch.setattr(lead_search, "TILE", tile)
+    clean = duck(data_dir, CLEAN_MONTHLY_VALUES).sort_values("period")
+    series = {i: rows.set_index("period")["value"].astype(float) for i, rows in clean.groupby("series_id")}
+    exact, leaders = {}, set()
+    for y_id, y in series.items():
+        best = []
+        for x_id, x in series.items():
+            cases = []
+            for lag in (3, 6, 12):
+                both = pd.DataFrame({"x": x.shift(lag), "y": y.reindex(x.index)}).dropna()
+                if x_id != y_id and len(both) >= 120 and both["x"].nunique() > 1 and both["y"].nunique() > 1:
+                    a, b = both["x"].rank().to_numpy(), both["y"].rank().to_numpy()
+                    cases.append((-round(abs(rho := np.corrcoef(a, b)[0, 1]), 10), lag, len(both), rho))
+            if cases:
+                exact[y_id, x_id] = min(cases)[1:]
+                best.append((min(cases)[0], x_id))
+        leaders |= {(y_id, x_id) for _, x_id in sorted(best)[:5]}
+    got = queries.search_leading_series(spark, data_dir).toPandas()
+    found = set(zip(got["y_series_id"], got["x_series_id"]))
+    assert len(found) == len(got) and len(found & leaders) >= 0.99 * len(leaders) > 0
+    for r in got.itertuples():
+        lag, n, rho = exact[r.y_series_id, r.x_series_id]
+        assert (r.lag, r.n) == (lag, n) and r.rho == pytest.approx(rho, abs=1e-9)
+    ordered = got.sort_values(["y_series_id", "position"]).groupby("y_series_id")
+    assert got["position"].max() == 5 and all(p.tolist() == list(range(1, len(p) + 1)) for _, p in ordered["position"])
+
+
 def test_findings_by_relation(spark, data_dir):
     tests = duck(data_dir, REFERENCE_SQL["spearman_by_regime_lag"])
     gaps = queries.regime_difference_test(spark, data_dir).toPandas()
