@@ -58,7 +58,7 @@ NOTICES = [
     ("json", "good not evil", "the software shall be used for good not evil"),
     ("beerware", "this stuff", "as long as you retain this notice you can do whatever you want with this stuff"),
     ("public-domain", "public domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
-    ("proprietary", "rights reserved", "all rights reserved"),
+    ("proprietary", "rights reserved", "all rights reserved(?! (?:redistribution|permission|licen[sc]ed|released|distributed|use of this|this (?:software|program|library|file|source)) )"),
     ("proprietary", "confidential", "confidential and proprietary"),
     ("proprietary", "written permission", "may not be (?:reproduced|copied|distributed) .{0,60}?without .{0,30}?written permission"),
 ]
@@ -113,6 +113,114 @@ FAMILIES = [
     ("bsd", "bsd", "bsd(?: style)? licen[sc]e", []),
 ]
 
+#: Names above that also mean other things: what they must say where no version follows.
+BARE = {
+    "apache(?: software)?(?: licen[sc]e)?": "apache(?: software)? licen[sc]e",
+    "mpl": "mpl licen[sc]e",
+    "epl": "epl licen[sc]e",
+}
+
+#: Licences known by one name: label, keyword, pattern.
+NAMED = [
+    ("aal", "attribution assurance", "attribution assurance licen[sc]e"),
+    ("abstyles", "abstyles", "abstyles licen[sc]e"),
+    ("adsl", "amazon digital", "amazon digital services licen[sc]e"),
+    ("aladdin", "aladdin", "aladdin free public licen[sc]e"),
+    ("apl", "adaptive public", "adaptive public licen[sc]e"),
+    ("apsl", "apple public", "apple public source licen[sc]e"),
+    ("arphic", "arphic", "arphic public licen[sc]e"),
+    ("bittorrent", "bittorrent", "bittorrent open source licen[sc]e"),
+    ("borceux", "borceux", "borceux licen[sc]e"),
+    ("bzip2", "bzip2", "bzip2(?: and libbzip2)? licen[sc]e"),
+    ("c-uda", "computational use", "computational use of data agreement"),
+    ("caldera", "caldera", "caldera licen[sc]e"),
+    ("catosl", "computer associates", "computer associates trusted open source licen[sc]e"),
+    ("cdla-permissive", "data license agreement", "community data license agreement permissive"),
+    ("cdla-sharing", "data license agreement", "community data license agreement sharing"),
+    ("cern-ohl", "open hardware", "cern open hardware licen[sc]e"),
+    ("clarified-artistic", "clarified artistic", "clarified artistic licen[sc]e"),
+    ("coil", "copyfree open", "copyfree open innovation licen[sc]e"),
+    ("condor", "condor", "condor public licen[sc]e"),
+    ("cpal", "common public attribution", "common public attribution licen[sc]e"),
+    ("cpol", "code project", "code project open licen[sc]e"),
+    ("cua-opl", "cua office", "cua office public licen[sc]e"),
+    ("d-fsl", "deutsche freie", "deutsche freie software lizenz"),
+    ("dl-de", "datenlizenz", "datenlizenz deutschland"),
+    ("doc", "ace tao", "ace tao ciao licen[sc]e"),
+    ("drl", "detection rule", "detection rule licen[sc]e"),
+    ("ecos", "ecos", "ecos licen[sc]e"),
+    ("efl", "eiffel forum", "eiffel forum licen[sc]e"),
+    ("egenix", "egenix", "egenix com public licen[sc]e"),
+    ("entessa", "entessa", "entessa public licen[sc]e"),
+    ("erlpl", "erlang public", "erlang public licen[sc]e"),
+    ("etalab", "licence ouverte", "licence ouverte(?: open licence)?"),
+    ("eudatagrid", "datagrid", "eu datagrid software licen[sc]e"),
+    ("fair", "fair license", "fair license"),
+    ("frameworx", "frameworx", "frameworx open licen[sc]e"),
+    ("freetype", "freetype", "freetype(?: project)? licen[sc]e"),
+    ("fsfap", "gnu all permissive", "gnu all permissive licen[sc]e"),
+    ("giftware", "giftware", "giftware licen[sc]e"),
+    ("glide", "3dfx glide", "3dfx glide(?: source code)?(?: general public)? licen[sc]e"),
+    ("gsoap", "gsoap", "gsoap public licen[sc]e"),
+    ("haskell-report", "haskell language report", "haskell language report licen[sc]e"),
+    ("hippocratic", "hippocratic", "hippocratic licen[sc]e"),
+    ("ibm-pl", "ibm public", "ibm public licen[sc]e"),
+    ("imagemagick", "imagemagick", "imagemagick licen[sc]e"),
+    ("imatix", "imatix", "imatix standard function library agreement"),
+    ("info-zip", "info zip", "info zip licen[sc]e"),
+    ("intel", "intel open source", "intel open source licen[sc]e"),
+    ("interbase", "interbase", "interbase public licen[sc]e"),
+    ("ipa", "ipa font", "ipa font licen[sc]e"),
+    ("jasper", "jasper", "jasper licen[sc]e"),
+    ("libtiff", "libtiff", "libtiff licen[sc]e"),
+    ("liliq-p", "libre du qu", "licence libre du qu(?:e|é)bec permissive"),
+    ("lpl", "lucent public", "lucent public licen[sc]e"),
+    ("makeindex", "makeindex", "makeindex licen[sc]e"),
+    ("miros", "miros", "miros licen[sc]e"),
+    ("motosoto", "motosoto", "motosoto licen[sc]e"),
+    ("multics", "multics", "multics licen[sc]e"),
+    ("nasa", "nasa open source", "nasa open source agreement"),
+    ("naumen", "naumen", "naumen public licen[sc]e"),
+    ("netcdf", "netcdf", "netcdf licen[sc]e"),
+    ("ngpl", "nethack", "nethack general public licen[sc]e"),
+    ("nokia", "nokia open", "nokia open source licen[sc]e"),
+    ("nosl", "netizen", "netizen open source licen[sc]e"),
+    ("npl", "netscape public", "netscape public licen[sc]e"),
+    ("nposl", "non profit open", "non profit open software licen[sc]e"),
+    ("oclc", "oclc research", "oclc research public licen[sc]e"),
+    ("odc-by", "open data commons", "open data commons attribution licen[sc]e"),
+    ("ogl", "open government", "open government licen[sc]e"),
+    ("ogtsl", "open group test", "open group test suite licen[sc]e"),
+    ("oldap", "openldap", "openldap public licen[sc]e"),
+    ("opl", "open public", "open public licen[sc]e"),
+    ("opubl", "open publication", "open publication licen[sc]e"),
+    ("oset", "oset", "oset public licen[sc]e"),
+    ("parity", "parity", "parity public licen[sc]e"),
+    ("polyform", "polyform", "polyform (?:noncommercial|small business|strict|shield|perimeter|free trial|internal use) licen[sc]e"),
+    ("qpl", "q public", "q public licen[sc]e"),
+    ("rpl", "reciprocal public", "reciprocal public licen[sc]e"),
+    ("rpsl", "realnetworks", "realnetworks public source licen[sc]e"),
+    ("rscpl", "ricoh", "ricoh source code public licen[sc]e"),
+    ("sgi-b", "sgi free", "sgi free software licen[sc]e"),
+    ("simpl", "simple public", "simple public licen[sc]e"),
+    ("sissl", "sun industry", "sun industry standards source licen[sc]e"),
+    ("spl", "sun public", "sun public licen[sc]e"),
+    ("sugarcrm", "sugarcrm", "sugarcrm public licen[sc]e"),
+    ("tcl", "tcl", "tcl tk licen[sc]e"),
+    ("tmate", "tmate", "tmate open source licen[sc]e"),
+    ("unicode", "unicode", "unicode licen[sc]e(?: agreement)?"),
+    ("vostrom", "vostrom", "vostrom public licen[sc]e"),
+    ("vsl", "vovida", "vovida software licen[sc]e"),
+    ("w3c", "w3c", "w3c software(?: and document)?(?: notice and)? licen[sc]e"),
+    ("watcom", "watcom", "sybase open watcom public licen[sc]e"),
+    ("wxwindows", "wxwindows", "wxwindows library licen[sc]e"),
+    ("xfree86", "xfree86", "xfree86 licen[sc]e"),
+    ("xnet", "x net", "x net licen[sc]e"),
+    ("zed", "zed license", "zed license"),
+    ("zend", "zend", "zend(?: engine)? licen[sc]e"),
+    ("zimbra", "zimbra", "zimbra public licen[sc]e"),
+]
+
 #: Short identifiers that are ordinary words or name other things too, so that they
 #: count only where the text calls them a licence: label, keyword, pattern.
 IDENTIFIERS = [
@@ -124,7 +232,7 @@ IDENTIFIERS = [
     ("libpng", " libpng ", "libpng(?: 2 0)?"), ("icu", " icu ", "icu"), ("beerware", " beerware ", "beerware"),
     ("sleepycat", " sleepycat ", "sleepycat"), ("ms-pl", " ms pl ", "ms pl"), ("ms-rl", " ms rl ", "ms rl"),
     ("boost-1.0", " bsl 1 0 ", "bsl 1 0"), ("afl", " afl ", "afl"), ("osl", " osl ", "osl"), ("ofl", " ofl ", "ofl"),
-    ("artistic", " artistic ", "artistic"), ("psf", " psf ", "psf"), ("upl", " upl ", "upl"), ("ecl", " ecl ", "ecl"),
+    ("artistic", " artistic ", "artistic(?= licen[sc]e | [12] )"), ("psf", " psf ", "psf"), ("upl", " upl ", "upl"), ("ecl", " ecl ", "ecl"),
     ("blueoak-1.0.0", " blueoak ", "blueoak 1 0 0"), ("odbl", " odbl ", "odbl"), ("pddl", " pddl ", "pddl"),
 ]
 #: What calls an identifier a licence: an SPDX line, also after others in it, "licensed under X" and "X licensed".
@@ -155,7 +263,7 @@ def _versioned(name: str, version: str) -> str:
     """``name`` followed by a version as people write it: "v2", "version 2 0", "2 0 or later"."""
     whole = version.removesuffix(".0")
     digits = whole.replace(".", " ") + ("(?: 0)?" if "." not in whole else "")
-    return f"(?:{name}) (?:version |v ?|ver )?{digits}(?: or (?:any )?later(?: version)?| only)?"
+    return f"(?:{name}) (?:version |v ?|ver )?{digits}(?! [0-9])(?: or (?:any )?later(?: version)?| only)?"
 
 
 def rules() -> list[Rule]:
@@ -164,7 +272,8 @@ def rules() -> list[Rule]:
     found += [Rule(label, NOTICE, keyword, CALLED.format(name)) for label, keyword, name in IDENTIFIERS]
     for label, keyword, name, versions in FAMILIES:
         found += [Rule(f"{label}-{v}", VERSION, keyword, _versioned(name, v)) for v in versions]
-        found.append(Rule(label, NAME, keyword, name))
+        found.append(Rule(label, NAME, keyword, BARE.get(name, name)))
+    found += [Rule(label, NAME, keyword, pattern) for label, keyword, pattern in NAMED]
     for label, words, short in CREATIVE:
         for name, keyword in ((f"creative commons {words}(?: licen[sc]e)?", "creative commons"), (f"cc {short}", f"cc {short}")):
             found += [Rule(f"{label}-{v}", VERSION, keyword, _versioned(name, v)) for v in CREATIVE_VERSIONS]

@@ -8,8 +8,10 @@ expected tokens of each domain and its target.
 
 from __future__ import annotations
 
+import logging
 import math
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -21,6 +23,9 @@ from leadline.llm.shared import stored
 from leadline.llm.texts import lower_ascii, split_words
 
 
+log = logging.getLogger("leadline")
+
+
 def _worded(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash and lower-case words of each document."""
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
@@ -69,8 +74,10 @@ def document_rates(rows: DataFrame, targets: list[float], most: float | None = N
     below zero, and move with each step by what the document's domains lack or
     have too much, until no domain is off by more than ``tolerance`` of all
     tokens.  A domain's gap counts against the tokens that can still move, so
-    small domains settle as fast as large ones.  A step sends the driver a few
-    sums per domain.  Rates are one where there are no tokens.
+    small domains settle as fast as large ones; without ``most`` the step also
+    allows for documents that belong to several domains, by the overlap of each
+    two.  A step sends the driver a few sums per domain.  A target still
+    unmet after ``steps`` is logged.  Rates are one where there are no tokens.
     """
     n = len(targets)
     share = [f"share_{d}" for d in range(n)]
@@ -83,10 +90,12 @@ def document_rates(rows: DataFrame, targets: list[float], most: float | None = N
         loose = (F.col("rate") > 0) & (F.col("rate") <= (most or math.inf))
         total, *sums = moved.agg(
             F.sum("tokens"), *(F.sum(F.col("tokens") * F.col("rate") * F.col(c)) for c in share),
-            *(F.sum(F.when(loose, F.col("tokens") * F.col(c))) for c in share)).first()
+            *(F.sum(F.when(loose, F.col("tokens") * F.col(c))) for c in share),
+            *(F.sum(F.when(loose, F.col("tokens") * F.col(a) * F.col(b))) for a in share for b in share)).first()
         if not total:
+            gap = [0.0]
             break
-        held, movable = ([(x or 0.0) / total for x in part] for part in (sums[:n], sums[n:]))
+        held, movable, overlap = ([(x or 0.0) / total for x in part] for part in (sums[:n], sums[n:2 * n], sums[2 * n:]))
         if not goal:
             goal = [t / sum(targets) for t in targets]
             if most is not None:
@@ -96,7 +105,13 @@ def document_rates(rows: DataFrame, targets: list[float], most: float | None = N
         if max(map(abs, gap)) < tolerance or (before and math.dist(gap, before) < tolerance / 100):
             break
         before = gap
-        rate = _moved(rate, [F.col(c) * (g / max(m, 1e-6)) for c, g, m in zip(share, gap, movable, strict=True)], most)
+        if most is None:
+            push = np.linalg.lstsq(np.array(overlap).reshape(n, n), gap, rcond=1e-9)[0].tolist()
+        else:
+            push = [g / max(m, 1e-6) for g, m in zip(gap, movable, strict=True)]
+        rate = _moved(rate, [F.col(c) * p for c, p in zip(share, push, strict=True)], most)
+    if max(map(abs, gap)) >= tolerance:
+        log.warning("domain shares miss their targets by up to %.5f of all tokens", max(map(abs, gap)))
     whole = rows.select(F.struct("*").alias("row"), *(
         F.coalesce(F.get("posterior", F.lit(d)), F.lit(0.0)).alias(c) for d, c in enumerate(share)))
     return whole.select("row.*", rate.alias("rate"))

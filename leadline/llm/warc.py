@@ -24,6 +24,8 @@ from leadline.llm.shared import new_folder, stored
 
 #: Bytes between two records that are read rather than skipped, and the most read at once.
 GAP, SPAN = 1 << 16, 1 << 23
+#: Bytes of records that one task reads, unless there are task slots to spare.
+READ = 1 << 27
 #: Capture time of all records, as the pages carry none.
 DATE = "1970-01-01T00:00:00Z"
 _ID = re.compile(r"<urn:page:(-?\d+)>")
@@ -140,7 +142,9 @@ def read_records(index: DataFrame) -> DataFrame:
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("refers_to", pa.int64()),
                         ("payload", pa.binary())])
-    places = index.select("path", "offset", "length").repartitionByRange("path", "offset").sortWithinPartitions(
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // READ))
+    places = index.select("path", "offset", "length").repartitionByRange(tasks, "path", "offset").sortWithinPartitions(
         "path", "offset")
     return places.mapInArrow(each, "page_id long, url string, record_type string, payload_digest string, "
                                    "payload_bytes long, refers_to long, payload binary")
