@@ -8,6 +8,7 @@ tier is dropped: a version's full name speaks for the bare name inside it.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -258,6 +259,14 @@ class Rule:
     keyword: str
     pattern: str
 
+    @property
+    def says_licence(self) -> bool:
+        """Whether every match has the word licence or license, as the pattern names it outside all groups."""
+        plain, groups = self.pattern, 1
+        while groups:
+            plain, groups = re.subn(r"\([^()]*\)", "", plain)
+        return "|" not in plain and "licen" in plain
+
 
 def _versioned(name: str, version: str) -> str:
     """``name`` followed by a version as people write it: "v2", "version 2 0", "2 0 or later"."""
@@ -299,9 +308,12 @@ def places(text: Column, pattern: Column) -> Column:
 
 def _detections(text: Column) -> Column:
     """What the rules find, ordered so that an interval comes after those that contain it."""
-    known = F.array(*(F.struct(F.lit(r.label).alias("label"), F.lit(r.tier).alias("tier"), F.lit(r.keyword).alias("keyword"),
-                               F.lit(r.pattern).alias("pattern")) for r in rules()))
-    run = F.filter(known, lambda r: F.contains(text, r["keyword"]))
+    def due(says_licence: bool) -> Column:
+        known = F.array(*(F.struct(F.lit(r.label).alias("label"), F.lit(r.tier).alias("tier"), F.lit(r.keyword).alias("keyword"),
+                                   F.lit(r.pattern).alias("pattern")) for r in rules() if r.says_licence == says_licence))
+        return F.filter(known, lambda r: F.contains(text, r["keyword"]))
+
+    run = F.when(F.contains(text, F.lit("licen")), F.concat(due(False), due(True))).otherwise(due(False))
     found = F.flatten(F.transform(run, lambda r: F.transform(places(text, r["pattern"]), lambda p: F.struct(
         p["start"].alias("start"), (-p["stop"]).alias("end"), r["tier"].alias("tier"), r["label"].alias("label")))))
     return F.sort_array(found)
@@ -341,7 +353,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     get a result row.
     """
     words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
-    keywords = sorted({r.keyword for r in rules()} | set(PHRASES))
+    keywords = sorted({"licen" if r.says_licence else r.keyword for r in rules()} | set(PHRASES))
     keywords = [k for k in keywords if not any(k != other and other in k for other in keywords)]
     gate = reduce(lambda a, b: a | b, [F.contains("words", F.lit(k)) for k in keywords])
     empty = F.array().cast("array<struct<label:string,start:int>>")
