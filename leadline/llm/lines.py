@@ -6,23 +6,31 @@ segments, and probes it with those of its own substrings that can match a
 segment of a line of its length or up to ``edits`` less, given where the edits
 before and after it can shift it.  Pairs that meet are verified.  The allowed
 edits of a pair grow with its shorter line's length, by bands of lengths.
+
+Segments that many lines share, such as those of one form letter, would make
+all of these meet.  Such lines are parted by further keys that a changed word
+alters but the allowed edits can't.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadline.llm.components import components
+from leadline.llm.shared import stored
 from leadline.llm.texts import let
 
-
 #: Least lengths in characters and the edits allowed from there on.
 BANDS = ((10, 1), (30, 2))
 
+#: Lines with the same segment from which on they are told apart by further keys.
+CROWD = 32
+
 #: Bytes of a character in UTF-32, where a substring is found without reading what lies before it.
 WIDE = 4
 
@@ -132,25 +140,104 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where("line != ''").withColumn("line_hash", F.xxhash64("line"))
 
 
-def near_lines(docs: DataFrame, bands: Sequence[tuple[int, int]]) -> DataFrame:
-    """Links a, b between the hashes of different lines within the edits that ``bands`` allow the shorter one."""
+def kept_keys(line: Column, edits: int) -> Column:
+    """Keys of which two lines within ``edits`` edits share one, while lines that differ in a word rarely do.
+
+    Replaced characters alone leave all others in place: taking every
+    (2 edits + 1)-th character parts a line into texts of which at most ``edits``
+    change.  With a character put in or taken out, at most 2 edits - 1 different
+    ones come or go: of the texts that each class of characters forms, the
+    others stay.  A key holds as many texts as are sure to stay.
+    """
+
+    def keys(parts: int, changed: int, kind: Column, part: Callable[[int], Column]) -> Column:
+        texts = F.array(*(F.xxhash64(part(i)) for i in range(parts)))
+        kept = [F.array(*map(F.lit, chosen)) for chosen in combinations(range(parts), parts - changed)]
+        return let(texts, lambda t: F.transform(
+            F.array(*kept), lambda chosen: F.xxhash64(kind, chosen, F.transform(chosen, lambda i: F.get(t, i)))))
+
+    def both(chars: Column) -> Column:
+        places, classes = 2 * edits + 1, 2 * edits + 4
+        return F.concat(
+            keys(places, edits, F.size(chars),
+                 lambda k: F.filter(chars, lambda _, i: i % places == k)),
+            keys(classes, 2 * edits - 1, F.lit(-1),
+                 lambda k: F.filter(chars, lambda char: F.ascii(char) % classes == k)))
+
+    return let(F.split(line, ""), both)
+
+
+def _near(bands: Sequence[tuple[int, int]]) -> Column:
+    """Whether line_a and line_b lie within the edits that ``bands`` allow the shorter one."""
+    near, shorter = F.lit(False), F.least(F.char_length("line_a"), F.char_length("line_b"))
+    for low, edits in bands:
+        near = F.when(shorter >= low, within_edits(F.col("line_a"), F.col("line_b"), edits)).otherwise(near)
+    return near
+
+
+def _with_texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    one, other = (lines.select(F.col("line_hash").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
+    return pairs.join(one, "a").join(other, "b")
+
+
+def _ranges(bands: Sequence[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Least length, length of the next band and edits of each band."""
+    ends = [low for low, _ in bands[1:]] + [1 << 30]
+    return [(low, high, edits) for (low, edits), high in zip(bands, ends, strict=True)]
+
+
+def crowded_links(lines: DataFrame, bands: Sequence[tuple[int, int]]) -> DataFrame:
+    """Links a, b that connect all near ones among many ``lines`` with a long text in common.
+
+    The lines of a key are compared with its smallest one.  Only those that are
+    not near it are compared with the key's others, so lines that are all alike
+    but for a number cost one comparison each.
+    """
+    length = F.char_length("line")
+    keyed = reduce(DataFrame.unionByName, (
+        lines.where((length >= low) & (length < high + edits)).select(
+            F.col("line_hash").alias("a"), F.explode(kept_keys(F.col("line"), edits)).alias("key"), F.lit(low).alias("low"))
+        for low, high, edits in _ranges(bands)))
+    keyed = stored(keyed, "line-keys")
+    groups = keyed.groupBy("low", "key").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b != most")
+    shared = stored(keyed.join(groups.drop("most"), ["low", "key"]), "shared-line-keys")
+    first = stored(_with_texts(shared.select("a", "b").where("a != b").distinct(), lines).where(_near(bands)).select(
+        "a", "b"), "first-line-links")
+    apart = shared.where("a != b").join(first, ["a", "b"], "left_anti")
+    others = shared.where("a != b").select("low", "key", F.col("a").alias("other"))
+    rest = apart.join(others, ["low", "key"]).where("a != other").select(
+        F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b")).distinct()
+    return first.unionByName(_with_texts(rest, lines).where(_near(bands)).select("a", "b"))
+
+
+def near_lines(docs: DataFrame, bands: Sequence[tuple[int, int]], crowd: int = CROWD) -> DataFrame:
+    """Links a, b that connect the hashes of different lines within the edits that ``bands`` allow the shorter one.
+
+    Lines that meet at a segment of more than ``crowd`` lines are not compared
+    pair by pair but linked by ``crowded_links``.
+    """
     lines = _lines(docs).where(F.char_length("line") >= bands[0][0]).groupBy("line_hash").agg(
         F.max("line").alias("line"))
     wide = lines.select("line_hash", F.encode("line", "UTF-32").alias("wide")).withColumn(
         "length", (F.octet_length("wide") / WIDE).cast("int"))
     line = F.col("wide"), F.col("length")
-    ends = [low for low, _ in bands[1:]] + [1 << 30]
-    index, probes, near = [], [], F.lit(False)
-    for (low, edits), high in zip(bands, ends, strict=True):
+    index, probes = [], []
+    for low, high, edits in _ranges(bands):
         index.append(wide.where((F.col("length") >= low) & (F.col("length") < high)).select(
             F.col("line_hash").alias("a"), F.explode(segment_keys(*line, edits)).alias("key")))
         probes.append(wide.where((F.col("length") >= low) & (F.col("length") < high + edits)).select(
             F.col("line_hash").alias("b"), F.explode(probe_keys(*line, edits, low, high)).alias("key")))
-        near = F.when(F.char_length("line_a") >= low, within_edits(F.col("line_a"), F.col("line_b"), edits)).otherwise(near)
-    met = reduce(DataFrame.unionByName, index).join(reduce(DataFrame.unionByName, probes), "key").where(
-        "a != b").select("a", "b").distinct()
-    one, other = (lines.select(F.col("line_hash").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
-    return met.join(one, "a").join(other, "b").where(near).select("a", "b")
+    segments = reduce(DataFrame.unionByName, index)
+    crowded = segments.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("key")
+    # A crowded segment stands in the index once, without a line: what meets it is marked by a pair with itself.
+    sparse = segments.join(crowded, "key", "left_anti").unionByName(crowded.withColumn("a", F.lit(None).cast("long")))
+    met = sparse.join(reduce(DataFrame.unionByName, probes), "key").select(
+        F.coalesce("a", "b").alias("a"), "b", F.col("a").isNull().alias("crowded")).where("crowded or a != b")
+    alone = F.col("a") == F.col("b")
+    found = stored(_with_texts(met.select("a", "b").distinct(), lines).where(alone | _near(bands)).select(
+        "a", "b", F.when(alone, F.col("line_b")).alias("line")), "met-lines")
+    among = found.where("a = b").select(F.col("a").alias("line_hash"), "line")
+    return found.where("a != b").select("a", "b").unionByName(crowded_links(among, bands))
 
 
 def line_classes(docs: DataFrame, bands: Sequence[tuple[int, int]] = BANDS) -> DataFrame:
