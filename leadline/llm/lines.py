@@ -152,9 +152,9 @@ def kept_keys(line: Column, edits: int) -> Column:
 
     def keys(parts: int, changed: int, kind: Column, part: Callable[[int], Column]) -> Column:
         texts = F.array(*(F.xxhash64(part(i)) for i in range(parts)))
-        kept = [F.array(*map(F.lit, chosen)) for chosen in combinations(range(parts), parts - changed)]
+        kept = ", ".join(f"array{chosen}" for chosen in combinations(range(parts), parts - changed))
         return let(texts, lambda t: F.transform(
-            F.array(*kept), lambda chosen: F.xxhash64(kind, chosen, F.transform(chosen, lambda i: F.get(t, i)))))
+            F.expr(f"array({kept})"), lambda chosen: F.xxhash64(kind, chosen, F.transform(chosen, lambda i: F.get(t, i)))))
 
     def both(chars: Column) -> Column:
         places, classes = 2 * edits + 1, 2 * edits + 4
@@ -186,9 +186,11 @@ def _ranges(bands: Sequence[tuple[int, int]]) -> list[tuple[int, int, int]]:
     return [(low, high, edits) for (low, edits), high in zip(bands, ends, strict=True)]
 
 
-def crowded_links(lines: DataFrame, bands: Sequence[tuple[int, int]]) -> DataFrame:
+def crowded_links(lines: DataFrame, bands: Sequence[tuple[int, int]], near: Column) -> DataFrame:
     """Links a, b that connect all near ones among many ``lines`` with a long text in common.
 
+    ``near`` tells whether line_a and line_b are.
+
     The lines of a key are compared with its smallest one.  Only those that are
     not near it are compared with the key's others, so lines that are all alike
     but for a number cost one comparison each.
@@ -201,13 +203,13 @@ def crowded_links(lines: DataFrame, bands: Sequence[tuple[int, int]]) -> DataFra
     keyed = stored(keyed, "line-keys")
     groups = keyed.groupBy("low", "key").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b != most")
     shared = stored(keyed.join(groups.drop("most"), ["low", "key"]), "shared-line-keys")
-    first = stored(_with_texts(shared.select("a", "b").where("a != b").distinct(), lines).where(_near(bands)).select(
+    first = stored(_with_texts(shared.select("a", "b").where("a != b").distinct(), lines).where(near).select(
         "a", "b"), "first-line-links")
     apart = shared.where("a != b").join(first, ["a", "b"], "left_anti")
     others = shared.where("a != b").select("low", "key", F.col("a").alias("other"))
     rest = apart.join(others, ["low", "key"]).where("a != other").select(
         F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b")).distinct()
-    return first.unionByName(_with_texts(rest, lines).where(_near(bands)).select("a", "b"))
+    return first.unionByName(_with_texts(rest, lines).where(near).select("a", "b"))
 
 
 def near_lines(docs: DataFrame, bands: Sequence[tuple[int, int]], crowd: int = CROWD) -> DataFrame:
@@ -233,11 +235,11 @@ def near_lines(docs: DataFrame, bands: Sequence[tuple[int, int]], crowd: int = C
     sparse = segments.join(crowded, "key", "left_anti").unionByName(crowded.withColumn("a", F.lit(None).cast("long")))
     met = sparse.join(reduce(DataFrame.unionByName, probes), "key").select(
         F.coalesce("a", "b").alias("a"), "b", F.col("a").isNull().alias("crowded")).where("crowded or a != b")
-    alone = F.col("a") == F.col("b")
-    found = stored(_with_texts(met.select("a", "b").distinct(), lines).where(alone | _near(bands)).select(
+    alone, near = F.col("a") == F.col("b"), _near(bands)
+    found = stored(_with_texts(met.select("a", "b").distinct(), lines).where(alone | near).select(
         "a", "b", F.when(alone, F.col("line_b")).alias("line")), "met-lines")
     among = found.where("a = b").select(F.col("a").alias("line_hash"), "line")
-    return found.where("a != b").select("a", "b").unionByName(crowded_links(among, bands))
+    return found.where("a != b").select("a", "b").unionByName(crowded_links(among, bands, near))
 
 
 def line_classes(docs: DataFrame, bands: Sequence[tuple[int, int]] = BANDS) -> DataFrame:
