@@ -114,13 +114,22 @@ def _crowded_links(marks: DataFrame, radius: int) -> DataFrame:
     return links
 
 
-def near_links(marks: DataFrame, radius: int) -> DataFrame:
-    """Links a, b that connect all distinct ``mark`` values within ``radius`` bits of each other."""
+def shared_buckets(marks: DataFrame, radius: int) -> DataFrame:
+    """Every ``mark`` under each key it shares with others: t, key, mark and the key's ``count``.
+
+    Each fingerprint has 2^(radius + 1) - 1 keys.  Both sides of the join are that
+    much larger than ``marks``, so neither may be gathered on the driver.
+    """
     keys = F.array(*(F.struct(F.lit(t).alias("t"), F.col("mark").bitwiseAND(F.lit(m)).alias("key"))
                      for t, m in enumerate(covering_masks(radius))))
     keyed = marks.select("mark", F.explode(keys).alias("k")).select("mark", "k.t", "k.key")
     sizes = keyed.groupBy("t", "key").count().where("count > 1")
-    shared = stored(keyed.join(sizes, ["t", "key"]), "shared-buckets")
+    return keyed.join(sizes.hint("merge"), ["t", "key"])
+
+
+def near_links(marks: DataFrame, radius: int) -> DataFrame:
+    """Links a, b that connect all distinct ``mark`` values within ``radius`` bits of each other."""
+    shared = stored(shared_buckets(marks, radius), "shared-buckets")
     buckets = shared.where(F.col("count") <= BUCKET).groupBy("t", "key").agg(F.collect_list("mark").alias("marks"))
     links = _bucket_links(buckets.select("marks"), radius)
     crowded = shared.where(F.col("count") > BUCKET).select("mark").distinct()
