@@ -110,7 +110,8 @@ def _crowded_links(marks: DataFrame, radius: int) -> DataFrame:
     around = marks.crossJoin(F.broadcast(table)).select("mark", F.explode("flips").alias("flip")).select(
         "mark", F.col("mark").bitwiseXOR(F.col("flip")).alias("middle"))
     least = around.groupBy("middle").agg(F.min("mark").alias("b"), F.max("mark").alias("most")).where("b != most")
-    links = around.join(least, "middle").select(F.col("mark").alias("a"), "b").where("a != b").distinct()
+    # Unexploded, the fingerprints look small enough to broadcast; their many rows are not.
+    links = around.join(least.hint("merge"), "middle").select(F.col("mark").alias("a"), "b").where("a != b").distinct()
     return links
 
 
