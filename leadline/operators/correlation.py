@@ -231,7 +231,8 @@ def spearman_by_regime(
     every lag; groups without rows have n = 0.
     """
     long = with_overall_group(
-        stack_lags(spread_by_key(panel, ["pair_id"]), ["pair_id", "regime"], lags, lag_name), overall=overall
+        stack_lags(spread_by_key(panel, ["pair_id"], pairs.count()), ["pair_id", "regime"], lags, lag_name),
+        overall=overall
     )
     stats = rank_stats(long, ["pair_id", "regime", "lag"], spread=False)
     return report_grid(pairs, [overall, *labels], lags).join(stats, ["pair_id", "regime", "lag"], "left").select(

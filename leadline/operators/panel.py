@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.functions.periods import index_to_period, period_index, period_to_date
+from leadline.operators.partitioning import spread_by_key
 from leadline.operators.regimes import RegimeSet
 
 DEFAULT_LAGS = (3, 6, 12)
@@ -106,13 +107,15 @@ def analysis_panel(
     """The wide panel: pair_id, period, date, x, y, x_lag3/6/12, regime.
 
     Lags are taken over the whole pair before any regime split; the regime is
-    the label of the row's (y's) month.
+    the label of the row's (y's) month.  Rows are dealt out by pair before the
+    lags are taken, and tests that copy them many times use the same deal.
     """
     rows = pair_rows(clean, pairs)
     if calendar_lags:
         lagged = add_calendar_lags(rows, "x", ["pair_id"], lags=lags, prefix="x_lag")
     else:
-        lagged = add_row_lags(rows, "x", ["pair_id"], lags=lags, prefix="x_lag")
+        dealt = spread_by_key(rows, ["pair_id"], pairs.count())
+        lagged = add_row_lags(dealt, "x", ["pair_id"], lags=lags, prefix="x_lag")
     return regimes.label(lagged).select(
         "pair_id", "period", "date", "x", "y", *[lag_name(k) for k in lags], "regime",
     )

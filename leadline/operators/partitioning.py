@@ -19,8 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def fan_out_partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count, at least the default parallelism."""
+#: Keys, each with the months of one series or pair, that a task takes at most on average.
+KEYS_A_TASK = 500
+
+
+def fan_out_partitions(df: DataFrame, n_keys: int = 0) -> int:
+    """The session's shuffle partition count, at least the default parallelism and enough for ``n_keys``."""
     spark = df.sparkSession
     try:
         configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -30,9 +34,12 @@ def fan_out_partitions(df: DataFrame) -> int:
         slots = spark.sparkContext.defaultParallelism
     except Exception:
         slots = 1
-    return max(configured, slots, 1)
+    return max(configured, slots, -(-n_keys // KEYS_A_TASK), 1)
+
 
+def spread_by_key(df: DataFrame, keys: Sequence[str], n_keys: int = 0) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into :func:`fan_out_partitions` partitions.
 
-def spread_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` into :func:`fan_out_partitions` partitions."""
-    return df.repartition(fan_out_partitions(df), *keys)
+    With the number of keys given, a task's share stays the same however many there are.
+    """
+    return df.repartition(fan_out_partitions(df, n_keys), *keys)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
-from leadline.operators import correlation
+from leadline.operators import correlation, partitioning
 from leadline.plans import jobs, queries
 from leadline.store import TableStore
 
@@ -109,3 +110,11 @@ def test_lag_scan_shuffles_before_it_copies_rows(spark):
     plan = correlation.lead_lag_scan(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize("query", ["spearman_by_regime_lag"])
+def test_tasks_of_the_rank_tests_do_not_grow_with_the_pairs(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(partitioning, "KEYS_A_TASK", 1)
+    folder = write_tables(spark, tmp_path / "a", {1: [1, 2]}, [(p, 1, 2) for p in range(23)])
+    plan = getattr(queries, query)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(pair_id#\d+L, 23\)", plan)
