@@ -10,6 +10,7 @@ exactly what was committed.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,11 +135,16 @@ _VALUES_SCHEMA = T.StructType(
         T.StructField("value", T.DoubleType()),
         T.StructField("loaded_at", T.TimestampNTZType()),
         T.StructField("load", T.StringType()),
+        T.StructField("step", T.StringType()),
         T.StructField("valid", T.BooleanType()),
     ]
 )
 
 
+#: Rows of the loads that are merged in one step: each step has fixed costs, however small its loads.
+STEP_ROWS = 5_000_000
+
+
 def _load_name() -> Column:
     loaded_at = F.col("loaded_at").cast("timestamp_ntz")
     return F.coalesce(F.date_format(loaded_at, "yyyyMMdd'T'HHmmss.SSSSSS"), F.lit("-undated"))
@@ -148,31 +154,41 @@ class _PartnerLoads:
     """Partner loads and the stored table that takes them in, in arrival order.
 
     A load is the rows that share loaded_at.  Its series months and, set aside,
-    its rows with an invalid period are written in one step as partitions of
-    the load; their presence records that it was applied.
+    its rows with an invalid period are written together as partitions of a
+    step, which holds one load or many; their presence records that it was applied.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store: TableStore):
         self.rows = Tables(spark, data_dir).monthly_values.withColumn("load", _load_name())
         self.store = store
 
-    def steps(self, done: DataFrame, loads_at_once: int) -> list[list[str]]:
-        """Names of the loads not in ``done``, in arrival order, dealt into steps."""
-        names = [r[0] for r in self.rows.select("load").distinct().join(done, "load", "left_anti").orderBy("load").collect()]
-        return [names[i:i + loads_at_once] for i in range(0, len(names), loads_at_once)]
+    def steps(self, done: DataFrame, loads_at_once: int | None) -> list[list[str]]:
+        """Names of the loads not in ``done``, in arrival order, dealt into steps.
+
+        A step takes ``loads_at_once`` loads or, without that, as many as begin within ``STEP_ROWS`` rows.
+        """
+        sizes = self.rows.groupBy("load").count().join(done, "load", "left_anti").orderBy("load").collect()
+        before = itertools.accumulate((r["count"] for r in sizes), initial=0)
+        place = [i // loads_at_once if loads_at_once else n // STEP_ROWS for i, n in zip(range(len(sizes)), before)]
+        return [[r["load"] for _, r in step] for _, step in itertools.groupby(zip(place, sizes), key=lambda x: x[0])]
+
+    def among(self, rows: DataFrame, loads: list[str]) -> DataFrame:
+        """Those of ``rows`` that belong to ``loads``."""
+        names = self.store.spark.createDataFrame([(load,) for load in loads], "load string")
+        return rows.join(F.broadcast(names), "load", "left_semi")
 
     def stored(self) -> DataFrame:
         return self.store.read_appended("partner_values", _VALUES_SCHEMA)
 
     def apply(self, loads: list[str]) -> None:
         """Upsert these loads: of rows of one load and series month the largest value counts."""
-        rows = self.rows.where(F.col("load").isin(loads))
+        rows = self.among(self.rows, loads)
         valid = cleaning.load_typed(rows).withColumn("valid", F.lit(True))
         months = valid.groupBy("series_id", "period", "loaded_at", "valid").agg(F.max("value").alias("value"))
         bad = cleaning.invalid_period_rows(rows).withColumn("valid", F.lit(False))
-        both = months.unionByName(bad.select(*months.columns)).withColumn("load", _load_name())
-        self.store.append("partner_values", both.select(*_VALUES_SCHEMA.fieldNames()).hint("rebalance", "load"),
-                          partition_by=["load", "valid"])
+        both = months.unionByName(bad.select(*months.columns)).withColumns({"load": _load_name(), "step": F.lit(new_run())})
+        self.store.append("partner_values", both.select(*_VALUES_SCHEMA.fieldNames()).hint("rebalance", "valid"),
+                          partition_by=["step", "valid"])
 
     def current(self) -> DataFrame:
         """The current monthly table: of each series month the latest load's value."""
@@ -180,11 +196,11 @@ class _PartnerLoads:
 
 
 def partner_load_merge(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                       loads_at_once: int = 100) -> DataFrame:
+                       loads_at_once: int | None = None) -> DataFrame:
     """Merge new partner loads into the stored monthly table; return what is current.
 
-    Loads are applied in arrival order, ``loads_at_once`` in a step; a run
-    after a stop goes on behind the last finished step, and one without new loads
+    Loads are applied in arrival order, ``loads_at_once`` in a step or, without
+    that, as many as have about ``STEP_ROWS`` rows; a run after a stop goes on behind the last finished step, and one without new loads
     writes nothing.  Only the loads' own series months are written, and readers
     take each month's latest.  Rows with an invalid period lie in the
     partitions valid=false.

@@ -40,11 +40,13 @@ def test_loads_are_stored_one_by_one_and_only_once(spark, tmp_path):
     for _ in range(2):
         got = jobs.partner_load_merge(spark, first, store)
         assert rows_of(got) == rows_of(queries.clean_monthly_values(spark, first))
-        assert len(list((tmp_path / "store/partner_values").glob("load=*"))) == 2
+        assert store.read_appended("partner_values", jobs._VALUES_SCHEMA).select("load").distinct().count() == 2
+        assert len(list((tmp_path / "store/partner_values").glob("step=*"))) == 1
         assert [r["period"] for r in store.read_appended("partner_values", jobs._VALUES_SCHEMA).where("NOT valid").collect()] == ["bad"]
     more = write_tables(spark, tmp_path / "b", {1: [1, 2], 2: [2], 3: [1]}, [(7, 1, 2)])
     assert rows_of(jobs.partner_load_merge(spark, more, store)) == rows_of(queries.clean_monthly_values(spark, more))
-    assert len(list((tmp_path / "store/partner_values").glob("load=*"))) == 3
+    assert store.read_appended("partner_values", jobs._VALUES_SCHEMA).select("load").distinct().count() == 3
+    assert len(list((tmp_path / "store/partner_values").glob("step=*"))) == 2
 
 
 def test_panel_refresh_follows_new_loads_pairs_and_calendars(spark, tmp_path):
