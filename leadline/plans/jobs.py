@@ -227,10 +227,10 @@ _COVERED_SCHEMA = T.StructType([T.StructField("load", T.StringType()), T.StructF
 
 
 def incremental_panel_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                              loads_at_once: int = 100) -> DataFrame:
+                              loads_at_once: int | None = None) -> DataFrame:
     """Keep the stored panel current as loads arrive, computing only the pairs they touch.
 
-    After each step of at most ``loads_at_once`` loads the rows of every pair
+    After each step of loads, as in :func:`partner_load_merge`, the rows of every pair
     whose series got rows are written anew, as are pairs that are new or name
     other series than before.  A refresh counts as done once its loads are noted,
     so a run after a stop resumes behind the last finished step.  Readers take
@@ -253,7 +253,7 @@ def incremental_panel_refresh(spark: SparkSession, data_dir: str, store: TableSt
     for step in loads.steps(covered.select("load"), loads_at_once) or [[]]:
         if new := [load for load in step if load not in in_store]:
             loads.apply(new)
-        touched = loads.stored().where(F.col("load").isin(step) & F.col("valid")).select("series_id").distinct()
+        touched = loads.among(loads.stored().where("valid"), step).select("series_id").distinct()
         for side in ("x_series_id", "y_series_id"):
             changed = changed.unionByName(pairs.join(touched, pairs[side] == touched["series_id"], "left_semi"))
         changed = changed.distinct()
