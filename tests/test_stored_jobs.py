@@ -9,7 +9,9 @@ import pytest
 
 from leadline.operators import correlation, partitioning
 from leadline.plans import jobs, queries
+from leadline.sources.tables import SCHEMAS
 from leadline.store import TableStore
+from leadline.streaming import upserts
 
 
 def write_tables(spark, folder, loads, pairs, calendar_end="2020M06"):
@@ -120,3 +122,21 @@ def test_tasks_of_the_rank_tests_do_not_grow_with_the_pairs(spark, tmp_path, mon
     folder = write_tables(spark, tmp_path / "a", {1: [1, 2]}, [(p, 1, 2) for p in range(23)])
     plan = getattr(queries, query)(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(pair_id#\d+L, 23\)", plan)
+
+
+@pytest.mark.parametrize("job, table, log", [
+    (upserts.stream_obs_monthly_means, "obs_deliveries", "day_changes"),
+])
+def test_small_landed_files_share_a_batch(spark, tmp_path, job, table, log):
+    landed = dt.datetime(2024, 1, 9)
+    rows = {  # made-up landings
+        "obs_deliveries": [(i, 1, f"2024-01-0{i}", float(i), landed) for i in range(1, 6)],
+        "landed_responses": [(i, "s", "/p", "cube_single", "C", landed, 200, f'{{"data":[{{"key":["2024M0{i}"],"values":["{i}"]}}]}}')
+                             for i in range(1, 6)],
+    }[table]
+    for row in rows:
+        spark.createDataFrame([row], SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+    store = TableStore(spark, f"{tmp_path}/store")
+    found = job(spark, str(tmp_path), store=store).collect()
+    assert sorted(r["value"] for r in found) == ([3.0] if table == "obs_deliveries" else [1.0, 2.0, 3.0, 4.0, 5.0])
+    assert spark.read.parquet(store.path(log)).select("batch_id").distinct().count() == 1
