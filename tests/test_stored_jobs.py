@@ -126,6 +126,7 @@ def test_tasks_of_the_rank_tests_do_not_grow_with_the_pairs(spark, tmp_path, mon
 
 @pytest.mark.parametrize("job, table, log", [
     (upserts.stream_obs_monthly_means, "obs_deliveries", "day_changes"),
+    (upserts.stream_cube_latest_values, "landed_responses", "cell_changes"),
 ])
 def test_small_landed_files_share_a_batch(spark, tmp_path, job, table, log):
     landed = dt.datetime(2024, 1, 9)
