@@ -87,15 +87,19 @@ def period_code_audit(monthly_values: DataFrame) -> DataFrame:
 def duplicate_period_report(typed: DataFrame) -> DataFrame:
     """Series months loaded more than once, and whether their values disagree.
 
-    ``distinct_values`` counts NULL as one value of its own.
+    ``distinct_values`` counts NULL as one value of its own.  Rows are dealt out by
+    series month before they are counted: few repeat, so counting where they are
+    read would only hold every month of a file in memory.
     """
     return (
-        typed.groupBy("series_id", "period")
+        typed.select("series_id", "period", "loaded_at", (F.col("value") + 0.0).alias("value"))
+        .repartition("series_id", "period")
+        .groupBy("series_id", "period")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("loaded_at").alias("loads"),
+            F.size(F.collect_set("loaded_at")).cast("bigint").alias("loads"),
             (
-                F.count_distinct("value")
+                F.size(F.collect_set("value"))
                 + F.max(F.col("value").isNull().cast("int"))
             ).alias("distinct_values"),
         )

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from leadline.operators import correlation, partitioning
+from leadline.operators import cleaning, correlation, partitioning
 from leadline.plans import jobs, queries
 from leadline.sources.tables import SCHEMAS
 from leadline.store import TableStore
@@ -141,3 +141,12 @@ def test_small_landed_files_share_a_batch(spark, tmp_path, job, table, log):
     found = job(spark, str(tmp_path), store=store).collect()
     assert sorted(r["value"] for r in found) == ([3.0] if table == "obs_deliveries" else [1.0, 2.0, 3.0, 4.0, 5.0])
     assert spark.read.parquet(store.path(log)).select("batch_id").distinct().count() == 1
+
+
+def test_repeated_months_are_dealt_out_before_they_are_counted(spark):
+    typed = spark.createDataFrame([(1, "2020M01", v, dt.datetime(2024, 1, d)) for v, d in ((0.0, 1), (-0.0, 1), (None, 2))],
+                                  "series_id long, period string, value double, loaded_at timestamp_ntz")
+    report = cleaning.duplicate_period_report(typed)
+    assert rows_of(report) == [(1, "2020M01", 3, 2, 2, True)]
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    assert "Expand" not in plan and plan.rindex("Aggregate") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange")
