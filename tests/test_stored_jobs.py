@@ -116,7 +116,7 @@ def test_lag_scan_shuffles_before_it_copies_rows(spark):
     assert plan.index("Generate") < plan.index("Exchange")
 
 
-@pytest.mark.parametrize("query", ["spearman_by_regime_lag"])
+@pytest.mark.parametrize("query", ["spearman_by_regime_lag", "significance_table"])
 def test_tasks_of_the_rank_tests_do_not_grow_with_the_pairs(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr(partitioning, "KEYS_A_TASK", 1)
     folder = write_tables(spark, tmp_path / "a", {1: [1, 2]}, [(p, 1, 2) for p in range(23)])
