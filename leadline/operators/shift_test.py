@@ -13,13 +13,11 @@ rotations whose |rho| reaches the observed one:
 Shifts shorter than ``min_shift`` months are left out because a nearly aligned
 rotation of an autocorrelated series is not a null alignment.
 
-Ranks are average-tie ranks of the complete rows of each (pair, lag), taken
-with Spark windows.  The rotated correlations of a group are one circular
-cross-correlation; computing it directly would pair every row with every
-other row of the group, so each group's ranks go to one NumPy FFT instead
-(``applyInPandas``), O(n log n) for n months.  A group holds one pair's months
-at one lag, a size set by the calendar span and not by the number of series
-or loads; the windows' exchange on (pair_id, lag) also serves the grouping.
+Ranks are average-tie ranks of the complete rows of each (pair, regime, lag).
+The rotated correlations of such a group are one circular cross-correlation,
+computed with a fast Fourier transform: O(n log n) for n months.  Spark gathers
+the months of a pair once, and its regimes and lags are tested from there, so
+the cost of a pair is arithmetic and not one call for each of its groups.
 """
 
 from __future__ import annotations
@@ -29,30 +27,16 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from leadline.functions.periods import period_index
 from leadline.functions.stats import t_test_p
-from leadline.operators.correlation import average_rank, stack_lags, with_overall_group
+from leadline.operators.month_arrays import centred_ranks, find_by_key, places, samples
 from leadline.operators.panel import DEFAULT_LAGS, lag_name
-from leadline.operators.partitioning import spread_by_key
 
-_COUNT_FIELDS = [
-    T.StructField("n", T.LongType()),
-    T.StructField("rho", T.DoubleType()),
-    T.StructField("shifts", T.LongType()),
-    T.StructField("exceeding", T.LongType()),
-]
-
-
-def _counts_schema(keys: Sequence[T.StructField]) -> T.StructType:
-    return T.StructType([*keys, *_COUNT_FIELDS])
-
-
-# The per-group function travels with each task by value, so Python workers
+# The functions travel with each task by value, so Python workers
 # need only NumPy and pandas, not this package on their import path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -80,19 +64,6 @@ def shift_counts(rx: np.ndarray, ry: np.ndarray, min_shift: int) -> tuple[float
     return rho, shifts, exceeding
 
 
-def _group_counts(min_shift: int, keys: Sequence[str]):
-    def per_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("period")
-        rho, shifts, exceeding = shift_counts(
-            pdf["rx"].to_numpy(dtype=float), pdf["ry"].to_numpy(dtype=float), min_shift
-        )
-        out = {k: [v] for k, v in zip(keys, key)}
-        out.update({"n": [len(pdf)], "rho": [rho], "shifts": [shifts], "exceeding": [exceeding]})
-        return pd.DataFrame(out).astype({"rho": "float64", "exceeding": "Int64"})
-
-    return per_group
-
-
 def circular_shift_spearman(panel: DataFrame, lags: Sequence[int] = DEFAULT_LAGS,
                             min_shift: int = 12, by_regime: bool = False) -> DataFrame:
     """Spearman rho per pair (and regime) and lag with circular-shift and t-based p-values.
@@ -105,21 +76,31 @@ def circular_shift_spearman(panel: DataFrame, lags: Sequence[int] = DEFAULT_LAGS
     come from the whole series, as in the other regime tests.
     """
     groups = ["regime"] if by_regime else []
-    keys = ["pair_id", *groups, "lag"]
-    long = stack_lags(panel, ["pair_id", *groups, "period"], lags, lag_name)
-    if by_regime:
-        long = with_overall_group(long)
-    long = spread_by_key(long, keys)
-    ranked = long.where(F.col("complete")).select(
-        F.col("pair_id").cast("bigint").alias("pair_id"), *groups, F.col("lag").cast("int").alias("lag"),
-        "period", average_rank("xv", keys).alias("rx"), average_rank("yv", keys).alias("ry"),
-    )
-    key_fields = [ranked.schema[k] for k in keys]
-    counts = ranked.groupBy(*keys).applyInPandas(_group_counts(min_shift, keys), _counts_schema(key_fields))
+
+    def each(month: np.ndarray, y: np.ndarray, *rest: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(month)
+        xs = np.stack([places(x[order]) for x in rest[:len(lags)]])
+        ys = np.broadcast_to(places(y[order]), xs.shape)
+        complete = (xs >= 0) & (ys >= 0)
+        found = []
+        for label, rows in samples(rest[-1][order]) if by_regime else [(None, slice(None))]:
+            counted = complete[:, rows]
+            for k, known, rx, ry in zip(lags, counted, *(centred_ranks(v[:, rows], counted) for v in (xs, ys))):
+                if known.any():
+                    found.append((label, k, int(known.sum()), *shift_counts(rx[known], ry[known], min_shift)))
+        regime, *numbers = zip(*found) if found else [()] * 6
+        types = (np.int32, np.int64, float, np.int64, float)
+        return [np.array(regime, object)] * len(groups) + [np.array(c, t) for c, t in zip(numbers, types)]
+
+    months = panel.select(
+        F.col("pair_id").cast("bigint").alias("pair_id"), period_index("period").alias("month"),
+        *(F.col(c).cast("double").alias(c) for c in ("y", *map(lag_name, lags))), *groups)
+    counts = find_by_key(months, ["pair_id"], months.columns[1:], each, ", ".join(
+        [*(f"{g} string" for g in groups), "lag int, n bigint, rho double, shifts bigint, exceeding double"]))
     p_shift = F.when(
         F.col("exceeding").isNotNull() & (F.col("shifts") > 0),
         (F.col("exceeding") + 1) / (F.col("shifts") + 1),
     )
     return counts.select(
-        *keys, "n", "rho", "shifts", p_shift.alias("p_shift"), t_test_p("rho", "n").alias("p_t"),
+        "pair_id", *groups, "lag", "n", "rho", "shifts", p_shift.alias("p_shift"), t_test_p("rho", "n").alias("p_t"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from leadline.operators import lead_search
+from leadline.operators import lead_search, shift_test
 
 
 def months(n: int) -> list[str]:
@@ -28,3 +28,10 @@ def test_exact_comparisons_do_not_grow_with_the_tiles(spark, monkeypatch):
     assert tried.groupby("y_series_id").size().between(4, 8).all() and tried["y_series_id"].nunique() == 23
     others = tried[~tried["y_series_id"].isin([0, 30, 31, 32])]
     assert not others["x_series_id"].isin([31, 32]).any()
+
+
+def test_shift_test_calls_python_once_for_many_pairs(spark):
+    rows = [(1, p, *(float(i * i % 7),) * 4, "calm") for i, p in enumerate(months(30))]
+    panel = spark.createDataFrame(rows, "pair_id long, period string, y double, x_lag3 double, x_lag6 double, x_lag12 double, regime string")
+    plan = plan_of(shift_test.circular_shift_spearman(panel, by_regime=True))
+    assert "MapInArrow" in plan and "Generate" not in plan and "FlatMapGroups" not in plan
