@@ -14,16 +14,19 @@ import itertools
 from collections.abc import Sequence
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadline.functions.periods import period_index
 from leadline.functions.stats import (
     clamp_unit,
     edgeworth_spearman_p,
     pearson_agg,
     t_test_p,
 )
+from leadline.operators.month_arrays import earlier, find_by_key, places, rank_correlations, samples
 from leadline.operators.panel import DEFAULT_LAGS, add_row_lags, lag_name
 from leadline.operators.partitioning import spread_by_key
 
@@ -304,10 +307,21 @@ def lead_scan_by_regime(rows_with_regime: DataFrame, lags: Sequence[int] = SCAN_
     """n and Spearman rho per pair, regime (plus the whole sample) and lag.
 
     Lags are taken over the whole series first, so a regime's first months
-    still see x from before the regime began.
+    still see x from before the regime began.  The months of a pair are gathered
+    once instead of being copied to every lag and group.
     """
-    long = with_overall_group(_scan_long(rows_with_regime, ["pair_id", "regime"], lags), overall=overall)
-    return rank_stats(long, ["pair_id", "regime", "lag"], spread=False)
+
+    def each(month: np.ndarray, x: np.ndarray, y: np.ndarray, regime: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(month)
+        xs, y, regime = earlier(places(x[order]), lags), places(y[order]), regime[order]
+        names, rows = zip(*samples(regime, overall))
+        n, rho = zip(*(rank_correlations(xs[:, r], y[r]) for r in rows))
+        return [np.repeat(np.array(names, object), len(lags)), np.tile(np.array(lags, np.int32), len(names)),
+                np.concatenate(n), np.concatenate(rho)]
+
+    months = rows_with_regime.select("pair_id", period_index("period").alias("month"), *(
+        F.col(c).cast("double").alias(c) for c in "xy"), "regime")
+    return find_by_key(months, ["pair_id"], months.columns[1:], each, "regime string, lag int, n bigint, rho double")
 
 
 def best_lead_by_regime(rows_with_regime: DataFrame, lags: Sequence[int] = SCAN_LAGS,

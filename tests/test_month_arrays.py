@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from leadline.operators import lead_search, shift_test
+from leadline.operators import correlation, lead_search, shift_test
 
 
 def months(n: int) -> list[str]:
@@ -35,3 +35,12 @@ def test_shift_test_calls_python_once_for_many_pairs(spark):
     panel = spark.createDataFrame(rows, "pair_id long, period string, y double, x_lag3 double, x_lag6 double, x_lag12 double, regime string")
     plan = plan_of(shift_test.circular_shift_spearman(panel, by_regime=True))
     assert "MapInArrow" in plan and "Generate" not in plan and "FlatMapGroups" not in plan
+
+
+def test_lags_in_regimes_are_scanned_without_copies(spark):
+    rows = [(1, p, float(i % 5), float(i % 7), "calm" if i < 20 else "shock") for i, p in enumerate(months(30))]
+    panel = spark.createDataFrame(rows, "pair_id long, period string, x double, y double, regime string")
+    scan = correlation.lead_scan_by_regime(panel)
+    assert "Generate" not in plan_of(scan) and "Window" not in plan_of(scan)
+    got = {(r["regime"], r["lag"]): r["n"] for r in scan.collect()}
+    assert len(got) == 75 and got["all", 24] == 6 and got["calm", 0] == 20 and got["shock", 24] == 6
