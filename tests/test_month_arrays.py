@@ -44,3 +44,11 @@ def test_lags_in_regimes_are_scanned_without_copies(spark):
     assert "Generate" not in plan_of(scan) and "Window" not in plan_of(scan)
     got = {(r["regime"], r["lag"]): r["n"] for r in scan.collect()}
     assert len(got) == 75 and got["all", 24] == 6 and got["calm", 0] == 20 and got["shock", 24] == 6
+
+
+def test_best_lead_is_found_without_copies(spark):
+    rows = [(1, p, float(i * i % 11), float(max(i - 4, 0) ** 2 % 11), "calm") for i, p in enumerate(months(60))]
+    panel = spark.createDataFrame(rows, "pair_id long, period string, x double, y double, regime string")
+    best = correlation.best_lead_by_regime(panel)
+    assert "Generate" not in plan_of(best)
+    assert {r["regime"]: r["best_lag"] for r in best.collect()} == {"all": 4, "calm": 4}
