@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.functions.stats import NORMAL_Q3, normal_quantile
-from leadline.operators.partitioning import spread_by_key
+from leadline.operators.month_arrays import find_by_key, local_quadratic
 
 
 def series_profile(clean: DataFrame, key: str = "series_id") -> DataFrame:
@@ -145,71 +146,18 @@ def loess_fit(points: DataFrame, keys: Sequence[str], span: float = 0.75, grid:
     x0 returned.  NULL when h = 0, floor(span*n)
     = 0 or the window holds fewer than three different x values.
 
-    The q = floor(span*n) nearest points of x0 on a line are a run of q
-    consecutive sorted x values, so h is the smallest, over all runs, of the
-    larger distance from x0 to the run's two ends.  Each key's x values are
-    sorted once into an array (one key is one pair and sample, bounded by its
-    months) and h is read from it per grid point without sorting distances.
-    The weighted sums then come from the grid left-joined with the points
-    inside its window (a grid point without any keeps one row of NULLs and
-    gets a NULL fit), as one hash aggregate.  The points are spread on the
-    keys first, so the aggregates and the join all run on that one
-    partitioning, and no join back to the grid is needed.
+    A key is one pair and sample, bounded by its months: its points are gathered
+    into arrays, and all grid points are fitted together, without a copy of the
+    points for each.
     """
-    pts = spread_by_key(points.select(*keys, "x", "y"), keys)
-    ext = pts.groupBy(*keys).agg(
-        F.min("x").alias("xmin"), F.max("x").alias("xmax"), F.count(F.lit(1)).alias("n"),
-        F.array_sort(F.collect_list("x")).alias("xs"),
-    )
-    q = F.floor(F.col("n") * span).cast("int")
-    x0 = F.col("xmin") + (F.col("xmax") - F.col("xmin")) * (F.col("point") - 1) / (grid - 1)
-    grid_pts = ext.select(
-        *keys, "n", "xs", q.alias("q"), "xmin", "xmax",
-        F.explode(F.sequence(F.lit(1), F.lit(grid))).alias("point"),
-    ).select(*keys, "n", "xs", "q", "point", x0.alias("x0"))
-    xs, qc, x0c = F.col("xs"), F.col("q"), F.col("x0")
-    run_radius = F.aggregate(
-        F.sequence(F.lit(1), F.col("n").cast("int") - qc + 1),
-        F.lit(float("inf")),
-        lambda acc, i: F.least(
-            acc, F.greatest(x0c - F.element_at(xs, i), F.element_at(xs, i + qc - 1) - x0c)
-        ),
-    )
-    inside = F.array_distinct(F.filter("xs", lambda x: F.abs((x - F.col("x0")) / F.col("h")) < 1))
-    with_h = grid_pts.select(
-        *keys, "n", "point", "x0", "xs", F.when(qc >= 1, run_radius).alias("h")
-    ).select(*keys, "point", "x0", "h", F.when(F.col("h") > 0, inside).alias("inside")).select(
-        *keys, "point", "x0", "h", (F.size("inside") >= 3).alias("solvable"),
-        ((F.array_min("inside") + F.array_max("inside")) / 2).alias("mid"),
-        ((F.array_max("inside") - F.array_min("inside")) / 2).alias("half"),
-    )
-    g, p = with_h.alias("g"), pts.alias("p")
-    u = (F.col("p.x") - F.col("g.x0")) / F.col("g.h")
-    au = F.abs(u)
-    in_window = [F.col(f"g.{k}") == F.col(f"p.{k}") for k in keys] + [F.col("g.h") > 0, au < 1]
-    gkeys = [*keys, "point", "x0", "solvable", "mid", "half"]
-    weighted = g.join(p, in_window, "left").select(
-        *[F.col(f"g.{k}").alias(k) for k in keys], "g.point", "g.x0", "g.solvable", "g.mid", "g.half", "p.y",
-        F.try_divide(F.col("p.x") - F.col("g.mid"), F.col("g.half")).alias("v"), F.pow(1 - F.pow(au, 3), 3).alias("w"),
-    )
-    sums = weighted.groupBy(*gkeys).agg(
-        *[F.sum(F.col("w") * F.pow(F.col("v"), k)).alias(f"s{k}") for k in range(5)],
-        *[F.sum(F.col("w") * F.col("y") * F.pow(F.col("v"), k)).alias(f"t{k}") for k in range(3)],
-    )
-    s0, s1, s2, s3, s4 = (F.col(f"s{k}") for k in range(5))
-    t0, t1, t2 = (F.col(f"t{k}") for k in range(3))
-    rows = [
-        (s2 * s4 - s3 * s3, s2 * s3 - s1 * s4, s1 * s3 - s2 * s2),
-        (s2 * s3 - s1 * s4, s0 * s4 - s2 * s2, s1 * s2 - s0 * s3),
-        (s1 * s3 - s2 * s2, s1 * s2 - s0 * s3, s0 * s2 - s1 * s1),
-    ]
-    det = s0 * rows[0][0] + s1 * rows[0][1] + s2 * rows[0][2]
-    c0, c1, c2 = (a * t0 + b * t1 + c * t2 for a, b, c in rows)
-    at = F.try_divide(F.col("x0") - F.col("mid"), F.col("half"))
-    return sums.select(
-        *keys, F.col("point").cast("int").alias("point"), "x0",
-        F.when(F.col("solvable"), F.try_divide(c0 + at * (c1 + at * c2), det)).alias("fitted"),
-    )
+
+    def each(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
+        point = np.arange(grid, dtype=np.int32)
+        x0 = x.min() + (x.max() - x.min()) * point / (grid - 1)
+        return point + np.int32(1), x0, local_quadratic(x, y, x0, span)
+
+    doubles = points.select(*keys, F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    return find_by_key(doubles, keys, ["x", "y"], each, "point int, x0 double, fitted double")
 
 
 def approx_quantile_summary(values: DataFrame, key: str = "series_id", accuracy: int = 10000) -> DataFrame:

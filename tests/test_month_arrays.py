@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from leadline.operators import correlation, lead_search, shift_test
+from leadline.operators import correlation, distributions, lead_search, shift_test
 
 
 def months(n: int) -> list[str]:
@@ -52,3 +52,9 @@ def test_best_lead_is_found_without_copies(spark):
     best = correlation.best_lead_by_regime(panel)
     assert "Generate" not in plan_of(best)
     assert {r["regime"]: r["best_lag"] for r in best.collect()} == {"all": 4, "calm": 4}
+
+
+def test_curves_are_fitted_without_a_copy_of_the_points_for_each_grid_point(spark):
+    points = spark.createDataFrame([(1, float(x), float(x * x)) for x in range(20)], "k long, x double, y double")
+    plan = plan_of(distributions.loess_fit(points, ["k"]))
+    assert "Join" not in plan and "Generate" not in plan and plan.count("Exchange") == 1
