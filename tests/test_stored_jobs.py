@@ -143,6 +143,17 @@ def test_small_landed_files_share_a_batch(spark, tmp_path, job, table, log):
     assert spark.read.parquet(store.path(log)).select("batch_id").distinct().count() == 1
 
 
+def test_landed_bodies_are_not_shuffled_to_drop_copies(spark, tmp_path, monkeypatch):
+    """Made-up landings: a response and its copy, then a newer one."""
+    monkeypatch.setattr(upserts.landed, "distinct_responses", lambda landed: pytest.fail("bodies are shuffled"))
+    row = lambda i, day: (i, "s", "/p", "cube_single", "C", dt.datetime(2024, 1, day), 200,
+                          f'{{"data":[{{"key":["2024M01"],"values":["{i}"]}}]}}')
+    rows = spark.createDataFrame([row(1, 2), row(1, 2), row(2, 3)], SCHEMAS["landed_responses"])
+    rows.write.parquet(f"{tmp_path}/landed_responses.parquet")
+    found = upserts.stream_cube_latest_values(spark, str(tmp_path), store=TableStore(spark, f"{tmp_path}/store"))
+    assert [(r["series_code"], r["value"]) for r in found.collect()] == [("C", 2.0)]
+
+
 def test_repeated_months_are_dealt_out_before_they_are_counted(spark):
     typed = spark.createDataFrame([(1, "2020M01", v, dt.datetime(2024, 1, d)) for v, d in ((0.0, 1), (-0.0, 1), (None, 2))],
                                   "series_id long, period string, value double, loaded_at timestamp_ntz")
