@@ -5,9 +5,9 @@ rows repeat, period codes are sometimes malformed.  ``load_typed`` keeps every
 row with a readable period (a load, not a cleaning); ``clean_monthly_values``
 reduces that to one current value per series and month.
 
-Both are single-pass aggregations keyed by (series_id, period), so Spark
-combines map-side before the shuffle and no key can hold more rows than the
-loads of one series month.
+Rows are dealt out by (series_id, period) before a current value is chosen, so
+a task that reads a large file passes its rows on instead of holding them, and
+no key can hold more rows than the loads of one series month.
 """
 
 from __future__ import annotations
@@ -54,8 +54,11 @@ def latest_load_value(typed: DataFrame, keys: list[str]) -> DataFrame:
     the result is NULL only when all of them are NULL.  An earlier load never
     fills a NULL of a later one.  Struct ordering puts NULL below any number, so
     one ``max`` over (loaded_at, value) expresses the whole rule.
+
+    Few months are loaded twice, so combining rows where they are read would save
+    little and sort every month of a file in one task; they are dealt out first.
     """
-    return typed.groupBy(*keys).agg(
+    return typed.select(*keys, "loaded_at", "value").repartition(*keys).groupBy(*keys).agg(
         F.max(F.struct("loaded_at", "value")).alias("w")
     ).select(*keys, F.col("w.value").alias("value"), F.col("w.loaded_at").alias("loaded_at"))
 

@@ -161,3 +161,13 @@ def test_repeated_months_are_dealt_out_before_they_are_counted(spark):
     assert rows_of(report) == [(1, "2020M01", 3, 2, 2, True)]
     plan = report._jdf.queryExecution().sparkPlan().toString()
     assert "Expand" not in plan and plan.rindex("Aggregate") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange")
+
+
+@pytest.mark.parametrize("step", [cleaning.clean_monthly_values])
+def test_months_are_dealt_out_before_their_loads_are_compared(spark, step):
+    typed = cleaning.load_typed(spark.createDataFrame(
+        [(1, "2020M01", 1.0, dt.datetime(2024, 1, 1)), (1, "2020M01", 2.0, dt.datetime(2024, 1, 2))], SCHEMAS["monthly_values"]))
+    found = step(typed)
+    assert max(r["value"] for r in found.collect()) == 2.0
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange")
