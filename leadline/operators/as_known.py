@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def monthly_versions(typed: DataFrame) -> DataFrame:
-    """Every value a series month has had, from its load until the next one (NULL: still current)."""
-    loads = typed.groupBy("series_id", "period", "date", "loaded_at").agg(F.max("value").alias("value"))
+    """Every value a series month has had, from its load until the next one (NULL: still current).
+
+    Rows are dealt out by series month first, so that no task holds all months of a file it reads.
+    """
+    loads = typed.repartition("series_id", "period").groupBy("series_id", "period", "date", "loaded_at").agg(
+        F.max("value").alias("value"))
     in_time = Window.partitionBy("series_id", "period").orderBy("loaded_at")
     return loads.withColumn("replaced_at", F.lead("loaded_at").over(in_time))
 

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from leadline.operators import cleaning, correlation, partitioning
+from leadline.operators import as_known, cleaning, correlation, partitioning
 from leadline.plans import jobs, queries
 from leadline.sources.tables import SCHEMAS
 from leadline.store import TableStore
@@ -163,7 +163,7 @@ def test_repeated_months_are_dealt_out_before_they_are_counted(spark):
     assert "Expand" not in plan and plan.rindex("Aggregate") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange")
 
 
-@pytest.mark.parametrize("step", [cleaning.clean_monthly_values])
+@pytest.mark.parametrize("step", [cleaning.clean_monthly_values, as_known.monthly_versions])
 def test_months_are_dealt_out_before_their_loads_are_compared(spark, step):
     typed = cleaning.load_typed(spark.createDataFrame(
         [(1, "2020M01", 1.0, dt.datetime(2024, 1, 1)), (1, "2020M01", 2.0, dt.datetime(2024, 1, 2))], SCHEMAS["monthly_values"]))
