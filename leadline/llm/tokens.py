@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,10 @@ _ODD_SPACE = re.compile(r"\s | \s| $")
 _AT_ONCE = 1_000
 #: Stands between words that are encoded together.
 _BAR = "|"
+#: Letters that no normal form takes apart, and the marks that never join a letter before them, as an apostrophe may.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = r"!-&(-/:-@\[-`{-~"
+_PLAIN = re.compile("[a-z]+")
 
 
 class WordEncoder:
@@ -22,10 +27,12 @@ class WordEncoder:
 
     Tokenizers never join characters across a space, save that byte-level ones
     put the space before a word into its first token.  So a text's ids are those
-    of its words in turn, and frequent words need no second encoding.  Texts
-    with runs of white space, whose split depends on the run, are encoded whole
-    where that matters, and so are those with the name of an added token, such
-    as an end mark, which stands for that token's id.
+    of its words in turn, and frequent words need no second encoding.  Where the
+    tokenizer parts letters from the marks behind them, a word with a comma and
+    one with a full stop count as one word.  Texts with runs of white space, whose
+    split depends on the run, are encoded whole where that matters, and so are
+    those with the name of an added token, such as an end mark, which stands for
+    that token's id.
     """
 
     def __init__(self, path: str):
@@ -39,14 +46,30 @@ class WordEncoder:
         self.joins_space = self._encode(" a")[0] != self._encode("a")[0]
         self.folds_case = self._encode("A")[0] == self._encode("a")[0]
         self.bar = self._encode("a " + _BAR)[-1]
+        self.parts_marks = not self.joins_space and self._parts_marks()
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
+    def _parts_marks(self) -> bool:
+        """Whether the tokenizer keeps letters together as they are and never joins them with a mark that follows."""
+        if self.tokenizer.pre_tokenizer is None:
+            return False
+        pieces = lambda text: [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        known = [chr(c) for c in range(256)]
+        letters = "".join(c for c in known if re.fullmatch(f"[{_LETTERS}]", c))
+        return pieces(ascii_lowercase) == [ascii_lowercase] and len(pieces(letters)) == 1 and all(
+            len(pieces("a" + c)) == 2 for c in known if re.fullmatch(f"[{_MARKS}]", c))
+
     def _words(self, words: list[str], lead: str) -> list[np.ndarray]:
         """The ids of each of ``words`` after ``lead``, encoded many at a time."""
-        plain = [i for i, w in enumerate(words) if w and _BAR not in w]
         found: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(words)
+        letters = [i for i, w in enumerate(words) if _PLAIN.fullmatch(w)] if self.parts_marks else []
+        model = self.tokenizer.model
+        for i in letters:  # nothing to normalise or to part
+            found[i] = np.array([token.id for token in model.tokenize(words[i])], np.uint32)
+        others = set(range(len(words))).difference(letters)
+        plain = [i for i in others if words[i] and _BAR not in words[i]]
         for at in range(0, len(plain), _AT_ONCE):
             some = plain[at:at + _AT_ONCE]
             ids = self._encode(lead + f" {_BAR} ".join([words[i] for i in some]))
@@ -54,7 +77,7 @@ class WordEncoder:
             start = 0
             for i, end in zip(some, ends, strict=True):
                 found[i], start = ids[start:end], end + 1
-        for i in set(range(len(words))).difference(plain):
+        for i in others.difference(plain):
             found[i] = self._encode(lead + words[i])
         return found
 
@@ -75,6 +98,8 @@ class WordEncoder:
             texts = pc.replace_substring(texts, "\n", " ")
         if self.folds_case:
             texts = pc.ascii_lower(texts)
+        if self.parts_marks:
+            texts = pc.replace_substring_regex(texts, f"([{_LETTERS}])([{_MARKS}])", r"\1 \2")
         pieces = pc.split_pattern(texts, " ")
         ends = pieces.offsets.to_numpy()
         coded = pieces.flatten().dictionary_encode()

@@ -49,6 +49,23 @@ def test_quoted_special_tokens(name):
     assert len(found[0]) == {"word_bpe_49k.json": 3, "byte_bpe_50k.json": 4}[name]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_marks_behind_letters(name):
+    path, encode = tokenizer(name)
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("abéÉß.,'st!|-_ 1²İý\u0338\u0301<=☺&字\tµD") for _ in range(rng.randrange(30))) for _ in range(3000)]
+    found = tokens.WordEncoder(path)(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [encode(text) for text in texts]
+
+
+def test_words_with_different_marks_are_encoded_once(monkeypatch):
+    encoder, seen = tokens.WordEncoder(tokenizer("word_bpe_49k.json")[0]), []
+    words = encoder._words
+    monkeypatch.setattr(encoder, "_words", lambda some, lead: seen.extend(some) or words(some, lead))
+    encoder(pa.array(["word, Word. word", "word! it's"]))
+    assert sorted(seen) == ["!", ",", ".", "it's", "word"]
+
+
 def test_packing(spark):
     path, encode = tokenizer("byte_bpe_50k.json")
     rng = random.Random(1)
