@@ -22,7 +22,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_blanks(text: Column | str) -> Column:
     """Remove outer white space (spaces, tabs, line breaks), not only spaces as ``trim`` does."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+\z", "")
+    return F.btrim(_col(text), F.lit(" \t\n\x0b\f\r"))
 
 
 def normalise_period(raw: Column | str) -> Column:

@@ -418,3 +418,11 @@ def test_equal_strengths_take_the_smaller_lag(spark):
         [(1, 24, 10, 0.5000000000000001), (1, 1, 10, -0.5), (1, 3, 10, 0.2)], "pair_id long, lag int, n long, rho double")
     assert correlation.best_lead(scan).first()["best_lag"] == 1
 
+
+
+def test_periods_lose_all_outer_white_space_without_a_pattern(spark):
+    blanks = " \t\n\x0b\f\r"
+    rows = spark.createDataFrame([(f"{blanks}1996m01{blanks}",), ("\u00a01996M01",), ("1996 M01",), ("",), (None,)], "raw string")
+    found = rows.select(periods.normalise_period("raw").alias("period"))
+    assert [r["period"] for r in found.collect()] == ["1996M01", None, None, None, None]
+    assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
