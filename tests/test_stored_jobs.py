@@ -171,3 +171,13 @@ def test_months_are_dealt_out_before_their_loads_are_compared(spark, step):
     assert max(r["value"] for r in found.collect()) == 2.0
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert plan.rindex("Aggregate") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange")
+
+
+@pytest.mark.parametrize("query", ["significance_table"])
+def test_months_are_not_combined_where_they_are_read(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(queries, "CYCLES", queries.SHOCKS)  # the made-up calendar has no other set
+    folder = write_tables(spark, tmp_path / "a", {1: [1, 2]}, [(1, 1, 2)])
+    plan = getattr(queries, query)(spark, folder)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    reads = [i for i, line in enumerate(plan) if "Relation" in line and "loaded_at" in line]
+    steps = [next(line for line in reversed(plan[:i]) if "Aggregate" in line or "Repartition" in line) for i in reads]
+    assert steps and all("Repartition" in step for step in steps)
