@@ -173,7 +173,7 @@ def test_months_are_dealt_out_before_their_loads_are_compared(spark, step):
     assert plan.rindex("Aggregate") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange")
 
 
-@pytest.mark.parametrize("query", ["significance_table", "regime_tests_by_cycle"])
+@pytest.mark.parametrize("query", ["significance_table", "regime_tests_by_cycle", "spearman_by_regime_lag"])
 def test_months_are_not_combined_where_they_are_read(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr(queries, "CYCLES", queries.SHOCKS)  # the made-up calendar has no other set
     folder = write_tables(spark, tmp_path / "a", {1: [1, 2]}, [(1, 1, 2)])
