@@ -1,15 +1,16 @@
 """Near-duplicate lines by a segment-partition edit join.
 
 A line within ``edits`` edits of another leaves at least one of that line's
-edits + 1 segments intact.  Each line therefore enters an index with its
-segments, and probes it with those of its own substrings that can match a
-segment of a line of its length or up to ``edits`` less, given where the edits
-before and after it can shift it.  Pairs that meet are verified.  The allowed
-edits of a pair grow with its shorter line's length, by bands of lengths.
-
-Segments that many lines share, such as those of one form letter, would make
-all of these meet.  Such lines are parted by further keys that a changed word
-alters but the allowed edits can't.
+edits + 1 segments intact.  The edits before and after it tell how far it can
+have moved, counted from the nearer end of the line.  Each line therefore has
+keys of its segments, and further ones of its substrings that may be a moved
+segment of another line.  Lengths are taken in steps, so that few lines need
+keys for more than one length.  Lines that share a key are verified.  The
+allowed edits of a pair grow with its shorter line's length, by bands of lengths.
+
+Keys that many lines share, such as those of one form letter, would make all of
+these meet.  Such lines are parted by further keys that a changed word alters
+but the allowed edits can't.
 """
 
 from __future__ import annotations
@@ -28,46 +29,32 @@ from leadline.llm.texts import let
 #: Least lengths in characters and the edits allowed from there on.
 BANDS = ((10, 1), (30, 2))
 
-#: Lines with the same segment from which on they are told apart by further keys.
-CROWD = 32
+#: Lines with the same key from which on comparing all of them costs more than telling them apart by further keys.
+CROWD = 8
 
-#: Bytes of a character in UTF-32, where a substring is found without reading what lies before it.
-WIDE = 4
 
+def segment_keys(lines: DataFrame, bands: Sequence[tuple[int, int]]) -> DataFrame:
+    """Keys of ``lines`` (line_hash, line, length): two within the edits of ``bands`` share one that is ``own`` to either.
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment ``i`` (from 0) of a line of ``length`` characters."""
-    cut = lambda k: F.floor(length * k / (edits + 1)).cast("int")
-    return cut(i), cut(i + 1) - cut(i)
-
-
-def _key(wide: Column, length: Column, i: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length, F.lit(i), F.substring(wide, start * WIDE + 1, size * WIDE))
-
-
-def segment_keys(wide: Column, length: Column, edits: int) -> Column:
-    """Index keys of a line of ``length`` characters in UTF-32: its segments."""
-    return F.array(*(_key(wide, length, i, *_segment(length, i, edits)) for i in range(edits + 1)))
-
-
-def probe_keys(wide: Column, length: Column, edits: int, low: int, high: int) -> Column:
-    """Keys of the substrings that may equal a segment of a line at most ``edits`` shorter.
-
-    NULL stands for those of lines that would not have ``low`` to ``high`` - 1 characters.
+    A line's own keys are those of its segments.  The others are those of its
+    substrings that may be a segment of a line up to ``edits`` shorter.
     """
-    tries = []
-    for less in range(edits + 1):
-        for i in range(edits + 1):
-            first, last = max(-i, less - (edits - i)), min(i, less + (edits - i))
-            tries += [f"struct({less} as less, {i} as i, {shift} as shift)" for shift in range(first, last + 1)]
-
-    def key(t: Column) -> Column:
-        n = length - t["less"]
-        cut = lambda k: F.floor(n * k / (edits + 1)).cast("int")
-        part = F.substring(wide, (cut(t["i"]) + t["shift"]) * WIDE + 1, (cut(t["i"] + 1) - cut(t["i"])) * WIDE)
-        return F.when((n >= low) & (n < high), F.xxhash64(n, t["i"], part))
-
-    return F.transform(F.expr(f"array({', '.join(tries)})"), key)
+    tries = [(low, high, max(edits, low // 4), edits, shorter, i, moved)
+             for low, high, edits in _ranges(bands) for shorter in (False, True) for i in range(edits + 1)
+             for moved in range(-min(i, edits - i), min(i, edits - i) + 1)]
+    names = "low", "high", "step", "edits", "shorter", "i", "moved"
+    tried = lines.select("*", F.inline(F.array(*(
+        F.struct(*(F.lit(value).alias(name) for name, value in zip(names, t, strict=True))) for t in tries)))).where(
+        "length >= low and length < high + edits")
+    # Lengths count in steps; those of lines up to ``edits`` shorter fall into the same step or the one before.
+    nearest, least = "least(length, high - 1) - low", "greatest(length - edits, low) - low"
+    placed = tried.where(f"not shorter or ({least}) div step < ({nearest}) div step").withColumn(
+        "size", F.expr(f"cast(low + if(shorter, {least}, {nearest}) div step * step as int)"))
+    cut = placed.withColumns({"start": F.expr("cast(size * i div (edits + 1) as int)"),
+                              "end": F.expr("cast(size * (i + 1) div (edits + 1) as int)")})
+    place = F.col("start") + F.col("moved") + F.when(F.col("i") > F.col("edits") - F.col("i"), F.col("length") - F.col("size")).otherwise(0)
+    return cut.select("line_hash", "length", F.xxhash64("size", "i", F.substring("line", place + 1, F.col("end") - F.col("start"))).alias("key"),
+                      F.expr("not shorter and moved = 0 and length < high").alias("own"))
 
 
 def _pair(a: Column, b: Column) -> Column:
@@ -135,9 +122,9 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a visible character, without outer white space."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn(
-        "line", F.btrim("line", F.lit(" \t\n\x0b\x0c\r")))
-    return lines.where("line != ''").withColumn("line_hash", F.xxhash64("line"))
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\x0c\r")))
+    return docs.select("doc_id", F.posexplode(trimmed).alias("line_no", "line")).where("line != ''").withColumn(
+        "line_hash", F.xxhash64("line"))
 
 
 def kept_keys(line: Column, edits: int) -> Column:
@@ -215,31 +202,28 @@ def crowded_links(lines: DataFrame, bands: Sequence[tuple[int, int]], near: Colu
 def near_lines(docs: DataFrame, bands: Sequence[tuple[int, int]], crowd: int = CROWD) -> DataFrame:
     """Links a, b that connect the hashes of different lines within the edits that ``bands`` allow the shorter one.
 
-    Lines that meet at a segment of more than ``crowd`` lines are not compared
-    pair by pair but linked by ``crowded_links``.
+    Lines that meet at a key of more than ``crowd`` lines are not compared pair
+    by pair but linked by ``crowded_links``.  Few keys are shared, so these are
+    found first, and only their lines are kept.
     """
-    lines = _lines(docs).where(F.char_length("line") >= bands[0][0]).groupBy("line_hash").agg(
-        F.max("line").alias("line"))
-    wide = lines.select("line_hash", F.encode("line", "UTF-32").alias("wide")).withColumn(
-        "length", (F.octet_length("wide") / WIDE).cast("int"))
-    line = F.col("wide"), F.col("length")
-    index, probes = [], []
-    for low, high, edits in _ranges(bands):
-        index.append(wide.where((F.col("length") >= low) & (F.col("length") < high)).select(
-            F.col("line_hash").alias("a"), F.explode(segment_keys(*line, edits)).alias("key")))
-        probes.append(wide.where((F.col("length") >= low) & (F.col("length") < high + edits)).select(
-            F.col("line_hash").alias("b"), F.explode(probe_keys(*line, edits, low, high)).alias("key")))
-    segments = reduce(DataFrame.unionByName, index)
-    crowded = segments.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("key")
-    # A crowded segment stands in the index once, without a line: what meets it is marked by a pair with itself.
-    sparse = segments.join(crowded, "key", "left_anti").unionByName(crowded.withColumn("a", F.lit(None).cast("long")))
-    met = sparse.join(reduce(DataFrame.unionByName, probes), "key").select(
-        F.coalesce("a", "b").alias("a"), "b", F.col("a").isNull().alias("crowded")).where("crowded or a != b")
-    alone, near = F.col("a") == F.col("b"), _near(bands)
-    found = stored(_with_texts(met.select("a", "b").distinct(), lines).where(alone | near).select(
-        "a", "b", F.when(alone, F.col("line_b")).alias("line")), "met-lines")
-    among = found.where("a = b").select(F.col("a").alias("line_hash"), "line")
-    return found.where("a != b").select("a", "b").unionByName(crowded_links(among, bands, near))
+    lines = _lines(docs).select("line_hash", "line", F.char_length("line").alias("length")).where(
+        F.col("length") >= bands[0][0])
+    keyed = segment_keys(lines, bands)
+    shared = stored(keyed.groupBy("key").agg(
+        F.min("line_hash").alias("least"), F.max("line_hash").alias("most"), F.max("own").alias("own")).where(
+        "own and least != most").select("key"), "shared-segments")
+    met = stored(keyed.join(shared, "key").groupBy("key", "line_hash", "length").agg(F.max("own").alias("own")), "met-lines")
+    texts = stored(lines.join(met.select("line_hash").distinct(), "line_hash", "left_semi").groupBy("line_hash").agg(
+        F.max("line").alias("line")), "met-texts")
+    crowded = met.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("key")
+    sparse = met.join(crowded, "key", "left_anti")
+    one, other = (sparse.select("key", F.col("line_hash").alias(c), F.col("length").alias(f"length_{c}"), F.col("own").alias(
+        f"own_{c}")) for c in "ab")
+    pairs = one.join(other, "key").where("a < b and (own_a or own_b)").where(
+        F.abs(F.col("length_a") - F.col("length_b")) <= max(edits for _, edits in bands)).select("a", "b").distinct()
+    near = _near(bands)
+    among = texts.join(met.join(crowded, "key", "left_semi").select("line_hash").distinct(), "line_hash", "left_semi")
+    return _with_texts(pairs, texts).where(near).select("a", "b").unionByName(crowded_links(among, bands, near))
 
 
 def line_classes(docs: DataFrame, bands: Sequence[tuple[int, int]] = BANDS) -> DataFrame:
