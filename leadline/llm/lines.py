@@ -52,8 +52,9 @@ def segment_keys(lines: DataFrame, bands: Sequence[tuple[int, int]]) -> DataFram
         "size", F.expr(f"cast(low + if(shorter, {least}, {nearest}) div step * step as int)"))
     cut = placed.withColumns({"start": F.expr("cast(size * i div (edits + 1) as int)"),
                               "end": F.expr("cast(size * (i + 1) div (edits + 1) as int)")})
-    place = F.col("start") + F.col("moved") + F.when(F.col("i") > F.col("edits") - F.col("i"), F.col("length") - F.col("size")).otherwise(0)
-    return cut.select("line_hash", "length", F.xxhash64("size", "i", F.substring("line", place + 1, F.col("end") - F.col("start"))).alias("key"),
+    place = F.expr("start + moved + if(i > edits - i, length - size, 0) + 1")
+    text = F.substring("line", place, F.col("end") - F.col("start"))
+    return cut.select("line_hash", "length", F.xxhash64("size", "i", text).alias("key"),
                       F.expr("not shorter and moved = 0 and length < high").alias("own"))
 
 
@@ -199,6 +200,17 @@ def crowded_links(lines: DataFrame, bands: Sequence[tuple[int, int]], near: Colu
     return first.unionByName(_with_texts(rest, lines).where(near).select("a", "b"))
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose 64-bit hash in ``column`` is not among ``wanted``.
+
+    Only the hashes' last 20 bits are compared, which makes a table small enough
+    for every task at any size, so that what is left out needs no shuffle.
+    """
+    ending = F.col(column).bitwiseAND(F.lit((1 << 20) - 1)).cast("int")
+    endings = F.broadcast(wanted.select(ending.alias("ending")).distinct())
+    return rows.withColumn("ending", ending).join(endings, "ending", "left_semi").drop("ending")
+
+
 def near_lines(docs: DataFrame, bands: Sequence[tuple[int, int]], crowd: int = CROWD) -> DataFrame:
     """Links a, b that connect the hashes of different lines within the edits that ``bands`` allow the shorter one.
 
@@ -212,9 +224,9 @@ def near_lines(docs: DataFrame, bands: Sequence[tuple[int, int]], crowd: int = C
     shared = stored(keyed.groupBy("key").agg(
         F.min("line_hash").alias("least"), F.max("line_hash").alias("most"), F.max("own").alias("own")).where(
         "own and least != most").select("key"), "shared-segments")
-    met = stored(keyed.join(shared, "key").groupBy("key", "line_hash", "length").agg(F.max("own").alias("own")), "met-lines")
-    texts = stored(lines.join(met.select("line_hash").distinct(), "line_hash", "left_semi").groupBy("line_hash").agg(
-        F.max("line").alias("line")), "met-texts")
+    met = stored(_likely(keyed, shared, "key").join(shared, "key").groupBy("key", "line_hash", "length").agg(F.max("own").alias("own")), "met-lines")
+    texts = stored(_likely(lines, met, "line_hash").groupBy("line_hash").agg(F.max("line").alias("line")).join(
+        met.select("line_hash").distinct(), "line_hash", "left_semi"), "met-texts")
     crowded = met.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("key")
     sparse = met.join(crowded, "key", "left_anti")
     one, other = (sparse.select("key", F.col("line_hash").alias(c), F.col("length").alias(f"length_{c}"), F.col("own").alias(
