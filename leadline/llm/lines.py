@@ -203,12 +203,14 @@ def crowded_links(lines: DataFrame, bands: Sequence[tuple[int, int]], near: Colu
 def _likely(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """``rows`` without most of those whose 64-bit hash in ``column`` is not among ``wanted``.
 
-    Only the hashes' last 20 bits are compared, which makes a table small enough
-    for every task at any size, so that what is left out needs no shuffle.
+    Only the hashes' last 26 bits are compared: 20 of them name a row of a table
+    and 6 a bit in it.  That table is small enough for every task at any size, so
+    what is left out needs no shuffle, and with millions of hashes most is.
     """
-    ending = F.col(column).bitwiseAND(F.lit((1 << 20) - 1)).cast("int")
-    endings = F.broadcast(wanted.select(ending.alias("ending")).distinct())
-    return rows.withColumn("ending", ending).join(endings, "ending", "left_semi").drop("ending")
+    row = F.shiftright(column, 6).bitwiseAND(F.lit((1 << 20) - 1)).cast("int")
+    bit = F.col(column).bitwiseAND(F.lit(63)).cast("int")
+    table = wanted.select(row.alias("row"), bit.alias("bit")).groupBy("row").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return rows.withColumn("row", row).join(F.broadcast(table), "row").where(F.bit_get("bits", bit) == 1).drop("row", "bits")
 
 
 def near_lines(docs: DataFrame, bands: Sequence[tuple[int, int]], crowd: int = CROWD) -> DataFrame:
