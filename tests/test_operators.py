@@ -314,6 +314,28 @@ def test_daily_latest_and_monthly_mean(spark):
     assert deliveries.obs_date_quarantine(od).count() == 1
 
 
+def test_observation_revisions_count_changes_between_deliveries(spark):
+    """Rows are made up: copies, missing values and series, equal fetch times and an unreadable date."""
+    t1, t2, t3 = (dt.datetime(2030, 1, day) for day in (10, 20, 30))
+    rows = [
+        (1, 7, "2030-01-01", 1.0, t1), (2, 7, "2030-01-01", 4.0, t2), (3, 7, "2030-01-01", None, t3),
+        (1, 7, "2030-01-02", 2.0, t1), (3, 7, "2030-01-02", 2.0, t3),        # delivered again, not revised
+        (5, 7, "2030-02-01", 1.5, t2), (4, 7, "2030-02-01", 1.0, t2),        # the larger delivery_id comes later
+        (1, 7, "2030-13-01", 9.0, t1),
+        (6, 8, "2030-01-01", 1.0, t1), (6, 8, "2030-01-02", 2.0, t1),        # one delivery only
+        (7, None, "2030-01-01", 1.0, t1), (8, None, "2030-01-01", 3.0, t2),
+    ]
+    found = deliveries.observation_revisions(spark.createDataFrame(rows + rows[:10], SCHEMAS["obs_deliveries"]))
+    assert {tuple(r) for r in found.collect()} == {(7, 3, 2, 3, 3.0), (8, 2, 0, 0, None), (None, 1, 1, 1, 2.0)}
+    assert deliveries.observation_revisions(spark.createDataFrame([], SCHEMAS["obs_deliveries"])).collect() == []
+
+
+def test_observation_revisions_deal_days_out_once(spark):
+    found = deliveries.observation_revisions(spark.createDataFrame([], SCHEMAS["obs_deliveries"]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the days, then one row per series and task
+
+
 def test_circular_shift_known_answers(spark):
     from leadline.operators.shift_test import circular_shift_spearman
 
