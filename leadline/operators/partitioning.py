daily_coverage_profile: shuffle days by month, without their values

Symptom: daily_coverage_profile shuffled 204 MB for 60 MB of deliveries.
Evidence: 195 MB of it came from dealing 11.5 million rows out day by day, which scatters rows that compress well side by side; their values went along although only their presence counts.
Fix: latest_observations can deal rows out by series month, in more and smaller partitions, and picks each day's winner in one grouping; the profile asks for that and sends a marker instead of the value. Other users keep the daily order, on which approximate quantiles depend.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 780 -> 617 s, shuffle 2.70 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 302 -> 503 MB; at 6 GB of input CPU 3624 -> 2666 s, shuffle 16.47 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.72 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 370 -> 503 MB; with hot keys, at 1 GB of input CPU 812 -> 681 s, shuffle 2.77 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 302 -> 503 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,7 +38,7 @@ def fan_out_partitions(df: DataFrame, n_keys: int = 0) -> int:
     return max(configured, slots, -(-n_keys // KEYS_A_TASK), 1)
 
 
-def spread_by_key(df: DataFrame, keys: Sequence[str | Column], n_keys: int = 0) -> DataFrame:
+def spread_by_key(df: DataFrame, keys: Sequence[str], n_keys: int = 0) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` into :func:`fan_out_partitions` partitions.
 
     With the number of keys given, a task's share stays the same however many there are.
@@ -51,7 +51,9 @@ def spread_by_month(daily: DataFrame, key: str) -> DataFrame:
 
     Days that arrived together mostly lie next to each other.  Kept together they compress far
     better in a shuffle than scattered ones, and steps per day (``key``, ``month``, ``obs_date``)
-    and per month share the one exchange.  A key of any size spreads over its months.
+    and per month share the one exchange.  A key of any size spreads over its months.  Months
+    are larger lots than days and so spread less evenly; twice the usual number of partitions
+    keeps the largest task small.
     """
     month = F.trunc("obs_date", "month")
-    return spread_by_key(daily, [key, month]).withColumn("month", month)
+    return daily.repartition(2 * fan_out_partitions(daily), key, month).withColumn("month", month)

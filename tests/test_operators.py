@@ -314,6 +314,32 @@ def test_daily_latest_and_monthly_mean(spark):
     assert deliveries.obs_date_quarantine(od).count() == 1
 
 
+def test_latest_observations_and_coverage_of_odd_rows(spark):
+    """Rows are made up: copies, a missing delivery_id and series, missing values and equal fetch times."""
+    t1, t2 = dt.datetime(2030, 1, 10), dt.datetime(2030, 3, 1)
+    rows = [
+        (1, 7, "2030-01-01", 1.0, t1), (None, 7, "2030-01-01", 2.0, t1),
+        (2, 7, "2030-01-04", None, t1), (1, 7, "2030-01-04", 3.0, t1),       # the larger delivery_id wins
+        (3, 7, "2030-02-29", 3.0, t2),
+        (4, None, "2030-01-01", float("nan"), t1), (None, None, "2030-01-01", 5.0, t2),
+    ]
+    od = spark.createDataFrame(rows + rows, SCHEMAS["obs_deliveries"])
+    for by_month in (False, True):
+        days = {(r["series_id"], r["obs_date"].day): (r["value"], r["delivery_id"], r["fetched_at"], r["n_deliveries"])
+                for r in deliveries.latest_observations(od, by_month).collect()}
+        assert days == {(7, 1): (1.0, 1, t1, 2), (7, 4): (None, 2, t1, 2), (None, 1): (5.0, None, t2, 2)}
+    first, last = dt.date(2030, 1, 1), dt.date(2030, 1, 4)
+    assert [tuple(r) for r in deliveries.daily_coverage_profile(od).collect()] == [(7, first, last, 2, 1, 2, 2, t1)]
+    assert deliveries.daily_coverage_profile(od.limit(0)).collect() == []
+
+
+def test_coverage_profile_deals_out_months_without_values(spark):
+    found = deliveries.daily_coverage_profile(spark.createDataFrame([], SCHEMAS["obs_deliveries"]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    [dealt] = [i for i, line in enumerate(plan) if "Repartition" in line]
+    assert "trunc(obs_date" in plan[dealt] and "isnotnull(value" in plan[dealt + 1]
+
+
 def test_observation_revisions_count_changes_between_deliveries(spark):
     """Rows are made up: copies, missing values and series, equal fetch times and an unreadable date."""
     t1, t2, t3 = (dt.datetime(2030, 1, day) for day in (10, 20, 30))
