@@ -314,6 +314,28 @@ def test_daily_latest_and_monthly_mean(spark):
     assert deliveries.obs_date_quarantine(od).count() == 1
 
 
+def test_monthly_means_of_odd_deliveries(spark):
+    """Rows are made up: copies, a missing delivery_id and series, missing values and equal fetch times."""
+    t1, t2 = dt.datetime(2030, 1, 10), dt.datetime(2030, 3, 1)
+    rows = [
+        (None, 7, "2030-01-01", 9.0, t1), (1, 7, "2030-01-01", 1.0, t1), (2, 7, "2030-01-31", 4.0, t1),
+        (3, 7, "2030-02-01", 5.0, t1), (4, 7, "2030-02-01", None, t2),
+        (5, None, "2030-01-01", 3.0, t1), (5, 7, "2030-01-32", 8.0, t2),
+    ]
+    found = deliveries.ingest_rate_deliveries(spark.createDataFrame(rows + rows, SCHEMAS["obs_deliveries"]))
+    january, february = ("2030M01", dt.date(2030, 1, 1)), ("2030M02", dt.date(2030, 2, 1))
+    assert {tuple(r) for r in found.collect()} == {(7, *january, 2.5), (7, *february, None), (None, *january, 3.0)}
+    assert deliveries.ingest_rate_deliveries(spark.createDataFrame([], SCHEMAS["obs_deliveries"])).collect() == []
+
+
+def test_delivered_days_are_dealt_out_by_month_for_their_means(spark):
+    found = deliveries.ingest_rate_deliveries(spark.createDataFrame([], SCHEMAS["obs_deliveries"]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    months, days = plan.split("Exchange hashpartitioning")[1:]
+    assert months.count("Aggregate") == 4 and "Aggregate" not in days  # all between the two exchanges
+    assert "trunc(obs_date" in days.splitlines()[0]
+
+
 def test_latest_observations_and_coverage_of_odd_rows(spark):
     """Rows are made up: copies, a missing delivery_id and series, missing values and equal fetch times."""
     t1, t2 = dt.datetime(2030, 1, 10), dt.datetime(2030, 3, 1)
